@@ -22,54 +22,63 @@ MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 # Years a stored timestamp may carry.
 MIN_YEAR, MAX_YEAR = 1677, 2262
 
-_NAMED = r"^[0-9]{4}( [A-Za-z]{3}( [0-9]{1,2})?)?$"
-_NUMERIC = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}( [0-9]{2}:[0-9]{2})?$"
-_TOKEN = r"[0-9]+|[A-Za-z]+"
+_NAMED = "^[0-9]{4}( [A-Za-z]{3}( [0-9]{1,2})?)?$"
+_NUMERIC = "^[0-9]{4}/[0-9]{2}/[0-9]{2}( [0-9]{2}:[0-9]{2})?$"
+_TOKEN = "[0-9]+|[A-Za-z]+"
+_MONTH_MAP = "map(" + ", ".join(f"'{m}', {i + 1}" for i, m in enumerate(MONTHS)) + ")"
 
+# Each template is one SQL expression, so a whole parse costs one call to build.
+_TOKENS_SQL = """named_struct(
+  'shape', CASE WHEN trim({c}) RLIKE '{named}' THEN 'named'
+                WHEN trim({c}) RLIKE '{numeric}' THEN 'numeric' END,
+  'tok', CASE WHEN trim({c}) RLIKE '{named}' OR trim({c}) RLIKE '{numeric}'
+              THEN regexp_extract_all(trim({c}), '{token}', 0) END)"""
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+_FROM_TOKENS_SQL = """CASE WHEN {p}.shape IS NOT NULL
+      AND cast({p}.tok[0] AS INT) BETWEEN {lo} AND {hi} THEN
+  try_make_timestamp_ntz(
+    cast({p}.tok[0] AS INT),
+    CASE WHEN size({p}.tok) < 2 THEN 1
+         WHEN {p}.shape = 'numeric' THEN cast({p}.tok[1] AS INT)
+         ELSE try_element_at({months}, lower({p}.tok[1])) END,
+    CASE WHEN size({p}.tok) < 3 THEN 1 ELSE cast({p}.tok[2] AS INT) END,
+    CASE WHEN size({p}.tok) < 5 THEN 0 ELSE cast({p}.tok[3] AS INT) END,
+    CASE WHEN size({p}.tok) < 5 THEN 0 ELSE cast({p}.tok[4] AS INT) END,
+    0)
+END"""
 
+_PRECISION_SQL = """CASE WHEN ({ts}) IS NULL THEN 'invalid'
+     WHEN size({p}.tok) >= 3 THEN 'day'
+     WHEN size({p}.tok) = 2 THEN 'month'
+     ELSE 'year' END"""
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def date_tokens(c: Column | str) -> Column:
-    """First step: ``struct(shape, tok)``; shape is 'named', 'numeric' or NULL if neither."""
-    text = F.trim(_col(c))
-    shape = F.when(text.rlike(_NAMED), F.lit("named")).when(text.rlike(_NUMERIC), F.lit("numeric"))
-    tokens = F.when(shape.isNotNull(), F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)))
-    return F.struct(shape.alias("shape"), tokens.alias("tok"))
 
+def tokens_sql(c: str) -> str:
+    return _TOKENS_SQL.format(c=_q(c), named=_NAMED, numeric=_NUMERIC, token=_TOKEN)
 
-def _tok(p: Column, i: int) -> Column:
-    return F.try_element_at(p["tok"], F.lit(i))
 
+def from_tokens_sql(p: str) -> str:
+    return _FROM_TOKENS_SQL.format(p=_q(p), lo=MIN_YEAR, hi=MAX_YEAR, months=_MONTH_MAP)
 
-def date_from_tokens(p: Column) -> Column:
-    """Second step: the TIMESTAMP_NTZ that a ``date_tokens`` struct describes, or NULL."""
-    n = F.size(p["tok"])
-    months = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    year = _tok(p, 1).cast("int")
-    month = (F.when(n < 2, F.lit(1))
-             .when(p["shape"] == "numeric", _tok(p, 2).cast("int"))
-             .otherwise(months[F.lower(_tok(p, 2))]))
-    day = F.when(n < 3, F.lit(1)).otherwise(_tok(p, 3).cast("int"))
-    hour = F.when(n < 5, F.lit(0)).otherwise(_tok(p, 4).cast("int"))
-    minute = F.when(n < 5, F.lit(0)).otherwise(_tok(p, 5).cast("int"))
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    return F.when(p["shape"].isNotNull() & year.between(MIN_YEAR, MAX_YEAR), ts)
+
+def date_tokens(c: str) -> Column:
+    """First step: ``struct(shape, tok)``; shape is 'named', 'numeric' or NULL if neither."""
+    return F.expr(tokens_sql(c))
 
 
-def precision_from_tokens(p: Column, ts: Column) -> Column:
-    """'day', 'month' or 'year' for the detail a parsed text gives; 'invalid' if unparsed."""
-    n = F.size(p["tok"])
-    return (F.when(ts.isNull(), F.lit("invalid"))
-            .when(n >= 3, F.lit("day"))
-            .when(n == 2, F.lit("month"))
-            .otherwise(F.lit("year")))
+def date_from_tokens(p: str) -> Column:
+    """Second step: the TIMESTAMP_NTZ that a ``date_tokens`` struct column describes."""
+    return F.expr(from_tokens_sql(p))
 
 
-def parse_date(c: Column | str) -> Column:
-    """Parse one date text to TIMESTAMP_NTZ in a single expression (for a column or two)."""
-    return date_from_tokens(date_tokens(c))
+def parse_date(c: str) -> Column:
+    """Parse one date text column to TIMESTAMP_NTZ in a single expression."""
+    return F.expr(_FROM_TOKENS_SQL.format(p=f"({tokens_sql(c)})", lo=MIN_YEAR, hi=MAX_YEAR,
+                                          months=_MONTH_MAP))
 
 
 def with_dates(df: DataFrame, cols: dict[str, str], unparsed: dict[str, str] = None,
@@ -84,13 +93,13 @@ def with_dates(df: DataFrame, cols: dict[str, str], unparsed: dict[str, str] = N
     sources = sorted(set(cols.values()) | set(unparsed.values()) | set(precision.values()))
     tmp = {s: f"_dp_{s}" for s in sources}
     step = df.withColumns({tmp[s]: date_tokens(s) for s in sources})
-    parsed = {s: date_from_tokens(F.col(tmp[s])) for s in sources}
+    parsed = {s: from_tokens_sql(tmp[s]) for s in sources}
     out = {}
     for name, s in cols.items():
-        out[name] = parsed[s]
+        out[name] = F.expr(parsed[s])
     for name, s in unparsed.items():
-        blank = F.col(s).isNull() | (F.trim(F.col(s)) == "")
-        out[name] = F.when(~blank & parsed[s].isNull(), F.col(s))
+        out[name] = F.expr(f"CASE WHEN trim({_q(s)}) <> '' AND ({parsed[s]}) IS NULL "
+                           f"THEN {_q(s)} END")
     for name, s in precision.items():
-        out[name] = precision_from_tokens(F.col(tmp[s]), parsed[s])
+        out[name] = F.expr(_PRECISION_SQL.format(ts=parsed[s], p=_q(tmp[s])))
     return step.withColumns(out).drop(*tmp.values())

@@ -27,19 +27,16 @@ def contains_word(text: Column | str, term: str) -> Column:
     return F.coalesce(F.lower(col).rlike(pattern), F.lit(False))
 
 
-def to_key(c: Column | str, what: str = "uid") -> Column:
-    """Convert key text to BIGINT, failing the job on anything but trimmed ASCII digits.
+_KEY_SQL = """CASE WHEN {c} IS NULL OR trim({c}) = '' THEN CAST(NULL AS BIGINT)
+     WHEN trim({c}) RLIKE '^[0-9]+$' AND try_cast(trim({c}) AS BIGINT) IS NOT NULL
+       THEN try_cast(trim({c}) AS BIGINT)
+     ELSE raise_error(concat('{what} is not a 64-bit decimal id: ', {c})) END"""
+
+
+def to_key(c: str, what: str = "uid") -> Column:
+    """Convert key text column ``c`` to BIGINT, failing the job unless it is trimmed digits.
 
     Blank or NULL text gives NULL, which the null check of the quality gate reports. Leading
     zeros are ignored, so '7' and '007' give the same key; values beyond 64 bits fail too.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    t = F.trim(col)
-    digits = t.rlike("^[0-9]+$")
-    value = t.try_cast("bigint")
-    return (
-        F.when(col.isNull() | (t == ""), F.lit(None).cast("bigint"))
-        .when(digits & value.isNotNull(), value)
-        .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not a 64-bit decimal id: "), col))
-                   .cast("bigint"))
-    )
+    return F.expr(_KEY_SQL.format(c=c if c.startswith("(") else f"`{c}`", what=what))

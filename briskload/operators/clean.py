@@ -58,7 +58,7 @@ def _conformed(name: str, present: set[str], types: dict) -> Column:
         return F.lit(None).cast(target).alias(name)
     c = F.col(name)
     if name == "uid":
-        expr = to_key(c) if isinstance(types[name], StringType) else c.cast("bigint")
+        expr = to_key(name) if isinstance(types[name], StringType) else c.cast("bigint")
     elif name in REQUIRED_DATES or name in OPTIONAL_DATES:
         expr = c.cast(target)
     elif name in ARRAY_FIELDS:

@@ -79,16 +79,15 @@ def _clean_day(spark: SparkSession, root: str, ds):
 
 
 def clean_batch(spark: SparkSession, root: str, ds=None) -> DataFrame:
-    """One day of responses as a clean batch; unparsed optional dates go to a side output."""
+    """One day of responses as a clean batch, staged with the optional dates that did not parse.
+
+    The staging table keeps ``srcdate_unparsed`` and ``docdate_unparsed`` beside the 43 columns;
+    the returned batch is the 43 columns alone.
+    """
     ds, batch = _clean_day(spark, root, ds)
     staging = staging_table(f"{new_folder(spark, 'clean_batch')}/staging", ds)
     staging.write(batch)
-    staged = staging.read(spark)
-    unparsed = staged.where(F.col("srcdate_unparsed").isNotNull()
-                            | F.col("docdate_unparsed").isNotNull())
-    unparsed.select("ds", "uid", "srcdate_unparsed", "docdate_unparsed").write.mode(
-        "errorifexists").parquet(f"{staging.path}-unparsed")
-    return staged.select(*RECORD_FIELDS)
+    return staging.read(spark).select(*RECORD_FIELDS)
 
 
 def daily_load_from_archive(spark: SparkSession, root: str, ds=None) -> DataFrame:
@@ -119,8 +118,7 @@ def backfill_from_archive(spark: SparkSession, root: str, start=None, end=None)
 def distinct_key_count(spark: SparkSession, root: str) -> DataFrame:
     """Entries, exact distinct integer uids and error entries over the whole archive."""
     entries = envelope_entries(_archive(spark, root))
-    uid = F.from_json("entry_json", "uid string")["uid"]
-    e = entries.select(to_key(uid).alias("uid"),
+    e = entries.select(to_key("(from_json(entry_json, 'uid string').uid)").alias("uid"),
                        has_member("entry_json", "error").alias("has_error"))
     return e.agg(F.count("*").alias("entries"), F.count_distinct("uid").alias("distinct_uids"),
                  F.count_if("has_error").cast("bigint").alias("error_entries"))

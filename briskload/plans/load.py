@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from briskload.operators.checks import GateFailed, evaluate, first_failure
 from briskload.operators.merge import day_counts, latest_per_key, upsert_rows
 from briskload.operators.window import run_calendar
-from briskload.plans.batches import STAGED, UNPARSED
+from briskload.plans.batches import STAGED
 from briskload.schema import TARGET_COLUMNS, TARGET_TABLE
 from briskload.sources.store import VersionedTable, new_folder
 
@@ -36,7 +36,7 @@ class LoadReport:
     counts: list = field(default_factory=list)
     failed_ds: _dt.date | None = None
     target_path: str | None = None
-    side_path: str | None = None
+    staging_path: str | None = None
 
 
 def staging_table(root: str, start, end=None) -> VersionedTable:
@@ -50,16 +50,15 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
          stop_on_failure: bool = True) -> LoadReport:
     """Stage ``batches`` (staged layout) for runs ``start`` to ``end`` and merge them.
 
+    The staging table keeps the srcdate and docdate texts that did not parse beside the 43
+    columns, so nothing read is lost while the target holds only parsed dates.
+
     With ``stop_on_failure`` a failed gate raises GateFailed and nothing is published;
     otherwise the days before the first failing one are applied and the failure is reported.
     """
     staging = staging_table(staging_root, start, end)
     staging.write(batches)
     staged = staging.read(spark)
-    side = staged.where(F.coalesce(*[F.col(c) for c in UNPARSED]).isNotNull()).select(
-        "ds", "uid", *UNPARSED)
-    side_path = f"{staging.path}-unparsed"
-    side.write.mode("errorifexists").parquet(side_path)
 
     gate = evaluate(staged, checks, by=["ds"]).orderBy("ds", "check_id").collect()
     failed = first_failure(gate)
@@ -84,11 +83,11 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
 
     staged_rows = sum(r["batch_rows"] for r in counts)
     if staged_rows == 0:
-        return LoadReport(target, staged, gate, counts, failed, None, side_path)
+        return LoadReport(target, staged, gate, counts, failed, None, staging.path)
     merged = upsert_rows(target, latest_per_key(applied), staged_rows)
     path = target_store.write(merged.select(*TARGET_COLUMNS))
     published = spark.read.schema(TARGET_TABLE).parquet(path)
-    return LoadReport(published, staged, gate, counts, failed, path, side_path)
+    return LoadReport(published, staged, gate, counts, failed, path, staging.path)
 
 
 def _with_empty_days(days: DataFrame, per_day: DataFrame, start_rows: int) -> DataFrame:
