@@ -45,8 +45,13 @@ def capped_ids(ids: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """The first ``cap`` ids of each run in uid order, with 0-based ``pos``.
 
     The row-number filter lets Spark keep only ``cap`` rows per run and input partition
-    before the shuffle, so a run with many matches never lands whole in one task.
+    before the shuffle (WindowGroupLimit), so a run with many matches never lands whole in one
+    task. Spark applies that limit only up to a threshold, which is raised to the cap here.
     """
+    session = ids.sparkSession
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(session.conf.get(key, "1000")) < cap:
+        session.conf.set(key, str(cap))
     w = Window.partitionBy("ds").orderBy("uid")
     ranked = ids.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= cap)
     return ranked.select("ds", (F.col("_n") - 1).cast("int").alias("pos"), "uid")
