@@ -277,3 +277,50 @@ SEARCH_LATEST = f"""(SELECT * FROM {SEARCH_STAGED_ALL_RUNS} WHERE ds = {LATEST_R
 
 DAILY_SEARCH_LOAD_SQL = f"""SELECT {ALL}, loaded_ds FROM summary_snapshot WHERE uid NOT IN (SELECT uid FROM {SEARCH_LATEST})
 UNION ALL SELECT {ALL}, ds AS loaded_ds FROM {SEARCH_LATEST}"""
+
+# Archived entries: every member of every body's result except the index, in written order.
+ENTRIES = """(SELECT ds, chunk_no, fetched_at,
+    CAST(row_number() OVER (PARTITION BY ds, chunk_no ORDER BY i) - 1 AS INTEGER) AS entry_pos,
+    k AS entry_key, v AS entry_json
+  FROM (SELECT ds, chunk_no, fetched_at, unnest(json_keys(r)) AS k,
+               unnest(json_extract(r, '$.*')) AS v, unnest(range(len(json_keys(r)))) AS i
+        FROM (SELECT ds, chunk_no, fetched_at, json_extract(body, '$.result') AS r
+              FROM lookup_archive))
+  WHERE k <> 'uids')"""
+
+EXPLODE_ENVELOPE_SQL = f"""SELECT ds, chunk_no, entry_pos, entry_key,
+  json_extract_string(entry_json, '$.uid') AS uid,
+  list_contains(json_keys(entry_json), 'error') AS has_error
+FROM {ENTRIES}"""
+
+DISTINCT_KEY_COUNT_SQL = f"""SELECT count(*) AS entries,
+  count(DISTINCT CAST(nullif(trim(json_extract_string(entry_json, '$.uid')), '') AS BIGINT)) AS distinct_uids,
+  count(*) FILTER (WHERE list_contains(json_keys(entry_json), 'error')) AS error_entries
+FROM {ENTRIES}"""
+
+FIELD_LIST = "[" + ", ".join(f"'{f}'" for f in RECORD_FIELDS) + "]"
+
+SCHEMA_DRIFT_SQL = f"""WITH e AS (SELECT ds, json_keys(entry_json) AS keys FROM {ENTRIES}),
+d AS (
+  SELECT ds, 'error' AS field, 'error' AS kind FROM e WHERE list_contains(keys, 'error')
+  UNION ALL
+  SELECT ds, unnest(list_distinct(list_filter(keys, lambda x: NOT list_contains({FIELD_LIST}, x)))), 'unknown'
+  FROM e WHERE NOT list_contains(keys, 'error')
+  UNION ALL
+  SELECT ds, unnest(list_filter({FIELD_LIST}, lambda x: NOT list_contains(keys, x))), 'missing'
+  FROM e WHERE NOT list_contains(keys, 'error'))
+SELECT ds, field, kind, count(*) AS entries FROM d GROUP BY ds, field, kind"""
+
+ARCHIVE_INVENTORY_SQL = f"""WITH e AS (SELECT ds, chunk_no, entry_pos, json_extract_string(entry_json, '$.uid') AS uid
+           FROM {ENTRIES}),
+b AS (SELECT a.ds, a.chunk_no, a.fetched_at,
+        coalesce(json_array_length(json_extract(a.body, '$.result.uids')), 0) AS listed,
+        json_extract_string(a.body, '$.result.uids[*]') AS listed_uids,
+        (SELECT count(*) FROM e WHERE e.ds = a.ds AND e.chunk_no = a.chunk_no) AS entries,
+        (SELECT list(uid ORDER BY entry_pos) FROM e WHERE e.ds = a.ds AND e.chunk_no = a.chunk_no) AS entry_uids
+      FROM lookup_archive a)
+SELECT ds, count(*) AS bodies, sum(listed) AS listed, sum(entries) AS entries,
+  (SELECT count(DISTINCT uid) FROM e WHERE e.ds = b.ds) AS distinct_uids,
+  count(*) FILTER (WHERE listed_uids IS DISTINCT FROM coalesce(entry_uids, [])) AS mismatched_bodies,
+  min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM b GROUP BY ds"""

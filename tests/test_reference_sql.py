@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from briskload.plans import exports, feed, loads, reference_sql as sql, search
+from briskload.plans import archive, exports, feed, loads, reference_sql as sql, search
 from tests.compare import same_rows
 
 TABLES = ["record_feed", "lookup_archive", "summary_snapshot", "flat_exports", "column_checks"]
@@ -52,6 +52,12 @@ CASES = {
     "snapshot_changes": (loads.snapshot_changes, sql.SNAPSHOT_CHANGES_SQL),
     "daily_search_load": (loads.daily_search_load, sql.DAILY_SEARCH_LOAD_SQL),
     "search_backfill": (loads.search_backfill, sql.SEARCH_BACKFILL_SQL),
+    "explode_envelope": (archive.explode_envelope, sql.EXPLODE_ENVELOPE_SQL),
+    "distinct_key_count": (archive.distinct_key_count, sql.DISTINCT_KEY_COUNT_SQL),
+    "schema_drift": (archive.schema_drift, sql.SCHEMA_DRIFT_SQL),
+    "archive_inventory": (archive.archive_inventory, sql.ARCHIVE_INVENTORY_SQL),
+    "window_bounds": (archive.window_bounds, sql.WINDOW_BOUNDS_SQL),
+    "read_raw": (archive.read_raw, sql.READ_RAW_SQL),
 }
 
 
