@@ -10,7 +10,9 @@ checks the Spark parser rather than repeating it.
 
 from __future__ import annotations
 
-from briskload.schema import ARRAY_FIELDS, OPTIONAL_DATES, RECORD_FIELDS, REQUIRED_DATES
+import json
+
+from briskload.schema import ARRAY_FIELDS, ARRAY_TYPES, OPTIONAL_DATES, RECORD_FIELDS, REQUIRED_DATES
 
 
 def _q(name: str) -> str:
@@ -324,3 +326,49 @@ SELECT ds, count(*) AS bodies, sum(listed) AS listed, sum(entries) AS entries,
   count(*) FILTER (WHERE listed_uids IS DISTINCT FROM coalesce(entry_uids, [])) AS mismatched_bodies,
   min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
 FROM b GROUP BY ds"""
+
+
+def _duck_type(name: str):
+    """The json_transform structure of record field ``name`` (uid and dates stay text)."""
+    t = ARRAY_TYPES.get(name)
+    if t is None:
+        return "VARCHAR"
+    el = t.elementType
+    if hasattr(el, "fields"):
+        return [{f.name: ("INTEGER" if f.dataType.typeName() == "integer" else "VARCHAR")
+                 for f in el.fields}]
+    return ["VARCHAR"]
+
+
+RECORD_SPEC = json.dumps({f: _duck_type(f) for f in RECORD_FIELDS})
+
+ARCHIVE_RECORDS = f"""(SELECT ds, chunk_no, entry_pos, unnest(json_transform(entry_json, '{RECORD_SPEC}'))
+  FROM {ENTRIES})"""
+
+ARCHIVE_STAGED = f"""(SELECT * FROM (SELECT ds, {sql_conformed()} FROM
+   (SELECT * FROM {ARCHIVE_RECORDS}
+    QUALIFY row_number() OVER (PARTITION BY ds, uid ORDER BY chunk_no DESC, entry_pos DESC) = 1))
+ WHERE pubdate IS NOT NULL AND epubdate IS NOT NULL AND sortpubdate IS NOT NULL)"""
+
+ARCHIVE_LATEST = f"(SELECT * FROM {ARCHIVE_STAGED} WHERE ds = (SELECT max(ds) FROM lookup_archive))"
+
+CLEAN_BATCH_SQL = f"SELECT {ALL} FROM {ARCHIVE_LATEST}"
+
+DAILY_LOAD_FROM_ARCHIVE_SQL = f"""SELECT {ALL}, loaded_ds FROM summary_snapshot
+WHERE uid NOT IN (SELECT uid FROM {ARCHIVE_LATEST})
+UNION ALL SELECT {ALL}, ds AS loaded_ds FROM {ARCHIVE_LATEST}"""
+
+ARCHIVE_WINNERS = f"""(SELECT * FROM {ARCHIVE_STAGED}
+  QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ds DESC) = 1)"""
+
+BACKFILL_FROM_ARCHIVE_SQL = f"""SELECT {ALL}, loaded_ds FROM summary_snapshot
+WHERE uid NOT IN (SELECT uid FROM {ARCHIVE_WINNERS})
+UNION ALL SELECT {ALL}, ds AS loaded_ds FROM {ARCHIVE_WINNERS}"""
+
+ROUTE_EQUIVALENCE_SQL = f"""WITH a AS (SELECT * FROM {ARCHIVE_STAGED}),
+f AS (SELECT * FROM {STAGED_ALL_RUNS} WHERE ds IN (SELECT ds FROM lookup_archive))
+SELECT coalesce(a.ds, f.ds) AS ds, coalesce(a.uid, f.uid) AS uid,
+  CASE WHEN f.uid IS NULL THEN 'archive_only' WHEN a.uid IS NULL THEN 'feed_only' ELSE 'different' END AS status
+FROM a FULL JOIN f ON a.ds = f.ds AND a.uid = f.uid
+WHERE f.uid IS NULL OR a.uid IS NULL
+   OR {' OR '.join(f'a.{_q(c)} IS DISTINCT FROM f.{_q(c)}' for c in RECORD_FIELDS)}"""

@@ -58,6 +58,10 @@ CASES = {
     "archive_inventory": (archive.archive_inventory, sql.ARCHIVE_INVENTORY_SQL),
     "window_bounds": (archive.window_bounds, sql.WINDOW_BOUNDS_SQL),
     "read_raw": (archive.read_raw, sql.READ_RAW_SQL),
+    "clean_batch": (archive.clean_batch, sql.CLEAN_BATCH_SQL),
+    "daily_load_from_archive": (archive.daily_load_from_archive, sql.DAILY_LOAD_FROM_ARCHIVE_SQL),
+    "backfill_from_archive": (archive.backfill_from_archive, sql.BACKFILL_FROM_ARCHIVE_SQL),
+    "route_equivalence": (archive.route_equivalence, sql.ROUTE_EQUIVALENCE_SQL),
 }
 
 
