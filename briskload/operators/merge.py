@@ -61,16 +61,19 @@ def latest_per_key(batches: DataFrame) -> DataFrame:
     return last.select(*RECORD_FIELDS, F.col("ds").cast("date").alias("loaded_ds"))
 
 
-def day_counts(spark, target: DataFrame, batches: DataFrame, start_rows: int) -> DataFrame:
+def day_counts(target: DataFrame, batches: DataFrame, start_rows: int,
+               rows: int | None = None) -> DataFrame:
     """Per staged day: batch_rows, before, inserted, updated and after, as loaded in order.
 
     A key is inserted on the first day that stages it if the starting target lacks it, and
-    updated on every other day that stages it.
+    updated on every other day that stages it. The target is only scanned for the batch keys
+    it already holds; with ``rows`` under the broadcast bound those keys are broadcast, so the
+    target is never shuffled.
     """
     keys = batches.select("ds", KEY)
     first = keys.groupBy(KEY).agg(F.min("ds").alias("first_ds"))
-    known = target.select(KEY).withColumn("_known", F.lit(True))
-    new_keys = first.join(known, KEY, "left").where(F.col("_known").isNull())
+    existing = target.select(KEY).join(_keys(first, rows), KEY, "left_semi")
+    new_keys = first.join(existing, KEY, "left_anti")
     inserted = new_keys.groupBy(F.col("first_ds").alias("ds")).agg(F.count("*").alias("inserted"))
     per_day = keys.groupBy("ds").agg(F.count("*").alias("batch_rows"))
     joined = per_day.join(inserted, "ds", "left").fillna(0, ["inserted"])

@@ -25,6 +25,8 @@ from briskload.schema import (
 )
 
 UNPARSED = [f"{c}_unparsed" for c in OPTIONAL_DATES]
+# Date shapes of the legacy flat exports: yyyy-MM-dd, optionally with HH:mm:ss.
+_FLAT_STAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 STAGED = StructType([StructField("ds", DateType())] + TARGET_RECORD.fields
                     + [StructField(c, StringType()) for c in UNPARSED])
 
@@ -69,9 +71,10 @@ def export_rows(exports: DataFrame, with_unparsed: bool = False) -> DataFrame:
     nine lists are read from Python literals; other text keeps its value, '' becoming NULL.
     """
     def stamp(c):
-        t = F.trim(F.col(c))
-        return F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-                          F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))).cast("timestamp_ntz")
+        # A cast to TIMESTAMP_NTZ reads the text without any time zone and gives NULL for
+        # impossible dates; the pattern admits only the two shapes the old loader wrote.
+        return F.expr(f"CASE WHEN trim(`{c}`) RLIKE '{_FLAT_STAMP}' "
+                      f"THEN try_cast(trim(`{c}`) AS TIMESTAMP_NTZ) END")
 
     exports = with_dates(exports, {f"_ts_{c}": c for c in OPTIONAL_DATES},
                          unparsed={f"{c}_unparsed": c for c in OPTIONAL_DATES})

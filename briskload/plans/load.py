@@ -71,17 +71,18 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
     applied = staged.where(F.col("ds") < F.lit(failed)) if failed is not None else staged
     last_day = (failed - _dt.timedelta(days=1)) if failed is not None else end
 
+    # Staging is on disk, so counting it is a cheap scan; the size bounds the broadcasts below.
+    staged_rows = applied.count()
     start_rows = target.count()
     counts = []
     if last_day >= start:
         days = run_calendar(spark, start, last_day)
-        per_day = day_counts(spark, target, applied, start_rows)
+        per_day = day_counts(target, applied, start_rows, staged_rows)
         counts = _with_empty_days(days, per_day, start_rows).collect()
     for r in counts:
         log.info("run %s: batch %d, before %d, inserted %d, updated %d, after %d",
                  r["ds"], r["batch_rows"], r["before"], r["inserted"], r["updated"], r["after"])
 
-    staged_rows = sum(r["batch_rows"] for r in counts)
     if staged_rows == 0:
         return LoadReport(target, staged, gate, counts, failed, None, staging.path)
     merged = upsert_rows(target, latest_per_key(applied), staged_rows)

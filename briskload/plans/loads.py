@@ -77,16 +77,29 @@ def reconcile_counts(spark: SparkSession, root: str, start=None, end=None) -> Da
 
 
 def snapshot_changes(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Every id of the backfilled target as inserted, updated or unchanged versus the start."""
+    """Every id of the backfilled target as inserted, updated or unchanged versus the start.
+
+    Only rows the backfill wrote can differ from the snapshot, so only those are compared
+    column by column; every other row of the target is unchanged by construction.
+    """
+    report = backfill_report(spark, root, start, end, job="snapshot_changes")
+    after = report.target.select(*TARGET_COLUMNS)
+    applied = report.staged if report.failed_ds is None else report.staged.where(
+        F.col("ds") < F.lit(report.failed_ds))
+    written = applied.select("uid").distinct()
+    untouched = after.join(written, "uid", "left_anti").select(
+        "uid", F.lit("unchanged").alias("status"), F.lit(0).alias("changed_columns"))
+    touched = after.join(written, "uid", "left_semi").alias("a")
     before = read_target(spark, root).alias("b")
-    after = backfill(spark, root, start, end).alias("a")
-    j = after.join(before, F.col("a.uid") == F.col("b.uid"), "left")
+    j = touched.join(before, F.col("a.uid") == F.col("b.uid"), "left")
     changed = compare_columns("b", "a", RECORD_FIELDS)
     status = (F.when(F.col("b.uid").isNull(), F.lit("inserted"))
               .when(changed == 0, F.lit("unchanged")).otherwise(F.lit("updated")))
-    return j.select(F.col("a.uid").alias("uid"), status.alias("status"),
-                    F.when(F.col("b.uid").isNull(), F.lit(0)).otherwise(changed)
-                    .cast("int").alias("changed_columns"))
+    compared = j.select(F.col("a.uid").alias("uid"), status.alias("status"),
+                        F.when(F.col("b.uid").isNull(), F.lit(0)).otherwise(changed)
+                        .alias("changed_columns"))
+    return untouched.unionByName(compared).select(
+        "uid", "status", F.col("changed_columns").cast("int").alias("changed_columns"))
 
 
 def _staged_day(spark: SparkSession, root: str, ds):

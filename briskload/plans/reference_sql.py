@@ -372,3 +372,54 @@ SELECT coalesce(a.ds, f.ds) AS ds, coalesce(a.uid, f.uid) AS uid,
 FROM a FULL JOIN f ON a.ds = f.ds AND a.uid = f.uid
 WHERE f.uid IS NULL OR a.uid IS NULL
    OR {' OR '.join(f'a.{_q(c)} IS DISTINCT FROM f.{_q(c)}' for c in RECORD_FIELDS)}"""
+
+NESTED_TO_TEXT_SQL = "SELECT uid, " + ", ".join(
+    f"to_json({_q(c)}) AS {_q(c)}" for c in ARRAY_FIELDS) + " FROM summary_snapshot"
+
+EXPORT_DAILY_CSV_SQL = f"SELECT {ALL}, ds FROM {ARCHIVE_LATEST}"
+
+ARCHIVE_RAW_SQL = READ_RAW_SQL
+
+CONCAT_BATCHES_SQL = f"""WITH d AS (SELECT max(ds) AS ds FROM lookup_archive)
+SELECT 'feed' AS source, uid, pubdate, epubdate, sortpubdate, title FROM record_feed, d
+WHERE mdat BETWEEN d.ds - 2 AND d.ds - 1
+UNION ALL
+SELECT 'archive', json_extract_string(entry_json, '$.uid'), json_extract_string(entry_json, '$.pubdate'),
+  json_extract_string(entry_json, '$.epubdate'), json_extract_string(entry_json, '$.sortpubdate'),
+  json_extract_string(entry_json, '$.title')
+FROM {ENTRIES} e WHERE e.ds = (SELECT ds FROM d)"""
+
+BASE_URL = "https://eutils.ncbi.nlm.nih.gov/entrez/eutils/"
+
+BUILD_REQUESTS_SQL = f"""WITH b AS ({BATCH_IDS_SQL})
+SELECT ds, 'search' AS kind, CAST(NULL AS INTEGER) AS batch_no,
+  '{BASE_URL}esearch.fcgi?db=pubmed&term=covid&mindate=' || strftime(ds - 2, '%Y/%m/%d')
+  || '&maxdate=' || strftime(ds - 1, '%Y/%m/%d') || '&datetype=mdat&retmax=10000&retmode=json' AS url
+FROM (SELECT DISTINCT ds FROM b)
+UNION ALL
+SELECT ds, 'lookup', batch_no,
+  '{BASE_URL}esummary.fcgi?db=pubmed&id=' || ids || '&retmax=10000&retmode=json' FROM b"""
+
+STREAM_RUN_COUNTS_SQL = f"""SELECT c.ds, count(DISTINCT f.seq) AS rows, count(DISTINCT f.uid) AS ids,
+  count(DISTINCT CASE WHEN f.received_at >= CAST(c.ds AS TIMESTAMP) THEN f.seq END) AS late_rows
+FROM {CALENDAR} c LEFT JOIN record_feed f ON f.mdat BETWEEN c.ds - 2 AND c.ds - 1
+GROUP BY c.ds"""
+
+
+def _flat_stamp(c: str) -> str:
+    t = f"trim({_q(c)})"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+            f"THEN try_cast({t} AS TIMESTAMP) END")
+
+
+AUDIT_VS_TARGET_SQL = f"""WITH e AS (SELECT ds, CAST(nullif(trim(uid), '') AS BIGINT) AS u,
+    {_flat_stamp('pubdate')} AS p, {_flat_stamp('epubdate')} AS q, {_flat_stamp('sortpubdate')} AS s
+  FROM flat_exports),
+g AS (SELECT ds, count(*) FILTER (WHERE u IS NULL) + count(u) - count(DISTINCT u)
+          + count(*) FILTER (WHERE p IS NULL OR q IS NULL OR s IS NULL) AS bad
+      FROM e GROUP BY ds),
+a AS (SELECT count(DISTINCT ds) AS days, count(DISTINCT u) AS distinct_uids FROM e)
+SELECT days, distinct_uids,
+  CASE WHEN (SELECT max(bad) FROM g) > 0 THEN NULL ELSE distinct_uids END AS target_rows,
+  coalesce((SELECT max(bad) FROM g) = 0, false) AS agree
+FROM a"""

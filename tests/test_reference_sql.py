@@ -62,6 +62,12 @@ CASES = {
     "daily_load_from_archive": (archive.daily_load_from_archive, sql.DAILY_LOAD_FROM_ARCHIVE_SQL),
     "backfill_from_archive": (archive.backfill_from_archive, sql.BACKFILL_FROM_ARCHIVE_SQL),
     "route_equivalence": (archive.route_equivalence, sql.ROUTE_EQUIVALENCE_SQL),
+    "nested_to_text": (loads.nested_to_text, sql.NESTED_TO_TEXT_SQL),
+    "export_daily_csv": (archive.export_daily_csv, sql.EXPORT_DAILY_CSV_SQL),
+    "archive_raw": (archive.archive_raw, sql.ARCHIVE_RAW_SQL),
+    "concat_batches": (archive.concat_batches, sql.CONCAT_BATCHES_SQL),
+    "build_requests": (search.build_requests, sql.BUILD_REQUESTS_SQL),
+    "audit_vs_target": (exports.audit_vs_target, sql.AUDIT_VS_TARGET_SQL),
 }
 
 
