@@ -105,13 +105,25 @@ def split_envelope(bodies: pd.Series) -> pd.DataFrame:
     })
 
 
+def spread(archive: DataFrame) -> DataFrame:
+    """Spread bodies over the cluster when the scan yields fewer partitions than cores.
+
+    A large archive spans many files and keeps its partitions; a few large files would
+    otherwise leave the Python step and the JSON parsing after it on a handful of tasks.
+    """
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    if archive.rdd.getNumPartitions() < cores:
+        return archive.repartition(cores)
+    return archive
+
+
 def envelope_entries(archive: DataFrame, keep: list[str] = ("ds", "chunk_no")) -> DataFrame:
     """One row per record member of every body, in written order.
 
     Columns: ``keep``, ``entry_pos`` (0-based among the record members), ``entry_key`` and
     ``entry_json`` (the record's JSON text).
     """
-    split = archive.select(*keep, split_envelope("body").alias("_env"))
+    split = spread(archive).select(*keep, split_envelope("body").alias("_env"))
     pairs = F.arrays_zip(F.col("_env.keys").alias("k"), F.col("_env.values").alias("v"))
     return split.select(*keep, F.posexplode(pairs).alias("entry_pos", "_e")).select(
         *keep, F.col("entry_pos").cast("int"), F.col("_e.k").alias("entry_key"),
@@ -120,7 +132,7 @@ def envelope_entries(archive: DataFrame, keep: list[str] = ("ds", "chunk_no")) -
 
 def envelope_index(archive: DataFrame, keep: list[str] = ("ds", "chunk_no")) -> DataFrame:
     """Per body: ``keep``, the index list ``listed_uids`` and the record entries' uids in order."""
-    split = archive.select(*keep, "fetched_at", split_envelope("body").alias("_env"))
+    split = spread(archive).select(*keep, "fetched_at", split_envelope("body").alias("_env"))
     uid_of = F.transform(F.col("_env.values"),
                          lambda v: F.get_json_object(v, "$.uid"))
     return split.select(
