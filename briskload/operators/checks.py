@@ -48,20 +48,28 @@ def surplus_count(c: str) -> Column:
 
 
 def observed(df: DataFrame, rules: list, by: list[str] = ()) -> DataFrame:
-    """One row per (group, rule): ``by`` columns, ``check_id`` and ``observed``."""
+    """One row per (group, rule): ``by`` columns, ``check_id``, ``observed`` and the group's
+    row count ``batch_rows``."""
     if not rules:
         return df.select(*by).limit(0).withColumns(
-            {"check_id": F.lit(None).cast("bigint"), "observed": F.lit(None).cast("bigint")})
+            {"check_id": F.lit(None).cast("bigint"), "observed": F.lit(None).cast("bigint"),
+             "batch_rows": F.lit(None).cast("bigint")})
     metric = {"null_check": null_count, "unique_check": surplus_count}
     aggs = [metric[r["check_name"]](r["column_name"]).cast("bigint").alias(f"m{i}")
             for i, r in enumerate(rules)]
-    grouped = df.groupBy(*by).agg(*aggs)
+    grouped = df.groupBy(*by).agg(F.count("*").alias("batch_rows"), *aggs)
     pairs = ", ".join(f"cast({int(r['check_id'])} as bigint), m{i}" for i, r in enumerate(rules))
-    return grouped.select(*by, F.expr(f"stack({len(rules)}, {pairs}) as (check_id, observed)"))
+    return grouped.select(*by, "batch_rows",
+                          F.expr(f"stack({len(rules)}, {pairs}) as (check_id, observed)"))
 
 
-def evaluate(df: DataFrame, checks: DataFrame, by: list[str] = ()) -> DataFrame:
-    """The gate report: every rule with its observed value, ``passed`` and ``gate_passed``."""
+def evaluate(df: DataFrame, checks: DataFrame, by: list[str] = (),
+             with_rows: bool = False) -> DataFrame:
+    """The gate report: every rule with its observed value, ``passed`` and ``gate_passed``.
+
+    ``with_rows`` adds each group's row count, so a load learns its batch size from the same
+    aggregate.
+    """
     rules = read_rules(checks, df.columns)
     obs = observed(df, rules, by)
     spec = F.broadcast(checks.select("check_id", "column_name", "check_name",
@@ -73,7 +81,8 @@ def evaluate(df: DataFrame, checks: DataFrame, by: list[str] = ()) -> DataFrame:
     group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
     report = report.withColumn("gate_passed", F.bool_and("passed").over(group))
     return report.select(*by, "check_id", "column_name", "check_name", "equal_to",
-                         "tolerance", "observed", "passed", "gate_passed")
+                         "tolerance", "observed", "passed", "gate_passed",
+                         *(["batch_rows"] if with_rows else []))
 
 
 def first_failure(report_rows: list, by: str = "ds"):

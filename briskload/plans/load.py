@@ -60,7 +60,7 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
     staging.write(batches)
     staged = staging.read(spark)
 
-    gate = evaluate(staged, checks, by=["ds"]).orderBy("ds", "check_id").collect()
+    gate = evaluate(staged, checks, by=["ds"], with_rows=True).orderBy("ds", "check_id").collect()
     failed = first_failure(gate)
     if failed is not None:
         log.warning("gate failed for run %s: %s", failed,
@@ -71,8 +71,9 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
     applied = staged.where(F.col("ds") < F.lit(failed)) if failed is not None else staged
     last_day = (failed - _dt.timedelta(days=1)) if failed is not None else end
 
-    # Staging is on disk, so counting it is a cheap scan; the size bounds the broadcasts below.
-    staged_rows = applied.count()
+    # The gate counted each day's rows; their sum bounds the broadcasts below.
+    per_day_rows = {r["ds"]: r["batch_rows"] for r in gate}
+    staged_rows = sum(n for d, n in per_day_rows.items() if failed is None or d < failed)
     start_rows = target.count()
     counts = []
     if last_day >= start:
