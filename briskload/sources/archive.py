@@ -1,6 +1,6 @@
-"""The raw response archive: one folder per run date, one JSON line per response.
+"""Day-partitioned stores with per-day replacement, and the raw response archive built on one.
 
-A write of a set of run dates runs as one Spark job partitioned by ``ds`` into a fresh version
+A write of a set of days runs as one Spark job partitioned by ``ds`` into a fresh version
 folder; afterwards a small marker per day, ``_published/<ds>_<version>.json``, names that day's
 folder. The newest marker of a day is its current content, so a rerun replaces exactly the days
 it wrote, an empty day included (its marker names a folder with no files), and readers never see
@@ -37,50 +37,65 @@ MARKER = StructType([
 ])
 # Full microsecond precision for fetch times in the JSON lines.
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_DAY = r"ds=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
-class RawArchive:
-    """An archive of raw lookup responses under ``root``."""
+class DayStore:
+    """Rows of many days under ``root``, each day replaceable on its own."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, schema: StructType, fmt: str = "parquet", options=None):
         self.root = root.rstrip("/")
         self.markers = f"{self.root}/_published"
+        self.schema = schema
+        self.fmt = fmt
+        self.options = dict(options or {})
 
-    def write(self, spark: SparkSession, responses: DataFrame, days) -> str:
-        """Archive the ``days`` of ``responses`` (ds, chunk_no, fetched_at, body) unchanged."""
+    def write(self, spark: SparkSession, rows: DataFrame, days, version: str | None = None) -> str:
+        """Make ``rows`` (with ``ds``) the content of ``days``; days without rows become empty."""
         days = sorted({as_date(d) for d in days})
-        version = new_version()
+        version = version or new_version()
         folder = f"{self.root}/_data/{version}"
-        chosen = responses.where(F.col("ds").isin(days)) if days else responses.limit(0)
-        (chosen.select("ds", *LINE.fieldNames()).write.partitionBy("ds").options(**_JSON)
-         .mode("errorifexists").json(folder))
+        chosen = rows.where(F.col("ds").isin(days)) if days else rows.limit(0)
+        (chosen.select("ds", *self.schema.fieldNames()).write.partitionBy("ds")
+         .options(**self.options).format(self.fmt).mode("errorifexists").save(folder))
         for d in days:
             marker = {"ds": d.isoformat(), "version": version, "path": f"{folder}/ds={d}"}
             write_text(spark, f"{self.markers}/{d}_{version}.json", json.dumps(marker) + "\n")
         return version
 
     def current(self, spark: SparkSession) -> dict:
-        """The folder holding each archived day's current content."""
+        """The folder holding each day's current content."""
         if not exists(spark, self.markers):
             return {}
         marks = spark.read.schema(MARKER).json(self.markers)
-        # One marker per archived day and rerun: a small table, collected to pick folders.
+        # One marker per day and rewrite: a small table, collected to pick folders.
         latest = marks.groupBy("ds").agg(F.max_by("path", "version").alias("path")).collect()
         return {r["ds"]: r["path"] for r in latest}
 
     def read(self, spark: SparkSession, days=None) -> DataFrame:
-        """The responses of the chosen days (default all), with ``ds`` from the folder name."""
+        """The current rows of the chosen days (default all), with ``ds`` from the folder."""
         current = self.current(spark)
         wanted = current if days is None else {as_date(d) for d in days}
         paths = [current[d] for d in sorted(wanted) if d in current and exists(spark, current[d])]
-        return read_day_folders(spark, paths)
+        return self.read_folders(spark, paths)
+
+    def read_folders(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        cols = ["ds", *self.schema.fieldNames()]
+        if not paths:
+            return spark.createDataFrame(
+                [], StructType([StructField("ds", DateType())] + self.schema.fields))
+        df = spark.read.schema(self.schema).options(**self.options).format(self.fmt).load(paths)
+        ds = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), _DAY, 1))
+        return df.withColumn("ds", ds).select(*cols)
+
+
+class RawArchive(DayStore):
+    """The raw lookup-response archive: one JSON line per response, bodies unchanged."""
+
+    def __init__(self, root: str):
+        super().__init__(root, LINE, fmt="json", options=_JSON)
 
 
 def read_day_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read archived day folders; ``ds`` comes from each file's ``ds=`` folder."""
-    cols = ["ds", *LINE.fieldNames()]
-    if not paths:
-        return spark.createDataFrame([], StructType([StructField("ds", DateType())] + LINE.fields))
-    df = spark.read.schema(LINE).options(**_JSON).json(paths)
-    ds = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), r"ds=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
-    return df.withColumn("ds", ds).select(*cols)
+    return RawArchive("unused").read_folders(spark, paths)

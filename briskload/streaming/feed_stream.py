@@ -2,11 +2,12 @@
 
 Rows arrive in any order and may be late. Each micro-batch appends its rows to a feed store
 partitioned by modification date, then recomputes only the runs whose windows the new rows
-touch (``mdat + 1`` and ``mdat + 2``), reading just the matching store partitions. The staged
-batches of all runs are kept as one versioned table in which a micro-batch replaces the runs it
-recomputed; the target is the starting table with, per uid, the staged row of the greatest run.
-So a late row changes the runs it belongs to even after they were first computed, and the final
-target equals a backfill over the same runs. Redelivered rows share a ``seq`` and are copies,
+touch (``mdat + 1`` and ``mdat + 2``), reading just the matching store partitions. Staged runs
+live in a day store where each run is replaced on its own. Only keys in the old or new content
+of the recomputed runs can change their winning row, so only those target rows are rebuilt: per
+key the staged row of the greatest run, else the starting row. So a late row changes the runs it
+belongs to even after they were first computed, and the final target equals a backfill over the
+same runs. Redelivered rows share a ``seq`` and are copies,
 so storing one twice changes nothing. Versions are named by micro-batch, so a replayed batch
 reuses what it already wrote, and the checkpoint makes a restart resume where it stopped.
 """
@@ -21,14 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from briskload.operators.checks import GateFailed, evaluate, first_failure
-from briskload.operators.merge import latest_per_key, upsert_rows
+from briskload.operators.merge import latest_per_key
 from briskload.operators.window import WINDOW_DAYS, as_date, assign_runs
 from briskload.plans.batches import STAGED, feed_batches
 from briskload.schema import TARGET_COLUMNS, TARGET_TABLE
+from briskload.sources.archive import DayStore
 from briskload.sources.store import VersionedTable
 
 log = logging.getLogger("briskload")
 
+KEYS = StructType.fromJson({"type": "struct", "fields": [
+    {"name": "uid", "type": "long", "nullable": True, "metadata": {}}]})
+
 
 class FeedStore:
     """Append-only copy of the streamed feed rows, partitioned by ``mdat``."""
@@ -63,7 +68,8 @@ class FeedStreamLoad:
         self.work = work_root.rstrip("/")
         self.schema = feed_schema
         self.store = FeedStore(f"{self.work}/feed_store", feed_schema)
-        self.staged = VersionedTable(f"{self.work}/staged_runs", STAGED)
+        self.runs = DayStore(f"{self.work}/staged_runs",
+                             StructType([f for f in STAGED.fields if f.name != "ds"]))
         self.target = VersionedTable(f"{self.work}/target", TARGET_TABLE)
         self.initial = initial_target.select(*TARGET_COLUMNS)
         self.checks = checks
@@ -75,34 +81,53 @@ class FeedStreamLoad:
             return self.initial
         return self.spark.read.schema(TARGET_TABLE).parquet(latest)
 
+    def _recompute(self, rows: DataFrame, version: str) -> list:
+        """Stage the runs this micro-batch touches; returns them (already staged on replay)."""
+        fresh_table = VersionedTable(f"{self.work}/recomputed/b={version}", STAGED)
+        if fresh_table.latest_path(self.spark) is None:
+            self.store.append(rows)
+            runs = _affected_runs(rows, self.first_run)
+            if not runs:
+                return []
+            lo, hi = runs[0], runs[-1]
+            window = self.store.read(self.spark, lo - _dt.timedelta(days=WINDOW_DAYS),
+                                     hi - _dt.timedelta(days=1))
+            fresh_table.write(feed_batches(window, lo, hi).where(F.col("ds").isin(runs)))
+            return runs
+        return _affected_runs(rows, self.first_run)
+
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         if version in self.target.versions(self.spark):
             return
-        if version not in self.staged.versions(self.spark):
-            fresh_table = VersionedTable(f"{self.work}/recomputed/b={version}", STAGED)
-            if fresh_table.latest_path(self.spark) is None:
-                self.store.append(rows)
-                runs = _affected_runs(rows, self.first_run)
-                if not runs:
-                    return
-                lo, hi = runs[0], runs[-1]
-                window = self.store.read(self.spark, lo - _dt.timedelta(days=WINDOW_DAYS),
-                                         hi - _dt.timedelta(days=1))
-                fresh_table.write(feed_batches(window, lo, hi).where(F.col("ds").isin(runs)))
-            fresh = fresh_table.read(self.spark)
-            gate = evaluate(fresh, self.checks, by=["ds"]).collect()
-            failed = first_failure(gate)
-            if failed is not None:
-                raise GateFailed(f"quality gate failed for run {failed}", ds=failed, report=gate)
-            # The runs a micro-batch recomputed: two per modification day it holds.
-            runs = [r["ds"] for r in fresh.select("ds").distinct().collect()]
-            previous = self.staged.read(self.spark).where(~F.col("ds").isin(runs))
-            self.staged.write(previous.unionByName(fresh), version=version)
-            log.info("micro-batch %d recomputed %d runs", batch_id, len(runs))
-        staged = self.spark.read.schema(STAGED).parquet(f"{self.staged.path}/v={version}")
-        merged = upsert_rows(self.initial, latest_per_key(staged))
+        runs = self._recompute(rows, version)
+        if not runs:
+            return
+        fresh = VersionedTable(f"{self.work}/recomputed/b={version}", STAGED).read(self.spark)
+        gate = evaluate(fresh, self.checks, by=["ds"]).collect()
+        failed = first_failure(gate)
+        if failed is not None:
+            raise GateFailed(f"quality gate failed for run {failed}", ds=failed, report=gate)
+        # Keys whose winning row may change: those in the old or the new content of the runs.
+        # They are saved before the runs are replaced, so a replay still knows the old ones.
+        keys_table = VersionedTable(f"{self.work}/recomputed/b={version}-keys", KEYS)
+        if keys_table.latest_path(self.spark) is None:
+            before = self.runs.read(self.spark, runs).select("uid")
+            keys_table.write(before.unionByName(fresh.select("uid")).distinct())
+        keys = keys_table.read(self.spark)
+        if version not in self._run_versions():
+            self.runs.write(self.spark, fresh, runs, version=version)
+        staged = self.runs.read(self.spark).join(keys, "uid", "left_semi")
+        winners = latest_per_key(staged)
+        fallback = self.initial.join(keys, "uid", "left_semi").join(winners, "uid", "left_anti")
+        kept = self.current().join(keys, "uid", "left_anti")
+        merged = kept.unionByName(winners.select(*TARGET_COLUMNS)).unionByName(fallback)
         self.target.write(merged, version=version)
+        log.info("micro-batch %d recomputed %d runs", batch_id, len(runs))
+
+    def _run_versions(self):
+        current = self.runs.current(self.spark)
+        return {p.split("/_data/")[1].split("/")[0] for p in current.values()}
 
     def run(self, source_path: str, checkpoint: str, files_per_trigger: int | None = None,
             source_schema: StructType | None = None) -> DataFrame:
@@ -117,7 +142,6 @@ class FeedStreamLoad:
         query.awaitTermination()
         return self.current()
 
-
 class RunCountStream:
     """Exact per-run row, id and late-row counts over a streamed feed, late rows included.
 
