@@ -70,9 +70,6 @@ def date_tokens(c: str) -> Column:
     return F.expr(tokens_sql(c))
 
 
-def date_from_tokens(p: str) -> Column:
-    """Second step: the TIMESTAMP_NTZ that a ``date_tokens`` struct column describes."""
-    return F.expr(from_tokens_sql(p))
 
 
 def parse_date(c: str) -> Column:

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from briskload.operators.checks import GateFailed, evaluate
 from briskload.operators.merge import upsert

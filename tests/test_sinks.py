@@ -4,7 +4,6 @@ import ast
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from briskload.functions.nested import list_to_json, literal_to_list
 from briskload.schema import ARRAY_TYPES, TARGET_RECORD
