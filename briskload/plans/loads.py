@@ -22,7 +22,7 @@ from briskload.plans.batches import feed_batches
 from briskload.plans.load import load, run_folders, staging_table
 from briskload.plans.search import DEFAULT_CAP, DEFAULT_TERM, matching_ids, search_batches
 from briskload.schema import ARRAY_FIELDS, RECORD_FIELDS, TARGET_COLUMNS, TARGET_TABLE
-from briskload.sources.store import new_folder
+from briskload.sources.store import VersionedTable, new_folder
 from briskload.sources.tables import CHECKS, FEED, SNAPSHOT, read_table
 
 log = logging.getLogger("briskload")
@@ -200,3 +200,14 @@ def search_backfill(spark: SparkSession, root: str, start=None, end=None,
     if report.failed_ds is not None:
         log.error("catch-up stopped at run %s", report.failed_ds)
     return report.target.select(*TARGET_COLUMNS)
+
+
+def create_target(spark: SparkSession, path: str) -> VersionedTable:
+    """Create an empty current-state table (43 typed columns and ``loaded_ds``) at ``path``.
+
+    The key is enforced by the quality gate and the merge, not by the file format.
+    """
+    table = VersionedTable(path, TARGET_TABLE)
+    if table.latest_path(spark) is None:
+        table.write(spark.createDataFrame([], TARGET_TABLE))
+    return table
