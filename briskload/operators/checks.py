@@ -85,6 +85,29 @@ def evaluate(df: DataFrame, checks: DataFrame, by: list[str] = (),
                          *(["batch_rows"] if with_rows else []))
 
 
+def gate_rows(df: DataFrame, checks: DataFrame, by: list[str] = ()) -> list[dict]:
+    """The gate's verdict per (group, rule) from one aggregate over ``df``.
+
+    The rules are on the driver already and there is one result row per group and rule, so
+    the pass test runs there rather than in a join and a window over the cluster. Each dict
+    holds the ``by`` values, the rule, ``observed``, ``passed`` and the group's ``batch_rows``.
+    """
+    rules = read_rules(checks, df.columns)
+    spec = {r["check_id"]: r for r in rules}
+    out = []
+    for row in observed(df, rules, by).collect():
+        rule = spec[row["check_id"]]
+        allowed = (rule["tolerance"] or 0.0) * rule["equal_to"]
+        item = {b: row[b] for b in by}
+        item.update(check_id=rule["check_id"], column_name=rule["column_name"],
+                    check_name=rule["check_name"], equal_to=rule["equal_to"],
+                    tolerance=rule["tolerance"], observed=row["observed"],
+                    passed=abs(row["observed"] - rule["equal_to"]) <= allowed,
+                    batch_rows=row["batch_rows"])
+        out.append(item)
+    return out
+
+
 def first_failure(report_rows: list, by: str = "ds"):
     """The smallest group value whose gate failed, or None."""
     failed = [r[by] for r in report_rows if not r["passed"]]

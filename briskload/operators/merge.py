@@ -8,7 +8,7 @@ is under ``BROADCAST_KEYS``; otherwise both sides are shuffled on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from briskload.operators.clean import keep_last
@@ -61,33 +61,18 @@ def latest_per_key(batches: DataFrame) -> DataFrame:
     return last.select(*RECORD_FIELDS, F.col("ds").cast("date").alias("loaded_ds"))
 
 
-def day_counts(target: DataFrame, batches: DataFrame, start_rows: int,
-               rows: int | None = None) -> DataFrame:
-    """Per staged day: batch_rows, before, inserted, updated and after, as loaded in order.
+def inserted_per_day(target: DataFrame, batches: DataFrame, rows: int | None = None) -> DataFrame:
+    """Per staged day (``ds``), how many keys it inserts when the days load in order.
 
-    A key is inserted on the first day that stages it if the starting target lacks it, and
-    updated on every other day that stages it. The target is only scanned for the batch keys
-    it already holds; with ``rows`` under the broadcast bound those keys are broadcast, so the
+    A key is inserted on the first day that stages it if the starting target lacks it; every
+    other day that stages it updates it. The target is only scanned for the batch keys it
+    already holds; with ``rows`` under the broadcast bound those keys are broadcast, so the
     target is never shuffled.
     """
-    keys = batches.select("ds", KEY)
-    first = keys.groupBy(KEY).agg(F.min("ds").alias("first_ds"))
+    first = batches.groupBy(KEY).agg(F.min("ds").alias("ds"))
     existing = target.select(KEY).join(_keys(first, rows), KEY, "left_semi")
-    new_keys = first.join(existing, KEY, "left_anti")
-    inserted = new_keys.groupBy(F.col("first_ds").alias("ds")).agg(F.count("*").alias("inserted"))
-    per_day = keys.groupBy("ds").agg(F.count("*").alias("batch_rows"))
-    joined = per_day.join(inserted, "ds", "left").fillna(0, ["inserted"])
-    # The per-day summary holds one row per run date, so one ordered window over it is cheap.
-    order = Window.partitionBy(F.lit(0)).orderBy("ds")
-    running = F.sum("inserted").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return joined.select(
-        "ds",
-        F.col("batch_rows").cast("bigint").alias("batch_rows"),
-        (F.lit(start_rows) + running - F.col("inserted")).cast("bigint").alias("before"),
-        F.col("inserted").cast("bigint").alias("inserted"),
-        (F.col("batch_rows") - F.col("inserted")).cast("bigint").alias("updated"),
-        (F.lit(start_rows) + running).cast("bigint").alias("after"),
-    )
+    return first.join(existing, KEY, "left_anti").groupBy("ds").agg(
+        F.count("*").alias("inserted"))
 
 
 def compare_columns(before: str, after: str, columns: list[str]) -> F.Column:

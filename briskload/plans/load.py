@@ -13,12 +13,11 @@ import datetime as _dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from briskload.operators.checks import GateFailed, evaluate, first_failure
-from briskload.operators.merge import day_counts, latest_per_key, upsert_rows
-from briskload.operators.window import run_calendar
+from briskload.operators.checks import GateFailed, first_failure, gate_rows
+from briskload.operators.merge import inserted_per_day, latest_per_key, upsert_rows
 from briskload.plans.batches import STAGED
 from briskload.schema import TARGET_COLUMNS, TARGET_TABLE
 from briskload.sources.store import VersionedTable, new_folder
@@ -60,7 +59,7 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
     staging.write(batches)
     staged = staging.read(spark)
 
-    gate = evaluate(staged, checks, by=["ds"], with_rows=True).orderBy("ds", "check_id").collect()
+    gate = sorted(gate_rows(staged, checks, by=["ds"]), key=lambda r: (r["ds"], r["check_id"]))
     failed = first_failure(gate)
     if failed is not None:
         log.warning("gate failed for run %s: %s", failed,
@@ -77,34 +76,39 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
     start_rows = target.count()
     counts = []
     if last_day >= start:
-        days = run_calendar(spark, start, last_day)
-        per_day = day_counts(target, applied, start_rows, staged_rows)
-        counts = _with_empty_days(days, per_day, start_rows).collect()
+        inserted = {r["ds"]: r["inserted"] for r in
+                    inserted_per_day(target, applied, staged_rows).collect()}
+        counts = running_counts(start, last_day, per_day_rows, inserted, start_rows)
     for r in counts:
         log.info("run %s: batch %d, before %d, inserted %d, updated %d, after %d",
                  r["ds"], r["batch_rows"], r["before"], r["inserted"], r["updated"], r["after"])
 
     if staged_rows == 0:
         return LoadReport(target, staged, gate, counts, failed, None, staging.path)
-    merged = upsert_rows(target, latest_per_key(applied), staged_rows)
+    # One day holds one row per key, so only a multi-day load needs the latest per key.
+    if last_day == start:
+        winners = applied.withColumn("loaded_ds", F.col("ds")).select(*TARGET_COLUMNS)
+    else:
+        winners = latest_per_key(applied)
+    merged = upsert_rows(target, winners, staged_rows)
     path = target_store.write(merged.select(*TARGET_COLUMNS))
     published = spark.read.schema(TARGET_TABLE).parquet(path)
     return LoadReport(published, staged, gate, counts, failed, path, staging.path)
 
 
-def _with_empty_days(days: DataFrame, per_day: DataFrame, start_rows: int) -> DataFrame:
-    """Give days that staged nothing a row too, carrying the size of the day before."""
-    joined = days.join(per_day, "ds", "left")
-    order = Window.partitionBy(F.lit(0)).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
-    carried = F.coalesce(F.max("after").over(order), F.lit(start_rows))
-    return joined.select(
-        "ds",
-        F.coalesce("batch_rows", F.lit(0)).cast("bigint").alias("batch_rows"),
-        F.coalesce("before", carried).cast("bigint").alias("before"),
-        F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-        F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"),
-        F.coalesce("after", carried).cast("bigint").alias("after"),
-    ).orderBy("ds")
+def running_counts(start, end, batch_rows: dict, inserted: dict, start_rows: int) -> list:
+    """Per run date from ``start`` to ``end``: batch_rows, before, inserted, updated, after.
+
+    The inputs hold one value per run date, so the running totals are summed on the driver.
+    """
+    out, size, day = [], start_rows, start
+    while day <= end:
+        batch, new = batch_rows.get(day, 0), inserted.get(day, 0)
+        out.append(Row(ds=day, batch_rows=batch, before=size, inserted=new,
+                       updated=batch - new, after=size + new))
+        size += new
+        day += _dt.timedelta(days=1)
+    return out
 
 
 def run_folders(spark: SparkSession, job: str) -> tuple[str, VersionedTable]:

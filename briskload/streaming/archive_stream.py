@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briskload.operators.checks import GateFailed, evaluate, first_failure
+from briskload.operators.checks import GateFailed, first_failure, gate_rows
 from briskload.operators.merge import BROADCAST_KEYS, latest_per_key
 from briskload.plans.batches import archive_batches
 from briskload.plans.load import staging_table
@@ -76,7 +76,7 @@ class ArchiveStreamLoad:
             raw = read_day_folders(self.spark, [r["path"] for r in rows])
             staging.write(archive_batches(raw))
         staged = staging.read(self.spark)
-        gate = evaluate(staged, self.checks, by=["ds"]).collect()
+        gate = gate_rows(staged, self.checks, by=["ds"])
         failed = first_failure(gate)
         applied = staged if failed is None else staged.where(F.col("ds") < F.lit(failed))
         size = applied.count()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from briskload.operators.checks import GateFailed, evaluate, first_failure
+from briskload.operators.checks import GateFailed, first_failure, gate_rows
 from briskload.operators.merge import latest_per_key
 from briskload.operators.window import WINDOW_DAYS, as_date, assign_runs
 from briskload.plans.batches import STAGED, feed_batches
@@ -104,7 +104,7 @@ class FeedStreamLoad:
         if not runs:
             return
         fresh = VersionedTable(f"{self.work}/recomputed/b={version}", STAGED).read(self.spark)
-        gate = evaluate(fresh, self.checks, by=["ds"]).collect()
+        gate = gate_rows(fresh, self.checks, by=["ds"])
         failed = first_failure(gate)
         if failed is not None:
             raise GateFailed(f"quality gate failed for run {failed}", ds=failed, report=gate)
