@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from briskload.functions.nested import literal_to_list
 from briskload.functions.text import to_key
@@ -131,10 +130,6 @@ def audit_vs_target(spark: SparkSession, root: str, days=None) -> DataFrame:
     else:
         rows = report.target.count()
     agree = rows is not None and rows == audit["distinct_uids"]
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "days", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "distinct_uids", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "target_rows", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "agree", "type": "boolean", "nullable": True, "metadata": {}}]})
+    schema = "days bigint, distinct_uids bigint, target_rows bigint, agree boolean"
     return spark.createDataFrame([(audit["n_days"], audit["distinct_uids"], rows, agree)], schema)
 

@@ -94,8 +94,12 @@ class VersionedTable:
         return [d[2:] for d in names if exists(spark, f"{self.path}/{d}/{_SUCCESS}")]
 
     def latest_path(self, spark: SparkSession) -> str | None:
-        done = self.versions(spark)
-        return f"{self.path}/v={done[-1]}" if done else None
+        """The newest complete version, checking from the newest down."""
+        names = [d for d in list_dirs(spark, self.path) if d.startswith("v=")]
+        for name in reversed(names):
+            if exists(spark, f"{self.path}/{name}/{_SUCCESS}"):
+                return f"{self.path}/{name}"
+        return None
 
     def write(self, df: DataFrame, version: str | None = None) -> str:
         """Publish ``df`` as a new version and return its folder."""

@@ -19,7 +19,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from briskload.operators.checks import GateFailed, first_failure, gate_rows
 from briskload.operators.merge import latest_per_key
@@ -31,8 +31,7 @@ from briskload.sources.store import VersionedTable
 
 log = logging.getLogger("briskload")
 
-KEYS = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "uid", "type": "long", "nullable": True, "metadata": {}}]})
+KEYS = StructType([StructField("uid", LongType())])
 
 
 class FeedStore:
@@ -150,11 +149,8 @@ class RunCountStream:
     replayed micro-batch leaves them unchanged.
     """
 
-    COUNTS = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "ds", "type": "date", "nullable": True, "metadata": {}},
-        {"name": "rows", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "ids", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "late_rows", "type": "long", "nullable": True, "metadata": {}}]})
+    COUNTS = StructType([StructField("ds", DateType()), StructField("rows", LongType()),
+                         StructField("ids", LongType()), StructField("late_rows", LongType())])
 
     def __init__(self, spark: SparkSession, work_root: str, first_run=None, last_run=None):
         self.spark = spark
