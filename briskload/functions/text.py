@@ -33,10 +33,15 @@ _KEY_SQL = """CASE WHEN {c} IS NULL OR trim({c}) = '' THEN CAST(NULL AS BIGINT)
      ELSE raise_error(concat('{what} is not a 64-bit decimal id: ', {c})) END"""
 
 
+def key_sql(c: str, what: str = "uid") -> str:
+    """The SQL text of ``to_key``, for projections built as one ``selectExpr``."""
+    return _KEY_SQL.format(c=c if c.startswith("(") else f"`{c}`", what=what)
+
+
 def to_key(c: str, what: str = "uid") -> Column:
     """Convert key text column ``c`` to BIGINT, failing the job unless it is trimmed digits.
 
     Blank or NULL text gives NULL, which the null check of the quality gate reports. Leading
     zeros are ignored, so '7' and '007' give the same key; values beyond 64 bits fail too.
     """
-    return F.expr(_KEY_SQL.format(c=c if c.startswith("(") else f"`{c}`", what=what))
+    return F.expr(key_sql(c, what))

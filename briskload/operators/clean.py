@@ -7,12 +7,12 @@ valid version, and its current row in the target stays as it is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from briskload.functions.dates import with_dates
-from briskload.functions.text import blank_to_null, to_key
+from briskload.functions.text import blank_to_null, key_sql
 from briskload.schema import (
     ARRAY_FIELDS,
     OPTIONAL_DATES,
@@ -44,20 +44,21 @@ def drop_incomplete(df: DataFrame, required: list[str] = REQUIRED_DATES) -> Data
 
 
 
-def _conformed(name: str, present: set[str], types: dict) -> Column:
-    target = TARGET_RECORD[name].dataType
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _conformed_sql(name: str, present: set[str], types: dict) -> str:
+    target = TARGET_RECORD[name].dataType.simpleString()
     if name not in present:
-        return F.lit(None).cast(target).alias(name)
-    c = F.col(name)
+        return f"CAST(NULL AS {target}) AS {_q(name)}"
     if name == "uid":
-        expr = to_key(name) if isinstance(types[name], StringType) else c.cast("bigint")
-    elif name in REQUIRED_DATES or name in OPTIONAL_DATES:
-        expr = c.cast(target)
-    elif name in ARRAY_FIELDS:
-        expr = c.cast(target)
-    else:
-        expr = blank_to_null(c)
-    return expr.alias(name)
+        if isinstance(types[name], StringType):
+            return f"{key_sql(name)} AS uid"
+        return "CAST(uid AS BIGINT) AS uid"
+    if name in REQUIRED_DATES or name in OPTIONAL_DATES or name in ARRAY_FIELDS:
+        return f"CAST({_q(name)} AS {target}) AS {_q(name)}"
+    return f"nullif({_q(name)}, '') AS {_q(name)}"
 
 
 def conform_schema(df: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -65,16 +66,16 @@ def conform_schema(df: DataFrame, keep: list[str] = ()) -> DataFrame:
 
     uid becomes BIGINT (non-digits fail the job), the five dates become timestamps, lists are
     copied and other text keeps its exact value except that '' becomes NULL. Absent columns are
-    NULL and columns the target does not know are dropped.
+    NULL and columns the target does not know are dropped. The projection is one list of SQL
+    expressions, which keeps building the plan cheap.
     """
     present = set(df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     text_dates = {n: n for n in REQUIRED_DATES + OPTIONAL_DATES
                   if n in present and isinstance(types[n], StringType)}
     df = with_dates(df, text_dates)
-    return df.select(*keep, *[_conformed(n, present, types) for n in RECORD_FIELDS])
-
-
+    exprs = [_q(k) for k in keep] + [_conformed_sql(n, present, types) for n in RECORD_FIELDS]
+    return df.selectExpr(*exprs)
 
 
 def quarantine(df: DataFrame, keys: list[str], order: list[str],

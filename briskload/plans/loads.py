@@ -31,7 +31,8 @@ log = logging.getLogger("briskload")
 def read_target(spark: SparkSession, root: str) -> DataFrame:
     """The starting current-state table, in target layout."""
     snap = read_table(spark, root, SNAPSHOT)
-    return snap.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TARGET_TABLE])
+    return snap.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                             for f in TARGET_TABLE])
 
 
 def daily_load(spark: SparkSession, root: str, ds=None) -> DataFrame:
