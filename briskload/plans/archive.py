@@ -13,8 +13,8 @@ from briskload.operators.merge import compare_columns
 from briskload.operators.window import as_date, filter_window as filter_window_op
 from briskload.operators.window import window_bounds as bounds_of
 from briskload.plans.batches import archive_batches, archive_records, feed_batches
-from briskload.plans.load import load, run_folders, staging_table
-from briskload.plans.loads import read_target
+from briskload.plans.load import load, staging_table
+from briskload.plans.loads import current_target, target_folders
 from briskload.schema import RECORD_FIELDS, TARGET_COLUMNS, TARGET_RECORD
 from briskload.sources import csv as csv_sink
 from briskload.sources.archive import RawArchive
@@ -90,24 +90,26 @@ def clean_batch(spark: SparkSession, root: str, ds=None) -> DataFrame:
     return staging.read(spark).select(*RECORD_FIELDS)
 
 
-def daily_load_from_archive(spark: SparkSession, root: str, ds=None) -> DataFrame:
+def daily_load_from_archive(spark: SparkSession, root: str, ds=None,
+                            target_path: str | None = None) -> DataFrame:
     """One daily run from the archive: clean the day's responses, gate them, upsert."""
     ds, batch = _clean_day(spark, root, ds)
-    staging_root, store = run_folders(spark, "daily_load_from_archive")
-    report = load(spark, read_target(spark, root), batch, read_table(spark, root, CHECKS),
+    staging_root, store = target_folders(spark, "daily_load_from_archive", target_path)
+    report = load(spark, current_target(spark, root, store), batch, read_table(spark, root, CHECKS),
                   start=ds, end=ds, staging_root=staging_root, target_store=store)
     return report.target.select(*TARGET_COLUMNS)
 
 
-def backfill_from_archive(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+def backfill_from_archive(spark: SparkSession, root: str, start=None, end=None,
+                          target_path: str | None = None) -> DataFrame:
     """Replay every archived run (or those from ``start`` to ``end``) in one job."""
     archive = _archive(spark, root)
     bounds = archive.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi")).first()
     start = as_date(start) if start is not None else bounds["lo"]
     end = as_date(end) if end is not None else bounds["hi"]
     chosen = archive.where((F.col("ds") >= F.lit(start)) & (F.col("ds") <= F.lit(end)))
-    staging_root, store = run_folders(spark, "backfill_from_archive")
-    report = load(spark, read_target(spark, root), archive_batches(chosen),
+    staging_root, store = target_folders(spark, "backfill_from_archive", target_path)
+    report = load(spark, current_target(spark, root, store), archive_batches(chosen),
                   read_table(spark, root, CHECKS), start=start, end=end,
                   staging_root=staging_root, target_store=store, stop_on_failure=False)
     if report.failed_ds is not None:

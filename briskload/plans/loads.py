@@ -2,7 +2,8 @@
 
 Each job takes the session and the folder holding the tables (``record_feed``,
 ``lookup_archive``, ``summary_snapshot``, ``flat_exports``, ``column_checks``), writes what it
-stages and publishes under the session's work folder, and returns the published result.
+stages and publishes under the session's work folder (or, given ``target_path``, in a lasting
+target table that later runs start from), and returns the published result.
 Run dates default to what the data holds: the latest run for a daily job, every run whose
 window holds a feed row for a backfill.
 """
@@ -35,7 +36,27 @@ def read_target(spark: SparkSession, root: str) -> DataFrame:
                              for f in TARGET_TABLE])
 
 
-def daily_load(spark: SparkSession, root: str, ds=None) -> DataFrame:
+def target_folders(spark: SparkSession, job: str, target_path: str | None = None):
+    """Staging root and target table of a load.
+
+    With ``target_path`` the target is a lasting versioned table there (staging beside it in
+    ``_staging``), so daily runs build on each other; without it a fresh work folder is used.
+    """
+    if target_path:
+        path = target_path.rstrip("/")
+        return f"{path}/_staging", VersionedTable(path, TARGET_TABLE)
+    return run_folders(spark, job)
+
+
+def current_target(spark: SparkSession, root: str, store: VersionedTable) -> DataFrame:
+    """The newest published version of ``store``, or the snapshot under ``root`` if none."""
+    latest = store.latest_path(spark)
+    if latest is None:
+        return read_target(spark, root)
+    return spark.read.schema(TARGET_TABLE).parquet(latest)
+
+
+def daily_load(spark: SparkSession, root: str, ds=None, target_path: str | None = None) -> DataFrame:
     """One daily run from the record feed, published as the new target.
 
     The run selects the feed rows modified in its two-day window, keeps each uid's last
@@ -44,27 +65,29 @@ def daily_load(spark: SparkSession, root: str, ds=None) -> DataFrame:
     """
     feed = read_table(spark, root, FEED)
     ds = as_date(ds) if ds is not None else latest_run(feed)
-    staging_root, store = run_folders(spark, "daily_load")
-    report = load(spark, read_target(spark, root), feed_batches(feed, ds, ds),
+    staging_root, store = target_folders(spark, "daily_load", target_path)
+    report = load(spark, current_target(spark, root, store), feed_batches(feed, ds, ds),
                   read_table(spark, root, CHECKS), start=ds, end=ds,
                   staging_root=staging_root, target_store=store)
     return report.target.select(*TARGET_COLUMNS)
 
 
-def backfill_report(spark: SparkSession, root: str, start=None, end=None, job="backfill"):
+def backfill_report(spark: SparkSession, root: str, start=None, end=None, job="backfill",
+                    target_path: str | None = None):
     feed = read_table(spark, root, FEED)
     lo, hi = feed_run_range(feed)
     start = as_date(start) if start is not None else lo
     end = as_date(end) if end is not None else hi
-    staging_root, store = run_folders(spark, job)
-    return load(spark, read_target(spark, root), feed_batches(feed, start, end),
+    staging_root, store = target_folders(spark, job, target_path)
+    return load(spark, current_target(spark, root, store), feed_batches(feed, start, end),
                 read_table(spark, root, CHECKS), start=start, end=end,
                 staging_root=staging_root, target_store=store, stop_on_failure=False)
 
 
-def backfill(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+def backfill(spark: SparkSession, root: str, start=None, end=None,
+             target_path: str | None = None) -> DataFrame:
     """The target after the daily load of every run from ``start`` to ``end``, in one job."""
-    report = backfill_report(spark, root, start, end)
+    report = backfill_report(spark, root, start, end, target_path=target_path)
     if report.failed_ds is not None:
         log.error("backfill stopped at run %s; later runs were not applied", report.failed_ds)
     return report.target.select(*TARGET_COLUMNS)
@@ -173,29 +196,30 @@ def nested_to_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_search_load(spark: SparkSession, root: str, ds=None, term: str = DEFAULT_TERM,
-                      cap: int = DEFAULT_CAP) -> DataFrame:
+                      cap: int = DEFAULT_CAP, target_path: str | None = None) -> DataFrame:
     """The complete daily run on the table route: term, window, cap, lookup, clean, gate, upsert."""
     feed = read_table(spark, root, FEED)
     ds = as_date(ds) if ds is not None else latest_run(feed)
     matches = matching_ids(feed, ds, ds, term).count()
     log.info("run %s: %d matches for %r%s", ds, matches, term,
              f", truncated to {cap}" if matches > cap else "")
-    staging_root, store = run_folders(spark, "daily_search_load")
-    report = load(spark, read_target(spark, root), search_batches(feed, ds, ds, term, cap),
+    staging_root, store = target_folders(spark, "daily_search_load", target_path)
+    report = load(spark, current_target(spark, root, store), search_batches(feed, ds, ds, term, cap),
                   read_table(spark, root, CHECKS), start=ds, end=ds,
                   staging_root=staging_root, target_store=store)
     return report.target.select(*TARGET_COLUMNS)
 
 
 def search_backfill(spark: SparkSession, root: str, start=None, end=None,
-                    term: str = DEFAULT_TERM, cap: int = DEFAULT_CAP) -> DataFrame:
+                    term: str = DEFAULT_TERM, cap: int = DEFAULT_CAP,
+                    target_path: str | None = None) -> DataFrame:
     """Many days of the complete daily run caught up in one job, each with its own ids."""
     feed = read_table(spark, root, FEED)
     lo, hi = feed_run_range(feed)
     start = as_date(start) if start is not None else lo
     end = as_date(end) if end is not None else hi
-    staging_root, store = run_folders(spark, "search_backfill")
-    report = load(spark, read_target(spark, root), search_batches(feed, start, end, term, cap),
+    staging_root, store = target_folders(spark, "search_backfill", target_path)
+    report = load(spark, current_target(spark, root, store), search_batches(feed, start, end, term, cap),
                   read_table(spark, root, CHECKS), start=start, end=end,
                   staging_root=staging_root, target_store=store, stop_on_failure=False)
     if report.failed_ds is not None:
