@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briskload.functions.nested import list_to_json
+from briskload.operators import checks as checks_op
 from briskload.operators import merge as merge_op
 from briskload.operators.merge import compare_columns
 from briskload.operators.window import as_date, feed_run_range, latest_run
@@ -236,3 +237,12 @@ def create_target(spark: SparkSession, path: str) -> VersionedTable:
     if table.latest_path(spark) is None:
         table.write(spark.createDataFrame([], TARGET_TABLE))
     return table
+
+
+def target_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The column checks run against the current-state table itself.
+
+    Batches are gated before they merge, so the target should pass too; running the same rules
+    over it catches a table damaged outside the loader (a repeated or missing key, a lost date).
+    """
+    return checks_op.evaluate(read_target(spark, root), read_table(spark, root, CHECKS))

@@ -423,3 +423,14 @@ SELECT days, distinct_uids,
   CASE WHEN (SELECT max(bad) FROM g) > 0 THEN NULL ELSE distinct_uids END AS target_rows,
   coalesce((SELECT max(bad) FROM g) = 0, false) AS agree
 FROM a"""
+
+TARGET_QUALITY_SQL = """WITH m AS (
+  SELECT 'uid' AS column_name, 'null_check' AS check_name, count(*) FILTER (WHERE uid IS NULL) AS observed FROM summary_snapshot
+  UNION ALL SELECT 'uid', 'unique_check', count(uid) - count(DISTINCT uid) FROM summary_snapshot
+  UNION ALL SELECT 'pubdate', 'null_check', count(*) FILTER (WHERE pubdate IS NULL) FROM summary_snapshot
+  UNION ALL SELECT 'epubdate', 'null_check', count(*) FILTER (WHERE epubdate IS NULL) FROM summary_snapshot
+  UNION ALL SELECT 'sortpubdate', 'null_check', count(*) FILTER (WHERE sortpubdate IS NULL) FROM summary_snapshot),
+r AS (SELECT c.check_id, c.column_name, c.check_name, c.equal_to, c.tolerance, m.observed,
+        abs(m.observed - c.equal_to) <= coalesce(c.tolerance, 0) * c.equal_to AS passed
+      FROM column_checks c JOIN m USING (column_name, check_name))
+SELECT *, bool_and(passed) OVER () AS gate_passed FROM r"""

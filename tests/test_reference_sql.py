@@ -68,6 +68,7 @@ CASES = {
     "concat_batches": (archive.concat_batches, sql.CONCAT_BATCHES_SQL),
     "build_requests": (search.build_requests, sql.BUILD_REQUESTS_SQL),
     "audit_vs_target": (exports.audit_vs_target, sql.AUDIT_VS_TARGET_SQL),
+    "target_quality": (loads.target_quality, sql.TARGET_QUALITY_SQL),
 }
 
 
