@@ -85,8 +85,10 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
 
     if staged_rows == 0:
         return LoadReport(target, staged, gate, counts, failed, None, staging.path)
-    # One day holds one row per key, so only a multi-day load needs the latest per key.
-    if last_day == start:
+    # A single day that the gate saw with no NULL and no repeated uid already holds one row
+    # per key; otherwise keep the latest row per key, which also keeps keys unique under a
+    # lenient check spec.
+    if last_day == start and _keys_clean(gate, start):
         winners = applied.withColumn("loaded_ds", F.col("ds")).select(*TARGET_COLUMNS)
     else:
         winners = latest_per_key(applied)
@@ -96,6 +98,12 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
     return LoadReport(published, staged, gate, counts, failed, path, staging.path)
 
 
+def _keys_clean(gate: list, ds) -> bool:
+    """True when the gate observed neither NULL nor repeated uids in run ``ds``."""
+    seen = {(r["column_name"], r["check_name"]): r["observed"] for r in gate if r["ds"] == ds}
+    return seen.get(("uid", "null_check")) == 0 and seen.get(("uid", "unique_check")) == 0
+
+
 def running_counts(start, end, batch_rows: dict, inserted: dict, start_rows: int) -> list:
     """Per run date from ``start`` to ``end``: batch_rows, before, inserted, updated, after.
 

@@ -125,3 +125,16 @@ def test_empty_batch_is_a_no_op(spark, checks, tmp_path):
                staging_root=str(tmp_path / "s"), target_store=store)
     assert rep.target.count() == 1 and store.latest_path(spark) is None
     assert rep.counts[0]["batch_rows"] == 0 and rep.counts[0]["after"] == 1
+
+
+def test_lenient_spec_still_keeps_keys_unique(spark, tmp_path):
+    lenient = spark.createDataFrame(
+        [(1, "pubdate", "null_check", 0, 0.0)],
+        "check_id long, column_name string, check_name string, equal_to long, tolerance double")
+    d = dt.date(2024, 3, 2)
+    target = rows_df(spark, TARGET_TABLE, [{**rec(1, "t1"), "loaded_ds": dt.date(2024, 1, 1)}])
+    store = VersionedTable(str(tmp_path / "t"), TARGET_TABLE)
+    rep = load(spark, target, _days(spark, {d: [rec(2, "a"), rec(2, "b")]}), lenient,
+               start=d, end=d, staging_root=str(tmp_path / "s"), target_store=store)
+    uids = [r["uid"] for r in rep.target.collect()]
+    assert sorted(uids) == [1, 2]
