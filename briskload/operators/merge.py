@@ -61,15 +61,20 @@ def latest_per_key(batches: DataFrame) -> DataFrame:
     return last.select(*RECORD_FIELDS, F.col("ds").cast("date").alias("loaded_ds"))
 
 
-def inserted_per_day(target: DataFrame, batches: DataFrame, rows: int | None = None) -> DataFrame:
+def inserted_per_day(target: DataFrame, batches: DataFrame, rows: int | None = None,
+                     unique_keys: bool = False) -> DataFrame:
     """Per staged day (``ds``), how many keys it inserts when the days load in order.
 
     A key is inserted on the first day that stages it if the starting target lacks it; every
     other day that stages it updates it. The target is only scanned for the batch keys it
     already holds; with ``rows`` under the broadcast bound those keys are broadcast, so the
-    target is never shuffled.
+    target is never shuffled. With ``unique_keys`` (one day whose keys are known to be unique)
+    every staged key is its own first appearance, which saves a shuffle.
     """
-    first = batches.groupBy(KEY).agg(F.min("ds").alias("ds"))
+    if unique_keys:
+        first = batches.select(KEY, "ds")
+    else:
+        first = batches.groupBy(KEY).agg(F.min("ds").alias("ds"))
     existing = target.select(KEY).join(_keys(first, rows), KEY, "left_semi")
     return first.join(existing, KEY, "left_anti").groupBy("ds").agg(
         F.count("*").alias("inserted"))

@@ -74,10 +74,11 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
     per_day_rows = {r["ds"]: r["batch_rows"] for r in gate}
     staged_rows = sum(n for d, n in per_day_rows.items() if failed is None or d < failed)
     start_rows = target.count()
+    single_clean_day = last_day == start and _keys_clean(gate, start)
     counts = []
     if last_day >= start:
         inserted = {r["ds"]: r["inserted"] for r in
-                    inserted_per_day(target, applied, staged_rows).collect()}
+                    inserted_per_day(target, applied, staged_rows, single_clean_day).collect()}
         counts = running_counts(start, last_day, per_day_rows, inserted, start_rows)
     for r in counts:
         log.info("run %s: batch %d, before %d, inserted %d, updated %d, after %d",
@@ -88,7 +89,7 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
     # A single day that the gate saw with no NULL and no repeated uid already holds one row
     # per key; otherwise keep the latest row per key, which also keeps keys unique under a
     # lenient check spec.
-    if last_day == start and _keys_clean(gate, start):
+    if single_clean_day:
         winners = applied.withColumn("loaded_ds", F.col("ds")).select(*TARGET_COLUMNS)
     else:
         winners = latest_per_key(applied)
