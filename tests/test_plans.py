@@ -3,6 +3,7 @@
 import datetime as dt
 
 from briskload.operators.merge import upsert
+from briskload.plans import exports
 from briskload.plans.batches import archive_batches, feed_batches
 from briskload.plans.loads import read_target
 from briskload.plans.search import capped_ids, matching_ids
@@ -39,3 +40,8 @@ def test_only_the_envelope_split_runs_python(spark, small):
     archive = read_table(spark, small, "lookup_archive")
     p = plan(archive_batches(archive))
     assert p.count("ArrowEvalPython") == 1
+
+
+def test_day_sets_reach_the_scan(spark, small):
+    p = plan(exports.read_days(spark, small, ["2024-02-03", "2024-02-04"]))
+    assert "PushedFilters: [In(ds, [2024-02-03,2024-02-04])]" in p
