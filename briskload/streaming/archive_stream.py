@@ -79,7 +79,9 @@ class ArchiveStreamLoad:
         gate = gate_rows(staged, self.checks, by=["ds"])
         failed = first_failure(gate)
         applied = staged if failed is None else staged.where(F.col("ds") < F.lit(failed))
-        size = applied.count()
+        # The gate counted each day's rows; no separate count of the staged days is needed.
+        per_day = {r["ds"]: r["batch_rows"] for r in gate}
+        size = sum(n for d, n in per_day.items() if failed is None or d < failed)
         if size:
             winners = latest_per_key(applied)
             self.target.write(upsert_newer(self.current(), winners, size), version=version)
