@@ -55,8 +55,7 @@ def balance(chance: list[float], size: list[int], rng: random.Random, leave: int
         waiting.append(i)
         if len(waiting) <= leave:
             continue
-        waiting.sort(key=lambda j: size[j])
-        held, waiting = waiting[-3:], waiting[:-3]  # the largest, so that small ones stay
+        held, waiting = waiting[:3], waiting[3:]
         a, b, c = (size[j] for j in held)
         # the direction in which neither the sum of chances nor that of expected sizes changes
         way = (c - b, a - c, b - a) if not a == b == c else (1, -1, 0)
@@ -69,7 +68,7 @@ def balance(chance: list[float], size: list[int], rng: random.Random, leave: int
         for j, w in zip(held, way, strict=True):
             moved = chance[j] + step * w
             chance[j] = 0.0 if moved < _NEAR else 1.0 if moved > 1 - _NEAR else moved
-        waiting += [j for j in held if 0 < chance[j] < 1]
+        waiting = [j for j in held if 0 < chance[j] < 1] + waiting
     return chance
 
 

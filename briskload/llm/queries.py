@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briskload.llm import languages, mixing, repetition, search, secrets
+from briskload.llm import grades, languages, mixing, repetition, search, secrets, templates
 from briskload.sources.tables import read_table
 
 
@@ -37,3 +37,20 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Spans of probable secrets in every document, with a digest of those of known forms."""
     found = secrets.find_secrets(read_table(spark, root, "documents"))
     return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+
+
+def grade_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The expected grade of every document and whether it likely reaches the top grade.
+
+    Only the labelled documents that aren't held out are learned from.
+    """
+    docs = read_table(spark, root, "documents")
+    ratings = grades.grades_from_labels(read_table(spark, root, "labels")).where(~languages.held_out())
+    return (grades.grade_documents(docs, grades.learn_grades(docs, ratings))
+            .withColumn("held_out", languages.held_out()))
+
+
+def drop_template_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines of templates that recur across documents."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return templates.drop_recurring_lines(docs).select("doc_id", "n_dropped", "text")
