@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briskload.llm import grades, languages, mixing, repetition, search, secrets, templates
+from briskload.llm import grades, jaccard, languages, mixing, repetition, search, secrets, templates
 from briskload.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def drop_template_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines of templates that recur across documents."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return templates.drop_recurring_lines(docs).select("doc_id", "n_dropped", "text")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates of every document, named by its smallest id."""
+    return jaccard.near_duplicates(read_table(spark, root, "documents"))
