@@ -20,78 +20,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from briskload.llm.common import CLASS, COMMON_SHARE, common_grams, distinct, ranked, whole_grams
 from briskload.llm.components import connected
 from briskload.llm.tables import narrow, written
-from briskload.llm.words import Block, blocks, mix, ngram_hashes, sums, text_column, whole_ngrams, word_hashes
+from briskload.llm.words import Block, blocks, mix, ngram_hashes, sums, text_column, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
 MAX_LEVEL = 5
 VERIFY_COST = 10.0  # comparing two sets, as against reading one candidate of a shingle
-COMMON_SHARE = 0.001  # shingles in more than this share of the texts go last
-_CLASS = np.uint64(56)  # a shingle's key: 8 bits for how common it is, 56 of its hash
 _SALT = np.uint64(0x2545F4914F6CDD1D)
 
 
 def _shingles(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of all shingles; a text with fewer words has one of all its words."""
-    words, text, count = word_hashes(block), block.text_of_word(), block.counts()
-    whole = whole_ngrams(block, n)
-    of, keys = [text[: len(whole)][whole]], [ngram_hashes(words, n)[whole]]
+    words, count = word_hashes(block), block.counts()
+    (text, grams), of, keys = whole_grams(block, n, words), [], []
     for size in range(1, n):
         short = np.flatnonzero(count == size)
         if len(short):
             of.append(short)
             keys.append(mix(ngram_hashes(words, size)[block.word_bounds[short]] + np.uint64(size)))
-    return np.concatenate(of), np.concatenate(keys)
-
-
-def _distinct(of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In the order of texts and keys, each once."""
-    order = np.lexsort((keys, of))
-    of, keys = of[order], keys[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (of[1:] != of[:-1])
-    return of[new], keys[new]
-
-
-def _common_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, in order, and frequency classes of the shingles in many texts.
-
-    A shingle in a large share of all texts is in as large a share of some block of them, so only
-    such local finds are counted together. Their number is bounded by the share, not by the corpus.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(text_column(batch), lower=True):
-                keys, times = np.unique(_distinct(*_shingles(block, n))[1], return_counts=True)
-                often = times >= max(4, COMMON_SHARE * len(block))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(times[often])], names=["key", "n"])
-
-    least = COMMON_SHARE * docs.count()
-    found = (docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toPandas())
-    keys = found["key"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    level = 1 + np.log2(np.maximum(found["n"].to_numpy(dtype=float) / max(least, 1), 1)).astype(np.uint64)
-    return keys[order], level[order]
-
-
-def _ranked(keys: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Keys whose order puts common shingles last."""
-    known, level = common
-    ranked = keys >> np.uint64(8)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        ranked |= np.where(known[at] == keys, level[at], np.uint64(0)) << _CLASS
-    return ranked
+    return np.concatenate([text, *of]), np.concatenate([grams, *keys])
 
 
 def _prefixes(keys: np.ndarray, bounds: np.ndarray, percent: int, texts: float) -> tuple[np.ndarray, np.ndarray]:
     """Per text its level (how many shingles must be shared) and the length of its prefix."""
     size = np.diff(bounds)
     need = -(-percent * size // 100)  # what a similar text shares at least
-    others = np.where(keys >> _CLASS > 0, texts * COMMON_SHARE * 2.0 ** (keys >> _CLASS).astype(float), 0.0)
+    others = np.where(keys >> CLASS > 0, texts * COMMON_SHARE * 2.0 ** (keys >> CLASS).astype(float), 0.0)
     ahead = np.concatenate([[0.0], np.cumsum(others)])
     best, level = np.full(len(size), np.inf), np.ones(len(size), dtype=np.int64)
     for want in range(1, MAX_LEVEL + 1):
@@ -137,7 +94,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     """
     docs = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     spark = docs.sparkSession
-    common = _common_shingles(docs, shingle)
+    common = common_grams(docs, shingle, lower=True)
     shared = spark.sparkContext.broadcast((common, docs.count()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +102,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         for batch in batches:
             for block in blocks(text_column(batch), lower=True):
                 of, keys = _shingles(block, shingle)
-                of, keys = _distinct(of, _ranked(keys, common))
+                of, keys = distinct(of, ranked(keys, common))
                 bounds = np.searchsorted(of, np.arange(len(block) + 1))
                 level, length = _prefixes(keys, bounds, percent, texts)
                 yield pa.RecordBatch.from_arrays(
@@ -159,7 +116,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         for batch in batches:
             for block in blocks(text_column(batch), lower=True):
                 of, keys = _shingles(block, shingle)
-                of, keys = _distinct(of, _ranked(keys, common))
+                of, keys = distinct(of, ranked(keys, common))
                 bounds = np.searchsorted(of, np.arange(len(block) + 1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briskload.llm import grades, jaccard, languages, mixing, repetition, search, secrets, templates
+from briskload.llm import grades, jaccard, languages, mixing, passages, pieces, repetition, search, secrets, templates
 from briskload.sources.tables import read_table
 
 
@@ -59,3 +59,14 @@ def drop_template_lines(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates of every document, named by its smallest id."""
     return jaccard.near_duplicates(read_table(spark, root, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of earlier ones, and a digest of the rest."""
+    return (passages.drop_passages(read_table(spark, root, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece pieces of every document, and whether they decode to the same text."""
+    return pieces.encode_texts(read_table(spark, root, "documents"), pieces.Vocabulary.load())
