@@ -3,7 +3,8 @@
 All shingles have one order, common ones last. If two texts are similar enough, their first
 shingles, in a number that follows from the set's size, share one at least; each further shingle
 raises what they must share by one. A text whose prefix would draw many candidates takes more
-shingles and so asks for more matches. Only pairs that reach the number are verified.
+shingles and so asks for more matches. What lies behind the prefixes can't make up for any number of
+misses either, so close pairs must share still more. Only pairs that reach the number are verified.
 
 Copies count once. Texts that share a prefix shingle are first compared with one of them; what that
 joins into one component is never paired again, so a large group of near copies costs no more than
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from briskload.llm.common import CLASS, COMMON_SHARE, common_grams, distinct, ranked, whole_grams
+from briskload.llm.common import CLASS, COMMON_SHARE, COUNTED, common_grams, common_words, commonness, distinct, ranked
 from briskload.llm.components import connected
 from briskload.llm.tables import narrow, written
-from briskload.llm.words import Block, blocks, mix, ngram_hashes, sums, text_column, word_hashes
+from briskload.llm.words import Block, blocks, mix, ngram_hashes, sums, text_column, whole_ngrams, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -32,23 +33,26 @@ VERIFY_COST = 10.0  # comparing two sets, as against reading one candidate of a
 _SALT = np.uint64(0x2545F4914F6CDD1D)
 
 
-def _shingles(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of all shingles; a text with fewer words has one of all its words."""
+def _shingles(block: Block, n: int, common: tuple, frequent: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Text and ranked hash of all distinct shingles; a text with fewer words has one of all its words."""
     words, count = word_hashes(block), block.counts()
-    (text, grams), of, keys = whole_grams(block, n, words), [], []
+    whole = np.flatnonzero(whole_ngrams(block, n))
+    of = [block.text_of_word()[whole]]
+    keys = [ranked(ngram_hashes(words, n)[whole], common, commonness(words, frequent, n)[whole])]
     for size in range(1, n):
         short = np.flatnonzero(count == size)
         if len(short):
             of.append(short)
-            keys.append(mix(ngram_hashes(words, size)[block.word_bounds[short]] + np.uint64(size)))
-    return np.concatenate([text, *of]), np.concatenate([grams, *keys])
+            keys.append(mix(ngram_hashes(words, size)[block.word_bounds[short]] + np.uint64(size)) >> np.uint64(8))
+    return distinct(np.concatenate(of), np.concatenate(keys))
 
 
 def _prefixes(keys: np.ndarray, bounds: np.ndarray, percent: int, texts: float) -> tuple[np.ndarray, np.ndarray]:
     """Per text its level (how many shingles must be shared) and the length of its prefix."""
     size = np.diff(bounds)
     need = -(-percent * size // 100)  # what a similar text shares at least
-    others = np.where(keys >> CLASS > 0, texts * COMMON_SHARE * 2.0 ** (keys >> CLASS).astype(float), 0.0)
+    common = (keys >> CLASS).astype(float) - COUNTED
+    others = np.where(common >= 0, texts * COMMON_SHARE * 2.0 ** (common + 1), 0.0)
     ahead = np.concatenate([[0.0], np.cumsum(others)])
     best, level = np.full(len(size), np.inf), np.ones(len(size), dtype=np.int64)
     for want in range(1, MAX_LEVEL + 1):
@@ -95,14 +99,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     docs = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     spark = docs.sparkSession
     common = common_grams(docs, shingle, lower=True)
-    shared = spark.sparkContext.broadcast((common, docs.count()))
+    shared = spark.sparkContext.broadcast((common, common_words(docs, lower=True), docs.count()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, texts = shared.value
+        common, frequent, texts = shared.value
         for batch in batches:
             for block in blocks(text_column(batch), lower=True):
-                of, keys = _shingles(block, shingle)
-                of, keys = distinct(of, ranked(keys, common))
+                of, keys = _shingles(block, shingle, common, frequent)
                 bounds = np.searchsorted(of, np.arange(len(block) + 1))
                 level, length = _prefixes(keys, bounds, percent, texts)
                 yield pa.RecordBatch.from_arrays(
@@ -112,11 +115,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                     names=["doc", "n", "sum_1", "sum_2", "level", "prefix"])
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, _ = shared.value
+        common, frequent, _ = shared.value
         for batch in batches:
             for block in blocks(text_column(batch), lower=True):
-                of, keys = _shingles(block, shingle)
-                of, keys = distinct(of, ranked(keys, common))
+                of, keys = _shingles(block, shingle, common, frequent)
                 bounds = np.searchsorted(of, np.arange(len(block) + 1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)),
@@ -130,32 +132,43 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     # all prefix shingles that different texts share, each with the smallest text that has it
     ours = Window.partitionBy("token")
-    tokens = (found.where("doc = copy_of").select("doc", "n", "level", F.explode("prefix").alias("token"))
-              .withColumn("pivot", F.min(F.struct("doc", "n")).over(ours))
-              .withColumn("last", F.max("doc").over(ours)).where("pivot.doc <> last").drop("last"))
+    text = F.struct("doc", "n", "level")
+    tokens = (found.where("doc = copy_of").select(text.alias("text"), F.explode("prefix").alias("token"))
+              .withColumns({"pivot": F.min("text").over(ours), "last": F.max("text").over(ours)})
+              .where("pivot.doc <> last.doc").drop("last"))
     tokens = written(tokens, "shared_shingles")
-    near = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    sets = written(docs.join(narrow(written(tokens.select("doc").distinct(), "candidates")), "doc", "left_semi")
-                   .mapInArrow(whole_sets, "doc bigint, shingles binary").dropDuplicates(["doc"]), "sets")
-    stars = (tokens.where((F.col("doc") > F.col("pivot.doc")) & near(F.col("n"), F.col("pivot.n")))
-             .groupBy("doc", F.col("pivot.doc").alias("pivot")).count()
-             .groupBy(F.col("doc").alias("b")).agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("a")))
-    links = written(_verified(stars.select("a", "b"), sets, percent), "links")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """Of rows (x, y), one per shared prefix shingle, the pairs that can be similar, with their hits."""
+        n, m, level, other = (F.col(c) for c in ("x.n", "y.n", "x.level", "y.level"))
+        share = lambda size: F.ceil(F.lit(percent) * size / 100)
+        # all that two texts share is in both prefixes, or behind the one that ends first
+        behind = F.greatest(share(n) - level, share(m) - other)
+        need = F.greatest(F.ceil(F.lit(percent) * (n + m) / (100 + percent)) - behind, F.least(level, other))
+        return (pairs.where(100 * F.least(n, m) >= percent * F.greatest(n, m))
+                .groupBy("x", "y").agg(F.count("*").alias("hits")).where(F.col("hits") >= need)
+                .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), "hits"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs.select("a", "b"), "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        sets = docs.join(narrow(written(wanted, "compared")), "doc", "left_semi")
+        return written(_verified(pairs, written(sets.mapInArrow(whole_sets, "doc bigint, shingles binary"), "sets"), percent), "links")
+
+    stars = close(tokens.where("text.doc > pivot.doc").select(F.col("pivot").alias("x"), F.col("text").alias("y")))
+    links = verified(stars.groupBy("b").agg(F.max_by("a", F.struct("hits", -F.col("a"))).alias("a")))
 
     # pairs across the components so far: per shingle, each text meets those of later components
-    labels = narrow(connected(links).withColumnRenamed("node", "doc"))
-    tokens = (tokens.drop("pivot").join(labels, "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    labels = narrow(connected(links))
+    tokens = (tokens.drop("pivot").join(labels, F.col("text.doc") == F.col("node"), "left")
+              .select("token", "text", F.coalesce("root", "text.doc").alias("root"))
               .withColumns({"low": F.min("root").over(ours), "high": F.max("root").over(ours)})
               .where("low <> high").drop("low", "high"))
     tokens = written(tokens, "open_shingles")
     later = tokens.select("token", F.col("root").alias("other")).distinct()
-    right = tokens.select("token", F.col("root").alias("other"), F.col("doc").alias("doc_2"), F.col("n").alias("n_2"), F.col("level").alias("level_2"))
-    pairs = (tokens.join(later, "token").where("other > root").join(right, ["token", "other"])
-             .where(near(F.col("n"), F.col("n_2")))
-             .groupBy(F.col("doc").alias("a"), F.col("doc_2").alias("b"))
-             .agg(F.count("*").alias("hits"), F.first(F.least("level", "level_2")).alias("need"))
-             .where("hits >= need").select("a", "b"))
-    labels = narrow(connected(links.unionByName(_verified(pairs, sets, percent))))
+    right = tokens.select("token", F.col("root").alias("other"), F.col("text").alias("y"))
+    pairs = tokens.withColumnRenamed("text", "x").join(later, "token").where("other > root").join(right, ["token", "other"])
+    labels = narrow(connected(links.unionByName(verified(close(pairs)))))
     return (found.join(labels, F.col("copy_of") == F.col("node"), "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "copy_of", "doc").alias("component_id")))
 
