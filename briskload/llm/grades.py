@@ -19,6 +19,7 @@ from briskload.llm.words import Block, blocks, sums, text_column, word_hashes
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 12_000  # rated texts that the fit reads at most, chosen by a hash of the key
 LEAST_SHARE = 0.002  # a word counts if it is in this share of them
+LEAST_TEXTS = 5  # and in so many
 STEPS = 120
 RATE = 0.05
 SHRINK = 2e-4
@@ -72,7 +73,7 @@ class GradeModel:
 
 def fit(words: np.ndarray, bounds: np.ndarray, shape: np.ndarray, grade: np.ndarray) -> GradeModel:
     """Maximum likelihood of the grades by gradient steps, with small weights preferred."""
-    often = (np.bincount(words, minlength=BUCKETS) >= LEAST_SHARE * len(grade))[words]
+    often = (np.bincount(words, minlength=BUCKETS) >= max(LEAST_TEXTS, LEAST_SHARE * len(grade)))[words]
     words, bounds = words[often], np.concatenate([[0], np.cumsum(often)])[bounds]
     top = int(grade.max()) if len(grade) else 1
     model = GradeModel(np.zeros(BUCKETS + len(_SHAPES)), np.linspace(-1.0, 1.0, max(top, 1)))
