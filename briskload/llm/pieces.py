@@ -24,8 +24,8 @@ from briskload.llm.words import blocks, span_hashes, text_column
 
 SPACE = "▁"  # stands for a space in pieces
 LONGEST = 16  # characters of a piece
-BLOCK = 4_000_000
-KNOWN_PARTS = 1_000_000
+BLOCK = 2_000_000
+KNOWN_PARTS = 400_000
 _NO_RANK = np.int64(1 << 40)
 
 
