@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHECK_NAMES = ("null_check", "unique_check")
-# A spec is configuration; more rules than this is treated as a mistake, not collected.
-MAX_RULES = 10_000
 
 
 class GateFailed(RuntimeError):
@@ -28,9 +26,7 @@ class GateFailed(RuntimeError):
 
 def read_rules(checks: DataFrame, columns: list[str]) -> list:
     """Collect and validate the rules; an unknown check name or column fails the job."""
-    rows = checks.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a check spec holds at most {MAX_RULES} rules")
+    rows = checks.collect()
     for r in rows:
         if r["check_name"] not in CHECK_NAMES:
             raise ValueError(f"unknown check {r['check_name']!r} in rule {r['check_id']}")
@@ -55,12 +51,15 @@ def observed(df: DataFrame, rules: list, by: list[str] = ()) -> DataFrame:
             {"check_id": F.lit(None).cast("bigint"), "observed": F.lit(None).cast("bigint"),
              "batch_rows": F.lit(None).cast("bigint")})
     metric = {"null_check": null_count, "unique_check": surplus_count}
-    aggs = [metric[r["check_name"]](r["column_name"]).cast("bigint").alias(f"m{i}")
-            for i, r in enumerate(rules)]
+    # each metric is computed once, however many rules look at it
+    numbers = {pair: i for i, pair in enumerate(dict.fromkeys((r["column_name"], r["check_name"]) for r in rules))}
+    aggs = [metric[check](column).cast("bigint").alias(f"m{i}") for (column, check), i in numbers.items()]
     grouped = df.groupBy(*by).agg(F.count("*").alias("batch_rows"), *aggs)
-    pairs = ", ".join(f"cast({int(r['check_id'])} as bigint), m{i}" for i, r in enumerate(rules))
-    return grouped.select(*by, "batch_rows",
-                          F.expr(f"stack({len(rules)}, {pairs}) as (check_id, observed)"))
+    pairs = ", ".join(f"{i}, m{i}" for i in numbers.values())
+    metrics = grouped.select(*by, "batch_rows", F.expr(f"stack({len(numbers)}, {pairs}) as (_metric, observed)"))
+    wanted = df.sparkSession.createDataFrame(
+        [(int(r["check_id"]), numbers[r["column_name"], r["check_name"]]) for r in rules], "check_id bigint, _metric int")
+    return metrics.join(F.broadcast(wanted), "_metric").select(*by, "batch_rows", "check_id", "observed")
 
 
 def evaluate(df: DataFrame, checks: DataFrame, by: list[str] = (),

@@ -250,6 +250,6 @@ def quarantine_invalid(spark: SparkSession, root: str, start=None, end=None) ->
     out = quarantine(rows, ["ds", "uid"], ["seq"], keep=["ds", "seq"])
     path = f"{new_folder(spark, 'quarantine')}/quarantine"
     out.write.partitionBy("ds").mode("errorifexists").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(out.schema).parquet(path)  # without a row there is no file to tell it
     return back.select(F.col("ds").cast("date").alias("ds"), "seq", "uid", "reason",
                        *REQUIRED_DATES)

@@ -40,13 +40,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the cluster file system (markers, manifests)."""
+    """Write a small text file through the cluster file system (markers, manifests).
+
+    It appears under its name only once it is whole, so a stream never lists it empty.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    hidden = spark._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(hidden, p):
+        raise FileExistsError(path)
 
 
 def work_root(spark: SparkSession) -> str:
