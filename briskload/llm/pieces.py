@@ -25,6 +25,7 @@ from briskload.llm.words import blocks, span_hashes, text_column
 SPACE = "▁"  # stands for a space in pieces
 LONGEST = 16  # characters of a piece
 BLOCK = 2_000_000
+AT_ONCE = 250_000  # characters of new parts that share a suffix array; their edges take many times the space
 KNOWN_PARTS = 400_000
 _NO_RANK = np.int64(1 << 40)
 
@@ -268,16 +269,17 @@ class KnownParts:
         # runs of spaces merge at equal rank, from the left, which the edges can't tell
         runs = np.array([t.startswith("  ") for t in texts], dtype=bool)
         plain = [t for t, r in zip(texts, runs, strict=True) if not r]
-        found, total = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
-        if plain:
-            found, total = _encode_parts(self.vocabulary, "".join(plain), np.array([len(t) for t in plain]))
+        lengths = np.array([len(t) for t in plain], dtype=np.int64)
+        group = np.cumsum(lengths) // AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(plain)]
+        encoded = [_encode_parts(self.vocabulary, "".join(plain[a:b]), lengths[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if a < b]
         own = [_encode_run(self.vocabulary, t) for t, r in zip(texts, runs, strict=True) if r]
-        sizes = np.concatenate([total, [len(x) for x in own]]).astype(np.int64)
+        sizes = np.concatenate([*(total for _, total in encoded), [len(x) for x in own]]).astype(np.int64)
         keys = np.concatenate([self.keys, keys[~runs], keys[runs]])
         order = np.argsort(keys)
         self.starts = np.concatenate([self.starts, len(self.pieces) + np.cumsum(sizes) - sizes])[order]
         self.sizes = np.concatenate([self.sizes, sizes])[order]
-        self.pieces = np.concatenate([self.pieces, found, *(np.array(x, dtype=np.int32) for x in own)])
+        self.pieces = np.concatenate([self.pieces, *(found for found, _ in encoded), *(np.array(x, dtype=np.int32) for x in own)])
         self.keys = keys[order]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
