@@ -8,7 +8,9 @@ misses either, so close pairs must share still more. Only pairs that reach the n
 
 Copies count once. Texts that share a prefix shingle are first compared with one of them; what that
 joins into one component is never paired again, so a large group of near copies costs no more than
-its size. All remaining pairs across components follow.
+its size. All remaining pairs across components follow. By then both sizes are known, which says how
+early in either text a shared shingle must stand: near copies that differ too much have so many
+shingles of their own ahead of the common ones that they never meet.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -28,7 +30,7 @@ from briskload.llm.words import Block, blocks, mix, ngram_hashes, sums, text_col
 
 SHINGLE = 5
 PERCENT = 80
-MAX_LEVEL = 5
+MAX_LEVEL = 2
 VERIFY_COST = 10.0  # comparing two sets, as against reading one candidate of a shingle
 _SALT = np.uint64(0x2545F4914F6CDD1D)
 
@@ -133,18 +135,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     # all prefix shingles that different texts share, each with the smallest text that has it
     ours = Window.partitionBy("token")
     text = F.struct("doc", "n", "level")
-    tokens = (found.where("doc = copy_of").select(text.alias("text"), F.explode("prefix").alias("token"))
+    # size of the largest text that can be similar if the shared shingles begin as late as here
+    most = F.floor(F.lit(100 + percent) * (F.col("text.n") + F.col("text.level") - 1 - F.col("at")) / percent) - F.col("text.n")
+    tokens = (found.where("doc = copy_of").select(text.alias("text"), F.posexplode("prefix").alias("at", "token"))
+              .withColumn("most", most).drop("at")
               .withColumns({"pivot": F.min("text").over(ours), "last": F.max("text").over(ours)})
               .where("pivot.doc <> last.doc").drop("last"))
     tokens = written(tokens, "shared_shingles")
 
-    def close(pairs: DataFrame) -> DataFrame:
-        """Of rows (x, y), one per shared prefix shingle, the pairs that can be similar, with their hits."""
-        n, m, level, other = (F.col(c) for c in ("x.n", "y.n", "x.level", "y.level"))
-        share = lambda size: F.ceil(F.lit(percent) * size / 100)
-        # all that two texts share is in both prefixes, or behind the one that ends first
-        behind = F.greatest(share(n) - level, share(m) - other)
-        need = F.greatest(F.ceil(F.lit(percent) * (n + m) / (100 + percent)) - behind, F.least(level, other))
+    n, m, level, other = (F.col(c) for c in ("x.n", "y.n", "x.level", "y.level"))
+    share = lambda size: F.ceil(F.lit(percent) * size / 100)
+    # all that two texts share is in both prefixes, or behind the one that ends first
+    behind = F.greatest(share(n) - level, share(m) - other)
+    in_prefixes = F.greatest(F.ceil(F.lit(percent) * (n + m) / (100 + percent)) - behind, F.least(level, other))
+
+    def close(pairs: DataFrame, need: Column) -> DataFrame:
+        """Of rows (x, y), one per shared shingle, the pairs that can be similar, with their hits."""
         return (pairs.where(100 * F.least(n, m) >= percent * F.greatest(n, m))
                 .groupBy("x", "y").agg(F.count("*").alias("hits")).where(F.col("hits") >= need)
                 .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), "hits"))
@@ -155,20 +161,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         sets = docs.join(narrow(written(wanted, "compared")), "doc", "left_semi")
         return written(_verified(pairs, written(sets.mapInArrow(whole_sets, "doc bigint, shingles binary"), "sets"), percent), "links")
 
-    stars = close(tokens.where("text.doc > pivot.doc").select(F.col("pivot").alias("x"), F.col("text").alias("y")))
+    stars = close(tokens.where("text.doc > pivot.doc").select(F.col("pivot").alias("x"), F.col("text").alias("y")), in_prefixes)
     links = verified(stars.groupBy("b").agg(F.max_by("a", F.struct("hits", -F.col("a"))).alias("a")))
 
     # pairs across the components so far: per shingle, each text meets those of later components
     labels = narrow(connected(links))
     tokens = (tokens.drop("pivot").join(labels, F.col("text.doc") == F.col("node"), "left")
-              .select("token", "text", F.coalesce("root", "text.doc").alias("root"))
+              .select("token", "text", "most", F.coalesce("root", "text.doc").alias("root"))
               .withColumns({"low": F.min("root").over(ours), "high": F.max("root").over(ours)})
               .where("low <> high").drop("low", "high"))
     tokens = written(tokens, "open_shingles")
-    later = tokens.select("token", F.col("root").alias("other")).distinct()
-    right = tokens.select("token", F.col("root").alias("other"), F.col("text").alias("y"))
-    pairs = tokens.withColumnRenamed("text", "x").join(later, "token").where("other > root").join(right, ["token", "other"])
-    labels = narrow(connected(links.unionByName(verified(close(pairs)))))
+    later = tokens.groupBy("token", F.col("root").alias("other")).agg(F.max("most").alias("largest"), F.min("text.n").alias("least"))
+    right = tokens.select("token", F.col("root").alias("other"), F.col("text").alias("y"), F.col("most").alias("most_y"))
+    pairs = (tokens.withColumnRenamed("text", "x").join(later, "token")
+             .where("other > root AND x.n <= largest AND least <= most")
+             .join(right, ["token", "other"]).where("x.n <= most_y AND y.n <= most"))
+    labels = narrow(connected(links.unionByName(verified(close(pairs, F.least(level, other))))))
     return (found.join(labels, F.col("copy_of") == F.col("node"), "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "copy_of", "doc").alias("component_id")))
 
