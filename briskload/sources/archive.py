@@ -10,6 +10,7 @@ a half-written day. The markers double as the completion signal a stream can fol
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,16 +52,21 @@ class DayStore:
         self.options = dict(options or {})
 
     def write(self, spark: SparkSession, rows: DataFrame, days, version: str | None = None) -> str:
-        """Make ``rows`` (with ``ds``) the content of ``days``; days without rows become empty."""
+        """Make ``rows`` (with ``ds``) the content of ``days``; days without rows become empty.
+
+        A write that broke off can be repeated with the same ``version``: each attempt has its own
+        folder and markers.
+        """
         days = sorted({as_date(d) for d in days})
         version = version or new_version()
-        folder = f"{self.root}/_data/{version}"
+        attempt = uuid.uuid4().hex[:8]
+        folder = f"{self.root}/_data/{version}/{attempt}"
         chosen = rows.where(F.col("ds").isin(days)) if days else rows.limit(0)
         (chosen.select("ds", *self.schema.fieldNames()).write.partitionBy("ds")
          .options(**self.options).format(self.fmt).mode("errorifexists").save(folder))
         for d in days:
             marker = {"ds": d.isoformat(), "version": version, "path": f"{folder}/ds={d}"}
-            write_text(spark, f"{self.markers}/{d}_{version}.json", json.dumps(marker) + "\n")
+            write_text(spark, f"{self.markers}/{d}_{version}_{attempt}.json", json.dumps(marker) + "\n")
         return version
 
     def current(self, spark: SparkSession) -> dict:

@@ -107,9 +107,16 @@ class VersionedTable:
                 return f"{self.path}/{name}"
         return None
 
-    def write(self, df: DataFrame, version: str | None = None) -> str:
-        """Publish ``df`` as a new version and return its folder."""
-        folder = f"{self.path}/v={version or new_version()}"
+    def has(self, spark: SparkSession, label: str) -> bool:
+        """Whether a write with this label was completed."""
+        return any(v.endswith(f"_{label}") for v in self.versions(spark))
+
+    def write(self, df: DataFrame, label: str | None = None) -> str:
+        """Publish ``df`` as a new version and return its folder.
+
+        Each attempt has a folder of its own, so a write that broke off never blocks the next.
+        """
+        folder = f"{self.path}/v={new_version()}" + (f"_{label}" if label else "")
         writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
         writer.options(**self.options).format(self.fmt).save(folder)
         return folder

@@ -6,10 +6,11 @@ named day folders as a batch, cleans them, gates each day on the column checks a
 All days of a trigger are staged together and merged in one pass, per uid the greatest day
 winning. Days may arrive in any order: a staged row replaces a target row only if its run date
 is not older than the row's ``loaded_ds``, so the greatest run date wins overall. Target versions
-are named by micro-batch, so a micro-batch replayed after a failure reuses what it already
-published, and the stream's checkpoint makes a restart resume after the last committed batch.
+are labelled by micro-batch and content, so a micro-batch replayed after a failure reuses what it
+already published, and the stream's checkpoint makes a restart resume after the last committed batch.
 A day that fails its gate stops the stream: the days of that trigger before it are applied,
-it and later ones are not.
+it and later ones are not. A restart stops at the same day again until the archive holds new
+content for it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from briskload.plans.batches import archive_batches
 from briskload.plans.load import staging_table
 from briskload.schema import KEY, TARGET_COLUMNS, TARGET_TABLE
 from briskload.sources.archive import MARKER, RawArchive, read_day_folders
-from briskload.sources.store import VersionedTable
+from briskload.sources.store import VersionedTable, exists
 
 log = logging.getLogger("briskload")
 
@@ -63,17 +64,17 @@ class ArchiveStreamLoad:
 
     def apply_batch(self, markers: DataFrame, batch_id: int) -> None:
         """Stage, gate and merge the days of one trigger together, in one target version."""
-        version = f"{batch_id:012d}"
-        if version in self.target.versions(self.spark):
-            return
         # One marker per published day in this trigger: a short list.
-        rows = markers.groupBy("ds").agg(F.max_by("path", "version").alias("path")).collect()
-        if not rows:
+        days = sorted(r["ds"] for r in markers.select("ds").distinct().collect())
+        if not days:
             return
-        days = sorted(r["ds"] for r in rows)
+        current = self.archive.current(self.spark)
+        paths = [current[d] for d in days]
+        newest = max(p.split("/_data/")[1].split("/")[0] for p in paths)
+        version = f"{batch_id:012d}-{days[0]}-{days[-1]}-{newest}"
         staging = staging_table(f"{self.work}/staging/b={version}", days[0], days[-1])
         if staging.latest_path(self.spark) is None:
-            raw = read_day_folders(self.spark, [r["path"] for r in rows])
+            raw = read_day_folders(self.spark, [p for p in paths if exists(self.spark, p)])
             staging.write(archive_batches(raw))
         staged = staging.read(self.spark)
         gate = gate_rows(staged, self.checks, by=["ds"])
@@ -82,9 +83,9 @@ class ArchiveStreamLoad:
         # The gate counted each day's rows; no separate count of the staged days is needed.
         per_day = {r["ds"]: r["batch_rows"] for r in gate}
         size = sum(n for d, n in per_day.items() if failed is None or d < failed)
-        if size:
+        if size and not self.target.has(self.spark, version):
             winners = latest_per_key(applied)
-            self.target.write(upsert_newer(self.current(), winners, size), version=version)
+            self.target.write(upsert_newer(self.current(), winners, size), label=version)
             log.info("applied archived runs %s to %s (%d rows) as target version %s",
                      days[0], days[-1], size, version)
         if failed is not None:

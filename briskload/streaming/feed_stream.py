@@ -97,7 +97,7 @@ class FeedStreamLoad:
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        if version in self.target.versions(self.spark):
+        if self.target.has(self.spark, version):
             return
         runs = self._recompute(rows, version)
         if not runs:
@@ -114,19 +114,20 @@ class FeedStreamLoad:
             before = self.runs.read(self.spark, runs).select("uid")
             keys_table.write(before.unionByName(fresh.select("uid")).distinct())
         keys = keys_table.read(self.spark)
-        if version not in self._run_versions():
+        if not self._replaced(runs, version):
             self.runs.write(self.spark, fresh, runs, version=version)
         staged = self.runs.read(self.spark).join(keys, "uid", "left_semi")
         winners = latest_per_key(staged)
         fallback = self.initial.join(keys, "uid", "left_semi").join(winners, "uid", "left_anti")
         kept = self.current().join(keys, "uid", "left_anti")
         merged = kept.unionByName(winners.select(*TARGET_COLUMNS)).unionByName(fallback)
-        self.target.write(merged, version=version)
+        self.target.write(merged, label=version)
         log.info("micro-batch %d recomputed %d runs", batch_id, len(runs))
 
-    def _run_versions(self):
+    def _replaced(self, runs, version: str) -> bool:
+        """Whether every one of these runs has the content of this version."""
         current = self.runs.current(self.spark)
-        return {p.split("/_data/")[1].split("/")[0] for p in current.values()}
+        return all(f"/_data/{version}/" in current.get(ds, "") for ds in runs)
 
     def run(self, source_path: str, checkpoint: str, files_per_trigger: int | None = None,
             source_schema: StructType | None = None) -> DataFrame:
@@ -162,7 +163,7 @@ class RunCountStream:
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        if version in self.counts.versions(self.spark):
+        if self.counts.has(self.spark, version):
             return
         pairs = assign_runs(rows.select("seq", "uid", "mdat", "received_at"),
                             self.first_run, self.last_run)
@@ -177,7 +178,7 @@ class RunCountStream:
                 F.count_distinct("seq").alias("rows"), F.count_distinct("uid").alias("ids"),
                 F.count_distinct(F.when(F.col("late"), F.col("seq"))).alias("late_rows"))
             previous = previous.where(~F.col("ds").isin(runs)).unionByName(fresh)
-        self.counts.write(previous, version=version)
+        self.counts.write(previous, label=version)
 
     def run(self, source_path: str, schema: StructType, checkpoint: str,
             files_per_trigger: int | None = None) -> DataFrame:
