@@ -39,5 +39,7 @@ def literal_to_list(c: Column | str, name: str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     text = F.trim(col)
     looks_like_list = text.startswith("[") & text.endswith("]")
+    # JSON has no \xNN; an even number of backslashes before it stands for themselves
+    text = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     parsed = F.from_json(text, ARRAY_TYPES[name].simpleString(), _LITERAL_IN)
     return F.when(looks_like_list, parsed)

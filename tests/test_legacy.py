@@ -1,9 +1,11 @@
 """Reading the older loader's day files, and creating an empty target."""
 
+import ast
 import csv
 import datetime as dt
 import json
 
+from briskload.functions.nested import literal_to_list
 from briskload.plans.batches import export_rows
 from briskload.plans.loads import create_target
 from briskload.schema import RECORD_FIELDS, TARGET_TABLE
@@ -53,3 +55,10 @@ def test_create_target_is_empty_and_typed(spark, tmp_path):
     assert df.count() == 0 and df.schema == TARGET_TABLE
     create_target(spark, str(tmp_path / "summary"))
     assert len(table.versions(spark)) == 1
+
+
+def test_hex_escapes_of_list_literals(spark):
+    texts = [r"['a\xa0b', 'c\xe9\xe8']", r"['a\\xa0b']"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r[0] for r in rows.orderBy("i").select(literal_to_list("t", "lang")).collect()]
+    assert found == [ast.literal_eval(t) for t in texts]
