@@ -30,7 +30,7 @@ from briskload.llm.words import Block, blocks, mix, ngram_hashes, sums, text_col
 
 SHINGLE = 5
 PERCENT = 80
-MAX_LEVEL = 2
+MAX_LEVEL = 5
 VERIFY_COST = 10.0  # comparing two sets, as against reading one candidate of a shingle
 _SALT = np.uint64(0x2545F4914F6CDD1D)
 
