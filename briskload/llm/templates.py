@@ -2,7 +2,8 @@
 
 A line goes down a tree of fixed depth: by its number of tokens, then by its leading tokens, with
 numbers as a wildcard. In the leaf, lines belong to one template if they agree in every other
-token, from the first or from the second on; the rest are its variable fields. Lines of a template
+token, from the first or from the second on; the rest are its variable fields. Lines of up to three
+tokens have none but numbers. Lines of a template
 that recurs in many documents are dropped everywhere but in the first of these documents.
 """
 
@@ -14,23 +15,23 @@ from pyspark.sql import functions as F
 from briskload.llm.tables import narrow, written
 
 MIN_DOCS = 5
-MIN_TOKENS = 4
+SHORT = 3
 DEPTH = 2
 
 
 def _template_keys(line: str) -> str:
-    """SQL: the line's two template keys, or none if it is too short to tell."""
-    tokens = f"array_remove(split(translate(regexp_replace({line}, '[0-9]+', '*'), '\\t\\r', '  '), ' '), '')"
+    """SQL: the line's two template keys, one if it is short, none if it is blank; numbers alone stand for themselves."""
+    tokens = f"array_remove(split(translate(IF({line} RLIKE '[^0-9\\\\s\\\\p{{Punct}}]', regexp_replace({line}, '[0-9]+', '*'), {line}), '\\t\\r', '  '), ' '), '')"
     half = "concat_ws(' ', filter(t, (x, i) -> i % 2 = {}))"
     keys = ", ".join(f"xxhash64({n}, size(t), concat_ws(' ', slice(t, 1, {DEPTH})), {half.format(n)})" for n in (0, 1))
-    return f"flatten(transform(array({tokens}), t -> IF(size(t) < {MIN_TOKENS}, array(), array({keys}))))"
+    return f"flatten(transform(array({tokens}), t -> IF(size(t) = 0, array(), IF(size(t) <= {SHORT}, array(xxhash64(size(t), t)), array({keys})))))"
 
 
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
     """The lines to drop: key and an array with their numbers, counted from 0.
 
     A template recurs if its lines are in `min_docs` documents or more; the document with the
-    smallest key keeps them. Lines of fewer than four tokens are never dropped. A document without
+    smallest key keeps them. Lines of up to three tokens recur as a whole; blank lines are never dropped. A document without
     such lines, or without text, has no row. Repeated rows of a document count as one document.
     """
     keys = written(docs.where(F.col(key).isNotNull()).select(

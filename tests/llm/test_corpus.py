@@ -133,10 +133,23 @@ def test_recurring_template_lines_go(spark, empty):
     texts = [f"{' '.join(_words(12, i))}\nPosted by user{i} on day {i}\nok" for i in range(8)] + [None, ""]
     found = _by_key(templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
     assert found[0].text == texts[0] and found[8].text is None and found[9].text == ""
-    assert all(found[i].text == texts[i].replace(f"\nPosted by user{i} on day {i}", "") for i in range(1, 8))
+    assert all(found[i].text == texts[i].partition("\n")[0] for i in range(1, 8))
     assert templates.drop_recurring_lines(empty).count() == 0
 
 
+def _without_recurring_lines(spark, lines):
+    """What is left of each line when it follows a document's own words, all made up here."""
+    texts = [(i, f"{' '.join(_words(12, i))}\n{line}") for i, line in enumerate(lines)]
+    found = _by_key(templates.drop_recurring_lines(spark.createDataFrame(texts, "doc_id int, text string")))
+    return [found[i].text.partition("\n")[2] for i in range(len(lines))]
+
+
+def test_short_recurring_lines_go(spark):
+    lines = ["All rights reserved."] * 6 + ["Page 1", "Page 2", "Page 3", "Page 4", "Page 5"] + ["11", "12", "13", "14", "15", " "] + [" "] * 5
+    assert _without_recurring_lines(spark, lines) == [
+        lines[0], *[""] * 5, "Page 1", *[""] * 4, "11", "12", "13", "14", "15", *[" "] * 6]
+
+
 def test_languages_of_unseen_texts(spark, docs, empty):
     spoken = {"aa": "lorem dolor amet sit", "bb": "kwik zumba waxy joke", "cc": "straße über müde grün"}
     made = []
