@@ -1,10 +1,11 @@
 """Line dedup with a log-template tree, in plain DataFrame and SQL functions.
 
-A line goes down a tree of fixed depth: by its number of tokens, then by its leading tokens, with
-numbers as a wildcard. In the leaf, lines belong to one template if they agree in every other
-token, from the first or from the second on; the rest are its variable fields. Lines of up to three
-tokens have none but numbers. Lines of a template
-that recurs in many documents are dropped everywhere but in the first of these documents.
+A line goes down a tree: by its number of tokens, with numbers as a wildcard, and then by two
+neighbouring tokens and their place. It does so for several places, as the words of a variable field
+may stand at any of them. Within a leaf, tokens that few different lines have at a place give way to
+tokens that more lines have there; lines that agree in the latter belong to one template. So do
+lines that agree in their first two tokens and in every other one. Lines of a template that recurs
+in many documents are dropped everywhere but in the first of these documents.
 """
 
 from __future__ import annotations
@@ -15,34 +16,73 @@ from pyspark.sql import functions as F
 from briskload.llm.tables import narrow, written
 
 MIN_DOCS = 5
-SHORT = 3
 DEPTH = 2
+# Lines of up to this many tokens have no variable fields but numbers.
+SHORT = 3
+# Pairs of neighbours that lead a line to a leaf: all of a line of up to nine tokens, else spread evenly.
+PLACES = 8
 
+_TOKENS = "array_remove(split(translate({}, '\\t\\r', '  '), ' '), '')"
 
-def _template_keys(line: str) -> str:
-    """SQL: the line's two template keys, one if it is short, none if it is blank; numbers alone stand for themselves."""
-    tokens = f"array_remove(split(translate(IF({line} RLIKE '[^0-9\\\\s\\\\p{{Punct}}]', regexp_replace({line}, '[0-9]+', '*'), {line}), '\\t\\r', '  '), ' '), '')"
+
+def _line_keys(line: str) -> str:
+    """SQL: a line's hash, its keys by fixed places and its leaves; numbers alone stand for themselves."""
+    tokens = _TOKENS.format(f"IF({line} RLIKE '[^0-9\\\\s\\\\p{{Punct}}]', regexp_replace({line}, '[0-9]+', '*'), {line})")
     half = "concat_ws(' ', filter(t, (x, i) -> i % 2 = {}))"
     keys = ", ".join(f"xxhash64({n}, size(t), concat_ws(' ', slice(t, 1, {DEPTH})), {half.format(n)})" for n in (0, 1))
-    return f"flatten(transform(array({tokens}), t -> IF(size(t) = 0, array(), IF(size(t) <= {SHORT}, array(xxhash64(size(t), t)), array({keys})))))"
+    places = f"sequence(0, size(t) - 2, greatest(1, CAST(ceil((size(t) - 1) / {PLACES}) AS int)))"
+    return f"""element_at(transform(array({tokens}), t -> named_struct('whole', xxhash64(size(t), t),
+        'keys', IF(size(t) <= {SHORT}, array(xxhash64(size(t), t)), array({keys})),
+        'leaves', IF(size(t) <= {SHORT}, array(), transform({places}, i -> xxhash64(size(t), i, t[i], t[i + 1]))))), 1)"""
+
+
+def _variable_templates(lines: DataFrame, min_docs: int) -> DataFrame:
+    """The templates (whole, template) of different lines that agree in more than half of their tokens.
+
+    In a leaf, each number of lines that have a token at its place is a level. A line has a template
+    for every level: its tokens of that level or above, the others and numbers being variable.
+    """
+    placed = lines.select("whole", "words", F.explode("leaves").alias("leaf"))
+    # of leaves with the same lines, which have the same templates, one is enough
+    leaves = (placed.groupBy("leaf").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"),
+                                         F.expr("bit_xor(whole)").alias("all"), F.sum(F.shiftright("whole", 32)).alias("sum"))
+              .where((F.col("n") >= min_docs) & (F.col("low") < F.col("high")))
+              .groupBy("n", "low", "high", "all", "sum").agg(F.min("leaf").alias("leaf")).select("leaf"))
+    placed = (placed.join(narrow(written(leaves, "leaves")), "leaf").groupBy("leaf", "whole").agg(F.first("words").alias("words"))
+              .withColumn("t", F.expr(_TOKENS.format("regexp_replace(words, '[0-9]+', '*')"))))
+    spots = "transform(t, (x, i) -> IF(x RLIKE '^[*\\\\p{Punct}]+$', NULL, xxhash64(leaf, i, x)))"
+    placed = written(placed.select("leaf", "whole", F.size("t").alias("size"), F.expr(f"array_compact({spots})").alias("spots")), "leaf_lines")
+    spots = placed.select("leaf", "whole", "size", F.explode("spots").alias("spot"))
+    # levels are exact up to eight lines and then a fifth apart
+    levels = (spots.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
+              .select("spot", F.floor(4 * F.log2("n")).cast("int").alias("level")))
+    agreed = (spots.join(narrow(written(levels, "levels")), "spot").groupBy("leaf", "whole", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("spot", "level"))).alias("same"))
+              .where(f"size(same) >= {SHORT} AND 2 * size(same) > size"))
+    kept = f"""filter(transform(array_distinct(same.level), l -> filter(same, x -> x.level >= l).spot),
+        x -> size(x) >= {SHORT} AND 2 * size(x) > size)"""
+    return agreed.select("whole", F.explode(F.expr(f"transform({kept}, x -> xxhash64(x))")).alias("template")).distinct()
 
 
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
     """The lines to drop: key and an array with their numbers, counted from 0.
 
     A template recurs if its lines are in `min_docs` documents or more; the document with the
-    smallest key keeps them. Lines of up to three tokens recur as a whole; blank lines are never dropped. A document without
-    such lines, or without text, has no row. Repeated rows of a document count as one document.
+    smallest key keeps them. Lines of up to three tokens recur as a whole; blank lines are never
+    dropped. A document without such lines, or without text, has no row. Repeated rows of a document
+    count as one document.
     """
-    keys = written(docs.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("doc"), F.expr(f"transform(split(`{text}`, '\\n'), l -> {_template_keys('l')})").alias("keys"))
-        .where("exists(keys, k -> size(k) > 0)"), "template_keys")
-    common = (keys.select("doc", F.explode(F.array_distinct(F.flatten("keys"))).alias("template"))
-              .groupBy("template").agg(F.count("*").alias("n"), F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where((F.col("n") >= min_docs) & (F.col("first") < F.col("last"))).select("template", "first"))
-    lines = (keys.select("doc", F.posexplode("keys").alias("line", "pair"))
-             .select("doc", "line", F.explode("pair").alias("template")))
-    return (lines.join(narrow(written(common, "templates")), "template").where("doc <> first")
+    lines = (docs.where(F.col(key).isNotNull())
+             .select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "words"))
+             .where(r"words RLIKE '[^ \\t\\r]'").withColumn("found", F.expr(_line_keys("words"))))
+    lines = written(lines.select("doc", "line", "words", "found.*"), "lines")
+    variable = narrow(written(_variable_templates(lines, min_docs), "variable_templates"))
+    found = (lines.select("doc", "line", F.explode("keys").alias("template"))
+             .unionByName(lines.select("doc", "line", "whole").join(variable, "whole").drop("whole")))
+    common = (found.select("template", "doc").distinct()
+              .groupBy("template").agg(F.count("*").alias("n"), F.min("doc").alias("first"))
+              .where((F.col("n") >= min_docs) & (F.col("n") > 1)).select("template", "first"))
+    return (found.join(narrow(written(common, "templates")), "template").where("doc <> first")
             .groupBy("doc").agg(F.collect_set("line").alias("lines")).withColumnRenamed("doc", key))
 
 

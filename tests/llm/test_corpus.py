@@ -150,6 +150,14 @@ def test_short_recurring_lines_go(spark):
         lines[0], *[""] * 5, "Page 1", *[""] * 4, "11", "12", "13", "14", "15", *[" "] * 6]
 
 
+@pytest.mark.parametrize("form", ["Posted by {} {} on Monday", "{} {} wrote this on Monday", "Seen on Monday by {} {}",
+                                  "{} and {} {} wrote this on Monday"])
+def test_lines_with_adjacent_variable_words_go(spark, form):
+    first, last = ["Ada", "Ben", "Cleo"], ["Frost", "Gray", "Hill"]
+    lines = [form.format(*[first[i % 3], last[i // 3], last[i % 3]][:form.count("{}")]) for i in range(9)]
+    assert _without_recurring_lines(spark, lines) == [lines[0], *[""] * 8]
+
+
 def test_languages_of_unseen_texts(spark, docs, empty):
     spoken = {"aa": "lorem dolor amet sit", "bb": "kwik zumba waxy joke", "cc": "straße über müde grün"}
     made = []
