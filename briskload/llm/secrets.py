@@ -23,15 +23,20 @@ ENTROPY = "entropy"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # What strings of a character class look like, and the least entropy of a window in bits a character.
+# The first class that fits counts. Letters alone need more, as joined words come close to random ones.
 CLASSES = {
     "hex": (r"^[0-9A-Fa-f]+$", 3.0),
     "mixed": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", 3.7),
+    "lower": (r"^(?=.*[0-9])(?=.*[a-z])", 3.5),
+    "upper": (r"^(?=.*[0-9])(?=.*[A-Z])", 3.5),
+    "letters": (r"^(?=.*[A-Z])(?=.*[a-z])", 3.8),
 }
-# Harmless strings: UUIDs, runs of the alphabet or of digits, placeholders, words joined by signs.
+# Harmless strings: UUIDs, runs of the alphabet or of digits, placeholders, words joined by signs or capitals.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)abcdefgh|01234567|12345678|example|placeholder|xxxxxx",
     r"^[A-Za-z]*[0-9]{0,4}([-_/=+][A-Za-z]*[0-9]{0,4})+$",
+    r"^[A-Za-z][a-z]+([A-Z][a-z]{2,})+$",
 )
 
 

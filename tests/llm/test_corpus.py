@@ -100,6 +100,13 @@ def test_secret_spans(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_secrets_of_every_character_class(spark):
+    # Made-up keys: lower case with digits, upper case with digits, both cases without digits; then harmless names.
+    texts = ["q7w3zk9x2mv5tb8n4rj6", "K7Q3ZMX2VW5TBN4RJ6PD", "qWzKxMvTbNrJpDsGhLcF", "backgroundColorTransition", "internationalization2021"]
+    found = _by_key(secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert [found[i].spans for i in range(5)] == ["entropy:0:20"] * 3 + ["", ""]
+
+
 def test_mix_meets_targets(spark, docs, empty):
     made = [(i, " ".join(["w"] * (1 + i * 37 % 90)), ["a", "b", None][i % 3 if i % 5 else 0]) for i in range(900)]
     mixed = mixing.mix_sources(spark.createDataFrame(made, "doc_id long, text string, source string"))
