@@ -182,6 +182,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def keep_first(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents without those that follow another one in their group."""
+    """One document of each group, the first; of repeated rows with its key, the least one.
+
+    Rows without a key are in no group and all stay.
+    """
     later = written(groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_later")), "later_copies")
-    return docs.join(narrow(later), F.col(key) == F.col("_later"), "left_anti")
+    again = written(groups.where(F.col(key) == F.col("component_id")).groupBy(F.col(key).alias("_again"))
+                    .agg(F.count("*").alias("n")).where("n > 1").select("_again"), "repeated_keys")
+    docs = docs.join(narrow(later), F.col(key) == F.col("_later"), "left_anti")
+    if again.isEmpty():
+        return docs
+    once = (docs.join(narrow(again), F.col(key) == F.col("_again"), "left_semi")
+            .groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*docs.columns)).alias("_row")).select("_row.*"))
+    return docs.join(narrow(again), F.col(key) == F.col("_again"), "left_anti").unionByName(once)

@@ -85,17 +85,17 @@ def land(chance: list[float], size: list[int]) -> list[float]:
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, carry: tuple[str, ...] = ()) -> DataFrame:
     """How often each document enters a mix whose sources have the target weights.
 
     Returns key, size (words; 0 for a NULL or empty text), source_size, target (words to take from
     the source), taken (words taken, repeats counted) and copies. A source's taken words miss its
     target by less than one of its last undecided documents. Documents without words have 0 copies.
     The choice depends on keys and sizes alone, so reruns agree; repeated rows with equal keys are
-    sampled as rows of their own. NULL is a source like others.
+    sampled as rows of their own. NULL is a source like others. Columns to `carry` follow the others.
     """
     sized = written(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                                word_count(F.col(text)).alias("size")), "sizes")
+                                word_count(F.col(text)).alias("size"), *carry), "sizes")
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     sizes = {r["source"]: r["size"] for r in found}
     targets = source_targets(sizes, weights, max_repeats)
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
                .withColumn("chance", F.when(F.col("size") > 0, F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
                            .otherwise(0.0))
                .withColumn("part", F.pmod(F.xxhash64("key"), "groups"))
-               .select("key", "size", "source_size", "target", "whole", "chance", "no", "part"))
+               .select("key", "size", "source_size", "target", "whole", "chance", "no", "part", *carry))
 
     def settle(last: bool):
         def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -134,12 +134,16 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     copies = (F.col("whole") + F.col("chance")).cast("int")
     copies = F.when(F.col("size") > 0, copies).otherwise(0)
     return done.select(F.col("key").alias(key), "size", "source_size", "target",
-                       (copies * F.col("size")).alias("taken"), copies.alias("copies"))
+                       (copies * F.col("size")).alias("taken"), copies.alias("copies"), *carry)
 
 
-def take_copies(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of docs, each as often as the mix takes it; a key must be unique in docs."""
-    repeats = narrow(written(mixed.where("copies > 0").select(F.col(key).alias("_mixed"), F.col("copies").alias("_copies")), "copies"))
-    return (docs.join(repeats, F.col(key) == F.col("_mixed"))
-            .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(docs[c] for c in docs.columns)))
+def take_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The rows of docs, each as often as the mix of sources takes it.
+
+    Rows are told apart by a number of their own, so keys may be NULL or repeat.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    mixed = mix_sources(numbered, key, text, source, carry=("_row",))
+    repeats = narrow(written(mixed.where("copies > 0").select("_row", F.col("copies").alias("_copies")), "copies"))
+    return (numbered.join(repeats, "_row").withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))

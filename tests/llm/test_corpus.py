@@ -118,6 +118,22 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_copies_of_rows_without_or_with_equal_keys(spark):
+    made = [(i // 3 if i % 2 else None, f"{i} " + "w " * (i % 7), ["a", "b"][i % 2]) for i in range(60)]
+    table = spark.createDataFrame(made, "doc_id long, text string, source string")
+    taken = Counter((r.source, r.text) for r in mixing.take_copies(table).collect())
+    mixed = mixing.mix_sources(table).collect()
+    assert sum(taken.values()) == sum(r.copies for r in mixed) and max(taken.values()) <= 3
+    assert sum(n * len(text.split()) for (_, text), n in taken.items()) == sum(r.taken for r in mixed)
+
+
+def test_one_row_of_each_group_stays(spark):
+    texts = [(3, "a b c d e f"), (3, "a b c d e f"), (4, "a b c d e f"), (5, "other words"), (None, "no key"), (None, None)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = jaccard.keep_first(table, jaccard.near_duplicates(table)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([texts[0], *texts[3:]], key=str)
+
+
 def test_targets_stop_at_repeats():
     assert mixing.source_targets({"a": 100, "b": 10, None: 100}) == {"b": 30.0, "a": 45.0, None: 135.0}
 
