@@ -138,8 +138,11 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 10, key: str
 
     lists = (stored.join(asked, ["branch", "size"])
              .select("size", "tile", "branch", "q_ids", "q_vectors", "ids", "vectors").mapInArrow(multiply, _LISTS))
-    while shards > 1:
+    while True:
+        # a single branch has a list from each of its tiles too
         shards = -(-shards // FAN_IN)
         lists = (lists.withColumn("branch", F.floor(F.col("branch") / FAN_IN))
                  .groupBy("tile", "branch").applyInPandas(merge, _LISTS))
+        if shards == 1:
+            break
     return lists.mapInArrow(unpack, f"query_id bigint, rank int, `{key}` bigint, score bigint")

@@ -152,6 +152,17 @@ def test_top_matches_are_exact(spark):
     assert found == sorted(expected)
 
 
+def test_top_matches_with_one_shuffle_partition(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(80)], "vec_id long, embedding array<double>").repartition(4)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = search.top_matches(table.where("vec_id = 1"), table).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(i, 80 - i) for i in range(1, 11)]
+
+
 def test_recurring_template_lines_go(spark, empty):
     texts = [f"{' '.join(_words(12, i))}\nPosted by user{i} on day {i}\nok" for i in range(8)] + [None, ""]
     found = _by_key(templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
