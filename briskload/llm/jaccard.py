@@ -97,6 +97,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     their union or more; groups are what links connect. A text with fewer words than a shingle has
     one of all its words. A NULL text, or one without words, is linked with nothing. Keys are whole
     numbers; a row without one has no component. Rows with equal keys count as linked.
+
+    Components are exact, but there are no links or numbers of links: texts that are already known to
+    be in one component aren't compared again, so a large group costs no more than its size.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     spark = docs.sparkSession
