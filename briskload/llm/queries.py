@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briskload.llm import grades, jaccard, languages, mixing, passages, pieces, repetition, search, secrets, templates
+from briskload.llm import (
+    clusters, grades, jaccard, languages, mixing, passages, phrases, pieces, repetition, search, secrets, templates, toxicity,
+)
 from briskload.sources.tables import read_table
 
 
@@ -70,3 +72,22 @@ def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """The SentencePiece pieces of every document, and whether they decode to the same text."""
     return pieces.encode_texts(read_table(spark, root, "documents"), pieces.Vocabulary.load())
+
+
+def group_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every 64-dimensional vector, with a digest of its centroid."""
+    return (clusters.cluster_vectors(read_table(spark, root, "embeddings"), dims=64)
+            .withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid"))
+
+
+def rate_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from labels and texts that aren't held out."""
+    docs = read_table(spark, root, "documents")
+    known = ~toxicity.held_out()
+    model = toxicity.learn_toxicity(docs.where(known), read_table(spark, root, "labels").where(known))
+    return toxicity.score_toxicity(docs, model).select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))

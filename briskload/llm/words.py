@@ -81,6 +81,18 @@ def blocks(column: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> It
         a = b
 
 
+def runs(block: Block, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of each run of bytes of a kind (256 flags); a run ends where its text does."""
+    inside = np.zeros(len(block.data) + 2, dtype=np.int8)
+    inside[1:-1] = kind[block.data]
+    edge = np.diff(inside)
+    cut = np.unique(block.bounds[1:-1])
+    cut = cut[(inside[cut] == 1) & (inside[cut + 1] == 1)]
+    starts = np.sort(np.concatenate([np.flatnonzero(edge == 1), cut]))
+    ends = np.sort(np.concatenate([np.flatnonzero(edge == -1), cut]))
+    return np.searchsorted(block.bounds, starts, side="right") - 1, starts, ends
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads every bit over the whole 64-bit number."""
     h = h ^ (h >> np.uint64(32))
