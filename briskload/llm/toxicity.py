@@ -23,10 +23,10 @@ BUCKETS = 1 << 18
 CONFIRMED_ROWS = 6_000  # toxic texts that the fit reads at most, chosen by a hash of the key
 UNLABELLED_ROWS = 12_000  # unlabelled texts, likewise
 LEAST_TEXTS = 4  # a word counts if it is in so many of them
-STEPS = 60
+STEPS = 120  # the weights of the second half are averaged
 RATE = 0.4
 RARE = 0.002  # words in a smaller share of the texts don't take longer steps
-LEAST_PULL = 2e-4  # a word needs so much of the loss to have any weight
+LEAST_PULL = 0.007  # a word needs so much of the loss to have any weight, over the root of the toxic texts
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
@@ -64,16 +64,20 @@ def fit(words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, prior: float)
     text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
     confirmed, unlabelled = prior * toxic / toxic.sum(), ~toxic / (~toxic).sum()
     rate = RATE / (np.bincount(words, (confirmed + unlabelled)[text], BUCKETS) + RARE)
-    for _ in range(STEPS):
+    least = rate * LEAST_PULL / np.sqrt(toxic.sum())
+    total = np.zeros_like(model.weights)
+    for step in range(STEPS):
         chance = model.scores(words, bounds)
         as_clean = -np.log1p(-np.minimum(chance, 1 - 1e-12))
         clean_loss = ((unlabelled - confirmed) * as_clean).sum()
         clean_pull = (unlabelled - confirmed) * chance
         pull = clean_pull - confirmed * (1 - chance) if clean_loss >= 0 else -clean_pull
         moved = model.weights[:-1] - rate * np.bincount(words, pull[text], BUCKETS)
-        model.weights[:-1] = np.sign(moved) * np.maximum(np.abs(moved) - rate * LEAST_PULL, 0)
+        model.weights[:-1] = np.sign(moved) * np.maximum(np.abs(moved) - least, 0)
         model.weights[-1] -= RATE * pull.sum()
-    return model
+        if 2 * step >= STEPS:
+            total += model.weights
+    return ToxicityModel(total / (STEPS // 2))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None, key: str = "doc_id", text: str = "text",
