@@ -6,8 +6,8 @@ Where a phrase of the border turns out frequent, longer ones may be too, so furt
 what it opens up, until nothing new is frequent. The sample decides how many passes there are, not
 what is found.
 
-The set of proposed phrases is kept in a bit filter of fixed size. In a larger corpus it lets more
-phrases through, which are counted for nothing; counts and results stay exact.
+Known phrases are kept in a bit filter of bounded size. In a very large corpus it lets more phrases
+through, which are counted for nothing; counts and results stay exact.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ LONGEST = 5
 TOP = 2000
 SAMPLE = 16  # one in so many documents proposes phrases
 SAMPLE_MARGIN = 3  # a phrase is proposed at this part of the count that a frequent one has in the sample
-FILTER_BITS = 27
+FILTER_BITS = 27  # a filter has two to this power of bits at most, and 32 for each phrase if these suffice
 COUNT_AT_ONCE = 3_000_000
 NO_LANGUAGE = "und"
 _PARTS = 64  # of each language's phrases, for its top list
@@ -71,21 +71,23 @@ class _Phrases:
 
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys are in the filter, as all that were put there are; of others hardly any."""
-    mask = np.uint64((1 << FILTER_BITS) - 1)
+    size = (8 * len(bits)).bit_length() - 1
+    mask = np.uint64((1 << size) - 1)
     at = keys & mask
     found = bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
-    at = keys[found] >> np.uint64(FILTER_BITS) & mask
+    at = keys[found] >> np.uint64(size) & mask
     found[found] = bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
     return found
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
-    """A filter of the column `key`: its parts, of fixed number and size, are made by the executors."""
-    mask = (1 << FILTER_BITS) - 1
-    places = keys.select(F.explode(F.expr(f"array(key & {mask}L, shiftrightunsigned(key, {FILTER_BITS}) & {mask}L)")).alias("at"))
+    """A filter of the column `key` of a written table; the executors make its parts."""
+    size = min(max(16, keys.count().bit_length() + 5), FILTER_BITS)
+    mask = (1 << size) - 1
+    places = keys.select(F.explode(F.expr(f"array(key & {mask}L, shiftrightunsigned(key, {size}) & {mask}L)")).alias("at"))
     parts = (places.groupBy(F.expr("bitmap_bucket_number(at + 1)").alias("part"))
              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(at + 1))").alias("bits")).toArrow())
-    bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
+    bits = np.zeros((1 << size) // 8, dtype=np.uint8)
     for part, own in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist(), strict=True):
         bits[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, dtype=np.uint8)
     return bits
@@ -198,15 +200,16 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     some = docs.where(F.pmod(F.xxhash64("key"), F.lit(sample)) == 0)
     docs = docs.select("lang", "text")
     proposed = _counts(some.select("lang", "text"), longest, None, None).where(F.col("n") >= max(2, least // (sample * SAMPLE_MARGIN)))
-    known, before, counted = _filter(proposed), None, None
+    known, before, counted = _filter(written(proposed.select("key"), "proposed_phrases")), None, None
     while True:
         found = written(_counts(docs, longest, known, before).where(F.col("n") >= least), "frequent_phrases")
         counted = found if counted is None else counted.unionByName(found)
-        missed = found.where("NOT proposed")
-        if missed.isEmpty():
+        frequent = _filter(counted)
+        if found.where("NOT proposed").isEmpty():
             break
-        known, before = known | _filter(missed), known
-    return written(_named(docs, longest, _filter(counted)).where((F.col("n") >= least) | (F.col("phrase") == "")), "named_phrases")
+        # parts of frequent phrases are frequent, so from here on only these open up others
+        known, before = frequent, known
+    return written(_named(docs, longest, frequent).where((F.col("n") >= least) | (F.col("phrase") == "")), "named_phrases")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int = TOP, key: str = "doc_id",
