@@ -22,6 +22,7 @@ FORMS = {
 ENTROPY = "entropy"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+PIECE = 200  # long strings are measured in pieces of so many windows, which makes the time linear
 # What strings of a character class look like, and the least entropy of a window in bits a character.
 # The first class that fits counts. Letters alone need more, as joined words come close to random ones.
 CLASSES = {
@@ -32,11 +33,12 @@ CLASSES = {
     "letters": (r"^(?=.*[A-Z])(?=.*[a-z])", 3.8),
 }
 # Harmless strings: UUIDs, runs of the alphabet or of digits, placeholders, words joined by signs or capitals.
+# Repeated groups are possessive, as they would otherwise go one call deeper for each repetition.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)abcdefgh|01234567|12345678|example|placeholder|xxxxxx",
-    r"^[A-Za-z]*[0-9]{0,4}([-_/=+][A-Za-z]*[0-9]{0,4})+$",
-    r"^[A-Za-z][a-z]+([A-Z][a-z]{2,})+$",
+    r"^[A-Za-z]*+[0-9]{0,4}+(?:[-_/=+][A-Za-z]*+[0-9]{0,4}+)++$",
+    r"^[A-Za-z][a-z]++(?:[A-Z][a-z]{2,}+)++$",
 )
 
 
@@ -79,7 +81,8 @@ def _secret(text: str) -> str:
     """SQL: whether a candidate string reaches its class's entropy and isn't known as harmless."""
     harmless = " OR ".join(f"{text} RLIKE r'{p}'" for p in ALLOWED)
     bound = " ".join(f"WHEN {text} RLIKE r'{p}' THEN {least}D" for p, least in CLASSES.values())
-    return f"NOT ({harmless}) AND {peak_entropy(text)} >= CASE {bound} END"
+    pieces = f"regexp_extract_all({text}, r'(?=(.{{1,{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}', 1)"
+    return f"NOT ({harmless}) AND array_max(transform({pieces}, p -> {peak_entropy('p')})) >= CASE {bound} END"
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
