@@ -27,21 +27,29 @@ def contains_word(text: Column | str, term: str) -> Column:
     return F.coalesce(F.lower(col).rlike(pattern), F.lit(False))
 
 
-_KEY_SQL = """CASE WHEN {c} IS NULL OR trim({c}) = '' THEN CAST(NULL AS BIGINT)
-     WHEN trim({c}) RLIKE '^[0-9]+$' AND try_cast(trim({c}) AS BIGINT) IS NOT NULL
-       THEN try_cast(trim({c}) AS BIGINT)
-     ELSE raise_error(concat('{what} is not a 64-bit decimal id: ', {c})) END"""
+_BLANK = "{c} IS NULL OR trim({c}) = ''"
+_ID = "trim({c}) RLIKE '^[0-9]+$' AND try_cast(trim({c}) AS BIGINT) IS NOT NULL"
+_FAIL = "raise_error(concat('uid is not a 64-bit decimal id: ', coalesce({c}, 'NULL')))"
+_OTHERWISE = {
+    "null": "NULL",
+    "fail": _FAIL,
+    "blank to null": f"CASE WHEN NOT ({_BLANK}) THEN {_FAIL} END",
+}
 
 
-def key_sql(c: str, what: str = "uid") -> str:
-    """The SQL text of ``to_key``, for projections built as one ``selectExpr``."""
-    return _KEY_SQL.format(c=c if c.startswith("(") else f"`{c}`", what=what)
+def key_sql(c: str, otherwise: str) -> str:
+    """SQL: key text ``c`` as BIGINT if it is trimmed digits within 64 bits, so '7' and '007' are equal.
+
+    ``otherwise`` says what any other text does: "null" gives NULL, "fail" fails the job, and
+    "blank to null" does so for all but blank and NULL text.
+    """
+    rule = f"CASE WHEN {_ID} THEN try_cast(trim({{c}}) AS BIGINT) ELSE {_OTHERWISE[otherwise]} END"
+    return rule.format(c=c if c.startswith("(") else f"`{c}`")
 
 
-def to_key(c: str, what: str = "uid") -> Column:
+def to_key(c: str, required: bool = False) -> Column:
     """Convert key text column ``c`` to BIGINT, failing the job unless it is trimmed digits.
 
-    Blank or NULL text gives NULL, which the null check of the quality gate reports. Leading
-    zeros are ignored, so '7' and '007' give the same key; values beyond 64 bits fail too.
+    Blank or NULL text gives NULL, or fails too if the key is ``required``.
     """
-    return F.expr(key_sql(c, what))
+    return F.expr(key_sql(c, "fail" if required else "blank to null"))

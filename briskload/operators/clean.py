@@ -48,23 +48,24 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _conformed_sql(name: str, present: set[str], types: dict) -> str:
+def _conformed_sql(name: str, present: set[str], types: dict, strict: bool) -> str:
     target = TARGET_RECORD[name].dataType.simpleString()
     if name not in present:
         return f"CAST(NULL AS {target}) AS {_q(name)}"
     if name == "uid":
         if isinstance(types[name], StringType):
-            return f"{key_sql(name)} AS uid"
+            return f"{key_sql(name, 'fail') if strict else key_sql(name, 'null')} AS uid"
         return "CAST(uid AS BIGINT) AS uid"
     if name in REQUIRED_DATES or name in OPTIONAL_DATES or name in ARRAY_FIELDS:
         return f"CAST({_q(name)} AS {target}) AS {_q(name)}"
     return f"nullif({_q(name)}, '') AS {_q(name)}"
 
 
-def conform_schema(df: DataFrame, keep: list[str] = ()) -> DataFrame:
+def conform_schema(df: DataFrame, keep: list[str] = (), strict: bool = True) -> DataFrame:
     """Project onto the 43 typed target columns, plus the ``keep`` columns in front.
 
-    uid becomes BIGINT (non-digits fail the job), the five dates become timestamps, lists are
+    uid becomes BIGINT; one that is no id, blank and NULL included, fails the job, or without
+    ``strict`` becomes NULL. The five dates become timestamps, lists are
     copied and other text keeps its exact value except that '' becomes NULL. Absent columns are
     NULL and columns the target does not know are dropped. The projection is one list of SQL
     expressions, which keeps building the plan cheap.
@@ -74,7 +75,7 @@ def conform_schema(df: DataFrame, keep: list[str] = ()) -> DataFrame:
     text_dates = {n: n for n in REQUIRED_DATES + OPTIONAL_DATES
                   if n in present and isinstance(types[n], StringType)}
     df = with_dates(df, text_dates)
-    exprs = [_q(k) for k in keep] + [_conformed_sql(n, present, types) for n in RECORD_FIELDS]
+    exprs = [_q(k) for k in keep] + [_conformed_sql(n, present, types, strict) for n in RECORD_FIELDS]
     return df.selectExpr(*exprs)
 
 

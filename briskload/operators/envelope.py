@@ -1,115 +1,40 @@
 """Flattening archived lookup responses into record entries.
 
 A response body is a JSON object whose ``result`` member maps ids to records, next to an index
-member ``uids``. One id can occur twice in one result, and both entries matter for arrival
-order, so the members cannot be read as a map (a map keeps one value per key). An Arrow-batched
-pandas UDF therefore only cuts each body into its ``result`` members, returning the member
-names and the exact JSON text of each value in written order; the records themselves are parsed
-on the JVM with ``from_json`` against the declared schema.
+member ``uids``. One id can occur twice in one result, and both entries matter for arrival order.
+``from_json`` keeps repeated members of a map, in written order, as long as nothing looks them up by
+key, so the map is only ever read as its list of entries.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from briskload.schema import RAW_RECORD, RECORD_FIELDS
 
 INDEX_KEY = "uids"
 
-# Ship this module's code with the UDF, so executors need nothing installed beyond PySpark.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SPACE = re.compile(r"[ \t\n\r]*")
-
-SPLIT = StructType([
-    StructField("uids_json", StringType()),
-    StructField("keys", ArrayType(StringType())),
-    StructField("values", ArrayType(StringType())),
-])
-
-
-class BadResponse(ValueError):
-    """A response body that is not a JSON object with a ``result`` object."""
-
-
-def _members(text: str, pos: int, decoder: json.JSONDecoder):
-    """Members of the JSON object at ``text[pos]``: (name, value start, value end), end pos."""
-    if text[pos:pos + 1] != "{":
-        raise BadResponse("expected a JSON object")
-    pos = _SPACE.match(text, pos + 1).end()
-    out = []
-    if text[pos:pos + 1] == "}":
-        return out, pos + 1
-    while True:
-        if text[pos:pos + 1] != '"':
-            raise BadResponse("expected a member name")
-        name, pos = decoder.raw_decode(text, pos)
-        pos = _SPACE.match(text, pos).end()
-        if text[pos:pos + 1] != ":":
-            raise BadResponse("expected ':' after a member name")
-        start = _SPACE.match(text, pos + 1).end()
-        _, end = decoder.raw_decode(text, start)
-        out.append((name, start, end))
-        pos = _SPACE.match(text, end).end()
-        sep = text[pos:pos + 1]
-        if sep == ",":
-            pos = _SPACE.match(text, pos + 1).end()
-        elif sep == "}":
-            return out, pos + 1
-        else:
-            raise BadResponse("expected ',' or '}' in an object")
-
-
-def split_body(body: str, decoder: json.JSONDecoder | None = None):
-    """Cut one body into (index text, record member names, record value texts)."""
-    decoder = decoder or json.JSONDecoder()
-    if body is None:
-        raise BadResponse("missing response body")
-    try:
-        top, end = _members(body, _SPACE.match(body, 0).end(), decoder)
-    except (json.JSONDecodeError, BadResponse) as err:
-        raise BadResponse(f"response is not a valid JSON object: {err}: {body[:80]!r}") from None
-    if _SPACE.match(body, end).end() != len(body):
-        raise BadResponse(f"text after the response object: {body[:80]!r}")
-    results = [(s, e) for name, s, e in top if name == "result"]
-    if not results or body[results[-1][0]] != "{":
-        raise BadResponse(f"response has no result object: {body[:80]!r}")
-    start, _ = results[-1]
-    members, _ = _members(body, start, decoder)
-    index, keys, values = None, [], []
-    for name, s, e in members:
-        if name == INDEX_KEY:
-            index = body[s:e]
-        else:
-            keys.append(name)
-            values.append(body[s:e])
-    return index, keys, values
-
-
-@F.pandas_udf(SPLIT)
-def split_envelope(bodies: pd.Series) -> pd.DataFrame:
-    decoder = json.JSONDecoder()
-    parts = [split_body(b, decoder) for b in bodies]
-    return pd.DataFrame({
-        "uids_json": [p[0] for p in parts],
-        "keys": [p[1] for p in parts],
-        "values": [p[2] for p in parts],
-    })
+# Brackets around the body make text after the response object a syntax error.
+_MEMBERS = """map_entries(coalesce(
+    CASE WHEN rtrim(' \n\r\t', {body}) LIKE '%}}'
+         THEN try_element_at(from_json(concat('[', {body}, ']'), 'array<struct<result: map<string, string>>>'), 1).result END,
+    raise_error(concat('response is not a JSON object with a result object: ', coalesce(left({body}, 80), 'NULL')))))"""
+
+
+def members(body: str) -> Column:
+    """The members (key, value) of a response's result in written order, values as JSON text.
+
+    A body that is no valid JSON object, or has no result object, fails the job.
+    """
+    return F.expr(_MEMBERS.format(body=body))
 
 
 def spread(archive: DataFrame) -> DataFrame:
     """Spread bodies over the cluster when the scan yields fewer partitions than cores.
 
     A large archive spans many files and keeps its partitions; a few large files would
-    otherwise leave the Python step and the JSON parsing after it on a handful of tasks.
+    otherwise leave the JSON parsing on a handful of tasks.
     """
     cores = archive.sparkSession.sparkContext.defaultParallelism
     if archive.rdd.getNumPartitions() < cores:
@@ -123,22 +48,19 @@ def envelope_entries(archive: DataFrame, keep: list[str] = ("ds", "chunk_no")) -
     Columns: ``keep``, ``entry_pos`` (0-based among the record members), ``entry_key`` and
     ``entry_json`` (the record's JSON text).
     """
-    split = spread(archive).select(*keep, split_envelope("body").alias("_env"))
-    pairs = F.arrays_zip(F.col("_env.keys").alias("k"), F.col("_env.values").alias("v"))
-    return split.select(*keep, F.posexplode(pairs).alias("entry_pos", "_e")).select(
-        *keep, F.col("entry_pos").cast("int"), F.col("_e.k").alias("entry_key"),
-        F.col("_e.v").alias("entry_json"))
+    records = F.filter(members("body"), lambda m: m["key"] != INDEX_KEY)
+    return spread(archive).select(*keep, F.posexplode(records).alias("entry_pos", "_e")).select(
+        *keep, "entry_pos", F.col("_e.key").alias("entry_key"), F.col("_e.value").alias("entry_json"))
 
 
 def envelope_index(archive: DataFrame, keep: list[str] = ("ds", "chunk_no")) -> DataFrame:
     """Per body: ``keep``, the index list ``listed_uids`` and the record entries' uids in order."""
-    split = spread(archive).select(*keep, "fetched_at", split_envelope("body").alias("_env"))
-    uid_of = F.transform(F.col("_env.values"),
-                         lambda v: F.get_json_object(v, "$.uid"))
+    split = spread(archive).select(*keep, "fetched_at", members("body").alias("_m"))
+    index = F.element_at(F.filter("_m", lambda m: m["key"] == INDEX_KEY), -1)["value"]
+    records = F.filter("_m", lambda m: m["key"] != INDEX_KEY)
     return split.select(
-        *keep, "fetched_at",
-        F.from_json("_env.uids_json", "array<string>").alias("listed_uids"),
-        uid_of.alias("entry_uids"))
+        *keep, "fetched_at", F.from_json(F.when(F.exists("_m", lambda m: m["key"] == INDEX_KEY), index), "array<string>").alias("listed_uids"),
+        F.transform(records, lambda m: F.get_json_object(m["value"], "$.uid")).alias("entry_uids"))
 
 
 def has_member(json_col: str, name: str) -> F.Column:

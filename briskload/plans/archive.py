@@ -12,7 +12,7 @@ from briskload.operators.envelope import envelope_entries, envelope_index, has_m
 from briskload.operators.merge import compare_columns
 from briskload.operators.window import as_date, filter_window as filter_window_op
 from briskload.operators.window import window_bounds as bounds_of
-from briskload.plans.batches import archive_batches, archive_records, feed_batches
+from briskload.plans.batches import archive_batches, archive_records, archive_rejected, feed_batches
 from briskload.plans.load import load, staging_table
 from briskload.plans.loads import current_target, target_folders
 from briskload.schema import RECORD_FIELDS, TARGET_COLUMNS, TARGET_RECORD
@@ -50,11 +50,15 @@ def read_raw(spark: SparkSession, root: str, days=None) -> DataFrame:
     return archive.where(F.col("ds").isin([as_date(d) for d in days]))
 
 
-def archive_raw(spark: SparkSession, root: str, days=None) -> DataFrame:
-    """Archive the chosen days (default all) in a folder per run date and read them back."""
+def archive_raw(spark: SparkSession, root: str, days=None, archive_path: str | None = None) -> DataFrame:
+    """Archive the chosen days (default all) in a folder per run date and read them back.
+
+    With ``archive_path`` they go to the lasting archive there, where they replace what it held of
+    these days; otherwise the archive gets a folder of its own.
+    """
     archive = _archive(spark, root)
     days = archive_days(archive) if days is None else [as_date(d) for d in days]
-    store = RawArchive(new_folder(spark, "raw_archive"))
+    store = RawArchive(archive_path or new_folder(spark, "raw_archive"))
     store.write(spark, archive, days)
     return store.read(spark, days)
 
@@ -96,7 +100,8 @@ def daily_load_from_archive(spark: SparkSession, root: str, ds=None,
     ds, batch = _clean_day(spark, root, ds)
     staging_root, store = target_folders(spark, "daily_load_from_archive", target_path)
     report = load(spark, current_target(spark, root, store), batch, read_table(spark, root, CHECKS),
-                  start=ds, end=ds, staging_root=staging_root, target_store=store)
+                  start=ds, end=ds, staging_root=staging_root, target_store=store,
+                  rejected=archive_rejected(_archive(spark, root).where(F.col("ds") == F.lit(ds))))
     return report.target.select(*TARGET_COLUMNS)
 
 
@@ -120,7 +125,8 @@ def backfill_from_archive(spark: SparkSession, root: str, start=None, end=None,
 def distinct_key_count(spark: SparkSession, root: str) -> DataFrame:
     """Entries, exact distinct integer uids and error entries over the whole archive."""
     entries = envelope_entries(_archive(spark, root))
-    e = entries.select(to_key("(from_json(entry_json, 'uid string').uid)").alias("uid"),
+    e = entries.withColumn("uid", F.from_json("entry_json", "uid string")["uid"]).select(
+                       to_key("uid").alias("uid"),
                        has_member("entry_json", "error").alias("has_error"))
     return e.agg(F.count("*").alias("entries"), F.count_distinct("uid").alias("distinct_uids"),
                  F.count_if("has_error").cast("bigint").alias("error_entries"))

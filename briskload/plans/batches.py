@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from briskload.functions.dates import with_dates
 from briskload.functions.nested import literal_to_list
 from briskload.functions.text import blank_to_null, to_key
-from briskload.operators.clean import conform_schema, drop_incomplete, keep_last
+from briskload.operators.clean import conform_schema, drop_incomplete, keep_last, quarantine
 from briskload.operators.envelope import envelope_entries, parse_entries
 from briskload.operators.window import assign_runs
 from briskload.schema import (
@@ -30,14 +30,20 @@ _FLAT_STAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 STAGED = StructType([StructField("ds", DateType())] + TARGET_RECORD.fields
                     + [StructField(c, StringType()) for c in UNPARSED])
 
+# Last versions that a run can't load, with the required dates that failed.
+REJECTED = StructType([StructField("ds", DateType())] + [StructField(c, StringType()) for c in ["uid", "reason", *REQUIRED_DATES]])
+
 
 def _with_unparsed(df: DataFrame) -> DataFrame:
     return with_dates(df, {}, unparsed={f"{c}_unparsed": c for c in OPTIONAL_DATES})
 
 
 def stage_layout(last: DataFrame) -> DataFrame:
-    """Last versions (ds + raw columns) to the staged layout, dropping invalid dates."""
-    typed = conform_schema(_with_unparsed(last), keep=["ds"] + UNPARSED)
+    """Last versions (ds + raw columns) to the staged layout, dropping invalid dates.
+
+    A uid that is no id becomes NULL, so that it fails its run's gate and not the whole job.
+    """
+    typed = conform_schema(_with_unparsed(last), keep=["ds"] + UNPARSED, strict=False)
     return drop_incomplete(typed).select(*STAGED.fieldNames())
 
 
@@ -51,6 +57,17 @@ def feed_batches(feed: DataFrame, start, end) -> DataFrame:
     return stage_layout(feed_last_versions(feed, start, end))
 
 
+def feed_rejected(feed: DataFrame, start, end) -> DataFrame:
+    """The last versions that ``feed_batches`` drops for their dates, with the reason."""
+    rows = assign_runs(feed.select("seq", "uid", "mdat", *REQUIRED_DATES), start, end)
+    return quarantine(rows, ["ds", "uid"], ["seq"], keep=["ds"])
+
+
+def archive_rejected(archive: DataFrame) -> DataFrame:
+    """The last entries that ``archive_batches`` drops for their dates, with the reason."""
+    return quarantine(archive_records(archive), ["ds", "uid"], ["chunk_no", "entry_pos"], keep=["ds"])
+
+
 def archive_records(archive: DataFrame) -> DataFrame:
     """Every archived record entry: ds, chunk_no, entry_pos and the 43 raw fields."""
     keep = ["ds", "chunk_no", "entry_pos"]
@@ -81,7 +98,7 @@ def export_rows(exports: DataFrame, with_unparsed: bool = False) -> DataFrame:
     cols = []
     for f in RECORD_FIELDS:
         if f == "uid":
-            cols.append(to_key("uid").alias(f))
+            cols.append(to_key("uid", required=True).alias(f))
         elif f in REQUIRED_DATES:
             cols.append(stamp(f).alias(f))
         elif f in OPTIONAL_DATES:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from briskload.operators.checks import GateFailed, first_failure, gate_rows
 from briskload.operators.merge import inserted_per_day, latest_per_key, upsert_rows
-from briskload.plans.batches import STAGED
-from briskload.schema import TARGET_COLUMNS, TARGET_TABLE
+from briskload.plans.batches import REJECTED, STAGED
+from briskload.schema import TARGET_COLUMNS
 from briskload.sources.store import VersionedTable, new_folder
+from briskload.sources.target import TargetTable
 
 log = logging.getLogger("briskload")
 
@@ -44,20 +45,28 @@ def staging_table(root: str, start, end=None) -> VersionedTable:
     return VersionedTable(f"{root.rstrip('/')}/{name}", STAGED)
 
 
+def rejected_table(root: str, start, end=None) -> VersionedTable:
+    """Where a load of these run dates sets aside the versions it can't take."""
+    return VersionedTable(f"{staging_table(root, start, end).path}/_rejected", REJECTED)
+
+
 def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: DataFrame, *,
          start, end, staging_root: str, target_store: VersionedTable,
-         stop_on_failure: bool = True) -> LoadReport:
+         stop_on_failure: bool = True, rejected: DataFrame | None = None) -> LoadReport:
     """Stage ``batches`` (staged layout) for runs ``start`` to ``end`` and merge them.
 
     The staging table keeps the srcdate and docdate texts that did not parse beside the 43
     columns, so nothing read is lost while the target holds only parsed dates.
 
-    With ``stop_on_failure`` a failed gate raises GateFailed and nothing is published;
+    ``rejected`` (see ``operators.clean.quarantine``) is written beside the staged batches, so that
+    what a run couldn't load can be mended. With ``stop_on_failure`` a failed gate raises GateFailed and nothing is published;
     otherwise the days before the first failing one are applied and the failure is reported.
     """
     staging = staging_table(staging_root, start, end)
     staging.write(batches)
     staged = staging.read(spark)
+    if rejected is not None:
+        rejected_table(staging_root, start, end).write(rejected)
 
     gate = sorted(gate_rows(staged, checks, by=["ds"]), key=lambda r: (r["ds"], r["check_id"]))
     failed = first_failure(gate)
@@ -93,10 +102,8 @@ def load(spark: SparkSession, target: DataFrame, batches: DataFrame, checks: Dat
         winners = applied.withColumn("loaded_ds", F.col("ds")).select(*TARGET_COLUMNS)
     else:
         winners = latest_per_key(applied)
-    merged = upsert_rows(target, winners, staged_rows)
-    path = target_store.write(merged.select(*TARGET_COLUMNS))
-    published = spark.read.schema(TARGET_TABLE).parquet(path)
-    return LoadReport(published, staged, gate, counts, failed, path, staging.path)
+    path = target_store.rewrite(target, winners, lambda t: upsert_rows(t, winners, staged_rows))
+    return LoadReport(target_store.read(spark), staged, gate, counts, failed, path, staging.path)
 
 
 def _keys_clean(gate: list, ds) -> bool:
@@ -120,7 +127,7 @@ def running_counts(start, end, batch_rows: dict, inserted: dict, start_rows: int
     return out
 
 
-def run_folders(spark: SparkSession, job: str) -> tuple[str, VersionedTable]:
+def run_folders(spark: SparkSession, job: str) -> tuple[str, TargetTable]:
     """A fresh staging root and target table for one run of ``job``."""
     root = new_folder(spark, job)
-    return f"{root}/staging", VersionedTable(f"{root}/target", TARGET_TABLE)
+    return f"{root}/staging", TargetTable(f"{root}/target")

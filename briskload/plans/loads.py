@@ -20,12 +20,13 @@ from briskload.operators import checks as checks_op
 from briskload.operators import merge as merge_op
 from briskload.operators.merge import compare_columns
 from briskload.operators.window import as_date, feed_run_range, latest_run
-from briskload.plans.batches import feed_batches
+from briskload.plans.batches import feed_batches, feed_rejected
 from briskload.plans.load import load, run_folders, staging_table
 from briskload.plans.search import DEFAULT_CAP, DEFAULT_TERM, matching_ids, search_batches
 from briskload.schema import ARRAY_FIELDS, RECORD_FIELDS, TARGET_COLUMNS, TARGET_TABLE
-from briskload.sources.store import VersionedTable, new_folder
+from briskload.sources.store import new_folder
 from briskload.sources.tables import CHECKS, FEED, SNAPSHOT, read_table
+from briskload.sources.target import TargetTable
 
 log = logging.getLogger("briskload")
 
@@ -45,23 +46,20 @@ def target_folders(spark: SparkSession, job: str, target_path: str | None = None
     """
     if target_path:
         path = target_path.rstrip("/")
-        return f"{path}/_staging", VersionedTable(path, TARGET_TABLE)
+        return f"{path}/_staging", TargetTable(path)
     return run_folders(spark, job)
 
 
-def current_target(spark: SparkSession, root: str, store: VersionedTable) -> DataFrame:
+def current_target(spark: SparkSession, root: str, store: TargetTable) -> DataFrame:
     """The newest published version of ``store``, or the snapshot under ``root`` if none."""
-    latest = store.latest_path(spark)
-    if latest is None:
-        return read_target(spark, root)
-    return spark.read.schema(TARGET_TABLE).parquet(latest)
+    return read_target(spark, root) if store.latest_path(spark) is None else store.read(spark)
 
 
 def daily_load(spark: SparkSession, root: str, ds=None, target_path: str | None = None) -> DataFrame:
     """One daily run from the record feed, published as the new target.
 
     The run selects the feed rows modified in its two-day window, keeps each uid's last
-    version, parses dates, drops invalid rows, stages the batch, gates it on the column checks
+    version, parses dates, sets invalid rows aside, stages the batch, gates it on the column checks
     and upserts the target. A failed gate raises and leaves the target as it was.
     """
     feed = read_table(spark, root, FEED)
@@ -69,7 +67,7 @@ def daily_load(spark: SparkSession, root: str, ds=None, target_path: str | None
     staging_root, store = target_folders(spark, "daily_load", target_path)
     report = load(spark, current_target(spark, root, store), feed_batches(feed, ds, ds),
                   read_table(spark, root, CHECKS), start=ds, end=ds,
-                  staging_root=staging_root, target_store=store)
+                  staging_root=staging_root, target_store=store, rejected=feed_rejected(feed, ds, ds))
     return report.target.select(*TARGET_COLUMNS)
 
 
@@ -149,15 +147,18 @@ def upsert(spark: SparkSession, root: str, ds=None) -> DataFrame:
     """Run ``ds``'s staged batch merged into the target, written as a new table version."""
     ds, staged = _staged_day(spark, root, ds)
     _, store = run_folders(spark, "upsert")
-    path = store.write(merge_op.upsert(read_target(spark, root), staged, ds))
-    return spark.read.schema(TARGET_TABLE).parquet(path)
+    store.write(merge_op.upsert(read_target(spark, root), staged, ds))
+    return store.read(spark)
 
 
-def replace_staging(spark: SparkSession, root: str, ds=None) -> DataFrame:
-    """Replace run ``ds``'s staging with exactly its batch, atomically, and read it back."""
+def replace_staging(spark: SparkSession, root: str, ds=None, staging_path: str | None = None) -> DataFrame:
+    """Replace run ``ds``'s staging with exactly its batch, atomically, and read it back.
+
+    With ``staging_path`` the staging is a lasting one there; otherwise it gets a folder of its own.
+    """
     feed = read_table(spark, root, FEED)
     ds = as_date(ds) if ds is not None else latest_run(feed)
-    staging = staging_table(f"{new_folder(spark, 'staging')}/staging", ds)
+    staging = staging_table(staging_path or new_folder(spark, "staging"), ds)
     staging.write(feed_batches(feed, ds, ds))
     return staging.read(spark).select(*RECORD_FIELDS)
 
@@ -228,12 +229,12 @@ def search_backfill(spark: SparkSession, root: str, start=None, end=None,
     return report.target.select(*TARGET_COLUMNS)
 
 
-def create_target(spark: SparkSession, path: str) -> VersionedTable:
+def create_target(spark: SparkSession, path: str) -> TargetTable:
     """Create an empty current-state table (43 typed columns and ``loaded_ds``) at ``path``.
 
     The key is enforced by the quality gate and the merge, not by the file format.
     """
-    table = VersionedTable(path, TARGET_TABLE)
+    table = TargetTable(path)
     if table.latest_path(spark) is None:
         table.write(spark.createDataFrame([], TARGET_TABLE))
     return table

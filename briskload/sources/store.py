@@ -5,7 +5,7 @@ A versioned table is therefore a folder of immutable versions, ``<path>/v=<versi
 a version never touches an older one; Spark's commit protocol writes ``_SUCCESS`` only once all
 files are in place, and readers take the newest version that has it. Readers thus see the old or
 the new content, never a mix, and a failed write leaves the current version in force. One writer
-per table is assumed. Old versions stay until an operator prunes them.
+per table is assumed.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the cluster file system (markers, manifests).
 
@@ -121,6 +128,11 @@ class VersionedTable:
         writer.options(**self.options).format(self.fmt).save(folder)
         return folder
 
+    def rewrite(self, start: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame],
+                label: str | None = None) -> str:
+        """Publish ``change(start)``; tables that keep unchanged parts need only look at ``keys``."""
+        return self.write(change(start), label)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The newest complete version; an empty table if none was published."""
         latest = self.latest_path(spark)

@@ -2,46 +2,21 @@
 
 The stream follows the archive's day markers (``_published``), which appear only after a day's
 responses are fully written, so a day is applied whole or not at all. Each micro-batch reads the
-named day folders as a batch, cleans them, gates each day on the column checks and merges it.
-All days of a trigger are staged together and merged in one pass, per uid the greatest day
-winning. Days may arrive in any order: a staged row replaces a target row only if its run date
-is not older than the row's ``loaded_ds``, so the greatest run date wins overall. Target versions
-are labelled by micro-batch and content, so a micro-batch replayed after a failure reuses what it
-already published, and the stream's checkpoint makes a restart resume after the last committed batch.
-A day that fails its gate stops the stream: the days of that trigger before it are applied,
-it and later ones are not. A restart stops at the same day again until the archive holds new
-content for it.
+named day folders as a batch, cleans them and hands them to the run ledger, which gates each day and
+keeps, per uid, the row of the greatest day, in whatever order days arrive. A day that fails its gate
+stops the stream: the days before it are applied, it and later ones are not. The ledger remembers it,
+and a restart stops there again until the archive holds new content for that day.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from briskload.operators.checks import GateFailed, first_failure, gate_rows
-from briskload.operators.merge import BROADCAST_KEYS, latest_per_key
+from briskload.operators.checks import GateFailed
 from briskload.plans.batches import archive_batches
-from briskload.plans.load import staging_table
-from briskload.schema import KEY, TARGET_COLUMNS, TARGET_TABLE
 from briskload.sources.archive import MARKER, RawArchive, read_day_folders
-from briskload.sources.store import VersionedTable, exists
-
-log = logging.getLogger("briskload")
-
-
-def upsert_newer(target: DataFrame, batch: DataFrame, rows: int | None = None) -> DataFrame:
-    """Merge ``batch`` (target layout) where its ``loaded_ds`` is not older than the target's."""
-    t = target.select(*TARGET_COLUMNS)
-    newer = t.select(KEY, F.col("loaded_ds").alias("_t_ds"))
-    keys = batch.select(KEY, F.col("loaded_ds").alias("_b_ds"))
-    if rows is not None and rows <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    blocked = newer.join(keys, KEY).where(F.col("_t_ds") > F.col("_b_ds")).select(KEY)
-    effective = batch.join(blocked, KEY, "left_anti")
-    kept = t.join(effective.select(KEY), KEY, "left_anti")
-    return kept.unionByName(effective.select(*TARGET_COLUMNS))
+from briskload.sources.store import exists
+from briskload.streaming.run_ledger import RunLedger
 
 
 class ArchiveStreamLoad:
@@ -51,16 +26,10 @@ class ArchiveStreamLoad:
                  initial_target: DataFrame, checks: DataFrame):
         self.spark = spark
         self.archive = RawArchive(archive_root)
-        self.work = work_root.rstrip("/")
-        self.initial = initial_target.select(*TARGET_COLUMNS)
-        self.checks = checks
-        self.target = VersionedTable(f"{self.work}/target", TARGET_TABLE)
+        self.ledger = RunLedger(spark, work_root, initial_target, checks)
 
     def current(self) -> DataFrame:
-        latest = self.target.latest_path(self.spark)
-        if latest is None:
-            return self.initial
-        return self.spark.read.schema(TARGET_TABLE).parquet(latest)
+        return self.ledger.current()
 
     def apply_batch(self, markers: DataFrame, batch_id: int) -> None:
         """Stage, gate and merge the days of one trigger together, in one target version."""
@@ -71,26 +40,13 @@ class ArchiveStreamLoad:
         current = self.archive.current(self.spark)
         paths = [current[d] for d in days]
         newest = max(p.split("/_data/")[1].split("/")[0] for p in paths)
-        version = f"{batch_id:012d}-{days[0]}-{days[-1]}-{newest}"
-        staging = staging_table(f"{self.work}/staging/b={version}", days[0], days[-1])
-        if staging.latest_path(self.spark) is None:
-            raw = read_day_folders(self.spark, [p for p in paths if exists(self.spark, p)])
-            staging.write(archive_batches(raw))
-        staged = staging.read(self.spark)
-        gate = gate_rows(staged, self.checks, by=["ds"])
-        failed = first_failure(gate)
-        applied = staged if failed is None else staged.where(F.col("ds") < F.lit(failed))
-        # The gate counted each day's rows; no separate count of the staged days is needed.
-        per_day = {r["ds"]: r["batch_rows"] for r in gate}
-        size = sum(n for d, n in per_day.items() if failed is None or d < failed)
-        if size and not self.target.has(self.spark, version):
-            winners = latest_per_key(applied)
-            self.target.write(upsert_newer(self.current(), winners, size), label=version)
-            log.info("applied archived runs %s to %s (%d rows) as target version %s",
-                     days[0], days[-1], size, version)
-        if failed is not None:
-            raise GateFailed(f"quality gate failed for archived run {failed}", ds=failed,
-                             report=gate)
+        self.ledger.apply(
+            lambda: archive_batches(read_day_folders(self.spark, [p for p in paths if exists(self.spark, p)])),
+            days, f"{days[0]}-{days[-1]}-{newest}")
+        broken = self.ledger.failure()
+        if broken:
+            rules = ", ".join(f"{r['check_name']} of {r['column_name']} found {r['observed']}" for r in broken)
+            raise GateFailed(f"quality gate failed for archived run {broken[0]['ds']}: {rules}", ds=broken[0]["ds"], report=broken)
 
     def run(self, checkpoint: str, days_per_trigger: int | None = None) -> DataFrame:
         """Process every published day not yet applied, then return the current target."""

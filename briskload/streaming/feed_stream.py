@@ -2,14 +2,12 @@
 
 Rows arrive in any order and may be late. Each micro-batch appends its rows to a feed store
 partitioned by modification date, then recomputes only the runs whose windows the new rows
-touch (``mdat + 1`` and ``mdat + 2``), reading just the matching store partitions. Staged runs
-live in a day store where each run is replaced on its own. Only keys in the old or new content
-of the recomputed runs can change their winning row, so only those target rows are rebuilt: per
-key the staged row of the greatest run, else the starting row. So a late row changes the runs it
-belongs to even after they were first computed, and the final target equals a backfill over the
-same runs. Redelivered rows share a ``seq`` and are copies,
-so storing one twice changes nothing. Versions are named by micro-batch, so a replayed batch
-reuses what it already wrote, and the checkpoint makes a restart resume where it stopped.
+touch (``mdat + 1`` and ``mdat + 2``), reading just the matching store partitions. The run ledger
+replaces these runs and brings the target up to date, so it equals a backfill over the same runs: a
+run that fails its gate holds back itself and later ones until rows arrive that mend it. Redelivered
+rows share a ``seq`` and are copies, so storing one twice changes nothing. Writes are named by the
+stream's id and micro-batch: a replayed batch reuses what it already wrote, and a stream with a new
+checkpoint reads everything again.
 """
 
 from __future__ import annotations
@@ -21,19 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from briskload.operators.checks import GateFailed, first_failure, gate_rows
-from briskload.operators.merge import latest_per_key
 from briskload.operators.window import WINDOW_DAYS, as_date, assign_runs
-from briskload.plans.batches import STAGED, feed_batches
-from briskload.schema import TARGET_COLUMNS, TARGET_TABLE
-from briskload.sources.archive import DayStore
+from briskload.plans.batches import feed_batches
 from briskload.sources.store import VersionedTable
+from briskload.streaming.run_ledger import RunLedger, stream_id
 
 log = logging.getLogger("briskload")
 
-KEYS = StructType([StructField("uid", LongType())])
-
-
 class FeedStore:
     """Append-only copy of the streamed feed rows, partitioned by ``mdat``."""
 
@@ -64,70 +56,25 @@ class FeedStreamLoad:
     def __init__(self, spark: SparkSession, feed_schema: StructType, work_root: str,
                  initial_target: DataFrame, checks: DataFrame, first_run=None):
         self.spark = spark
-        self.work = work_root.rstrip("/")
         self.schema = feed_schema
-        self.store = FeedStore(f"{self.work}/feed_store", feed_schema)
-        self.runs = DayStore(f"{self.work}/staged_runs",
-                             StructType([f for f in STAGED.fields if f.name != "ds"]))
-        self.target = VersionedTable(f"{self.work}/target", TARGET_TABLE)
-        self.initial = initial_target.select(*TARGET_COLUMNS)
-        self.checks = checks
+        self.store = FeedStore(f"{work_root.rstrip('/')}/feed_store", feed_schema)
+        self.ledger = RunLedger(spark, work_root, initial_target, checks)
         self.first_run = first_run
 
     def current(self) -> DataFrame:
-        latest = self.target.latest_path(self.spark)
-        if latest is None:
-            return self.initial
-        return self.spark.read.schema(TARGET_TABLE).parquet(latest)
-
-    def _recompute(self, rows: DataFrame, version: str) -> list:
-        """Stage the runs this micro-batch touches; returns them (already staged on replay)."""
-        fresh_table = VersionedTable(f"{self.work}/recomputed/b={version}", STAGED)
-        if fresh_table.latest_path(self.spark) is None:
-            self.store.append(rows)
-            runs = _affected_runs(rows, self.first_run)
-            if not runs:
-                return []
-            lo, hi = runs[0], runs[-1]
-            window = self.store.read(self.spark, lo - _dt.timedelta(days=WINDOW_DAYS),
-                                     hi - _dt.timedelta(days=1))
-            fresh_table.write(feed_batches(window, lo, hi).where(F.col("ds").isin(runs)))
-            return runs
-        return _affected_runs(rows, self.first_run)
-
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        if self.target.has(self.spark, version):
-            return
-        runs = self._recompute(rows, version)
-        if not runs:
-            return
-        fresh = VersionedTable(f"{self.work}/recomputed/b={version}", STAGED).read(self.spark)
-        gate = gate_rows(fresh, self.checks, by=["ds"])
-        failed = first_failure(gate)
-        if failed is not None:
-            raise GateFailed(f"quality gate failed for run {failed}", ds=failed, report=gate)
-        # Keys whose winning row may change: those in the old or the new content of the runs.
-        # They are saved before the runs are replaced, so a replay still knows the old ones.
-        keys_table = VersionedTable(f"{self.work}/recomputed/b={version}-keys", KEYS)
-        if keys_table.latest_path(self.spark) is None:
-            before = self.runs.read(self.spark, runs).select("uid")
-            keys_table.write(before.unionByName(fresh.select("uid")).distinct())
-        keys = keys_table.read(self.spark)
-        if not self._replaced(runs, version):
-            self.runs.write(self.spark, fresh, runs, version=version)
-        staged = self.runs.read(self.spark).join(keys, "uid", "left_semi")
-        winners = latest_per_key(staged)
-        fallback = self.initial.join(keys, "uid", "left_semi").join(winners, "uid", "left_anti")
-        kept = self.current().join(keys, "uid", "left_anti")
-        merged = kept.unionByName(winners.select(*TARGET_COLUMNS)).unionByName(fallback)
-        self.target.write(merged, label=version)
-        log.info("micro-batch %d recomputed %d runs", batch_id, len(runs))
-
-    def _replaced(self, runs, version: str) -> bool:
-        """Whether every one of these runs has the content of this version."""
-        current = self.runs.current(self.spark)
-        return all(f"/_data/{version}/" in current.get(ds, "") for ds in runs)
+        return self.ledger.current()
+
+    def _recomputed(self, rows: DataFrame, runs: list) -> DataFrame:
+        """Stores the new rows and cleans the runs they touch."""
+        self.store.append(rows)
+        window = self.store.read(self.spark, runs[0] - _dt.timedelta(days=WINDOW_DAYS), runs[-1] - _dt.timedelta(days=1))
+        return feed_batches(window, runs[0], runs[-1]).where(F.col("ds").isin(runs))
+
+    def apply_batch(self, rows: DataFrame, version: str) -> None:
+        runs = _affected_runs(rows, self.first_run)
+        self.ledger.apply(lambda: self._recomputed(rows, runs), runs, version)
+        for r in self.ledger.failure():
+            log.error("run %s and later ones aren't applied: %s of %s found %d", r["ds"], r["check_name"], r["column_name"], r["observed"])
 
     def run(self, source_path: str, checkpoint: str, files_per_trigger: int | None = None,
             source_schema: StructType | None = None) -> DataFrame:
@@ -136,12 +83,14 @@ class FeedStreamLoad:
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         stream = reader.parquet(source_path).select(*self.schema.fieldNames())
-        query = (stream.writeStream.foreachBatch(self.apply_batch)
+        query = (stream.writeStream.foreachBatch(
+            lambda rows, batch_id: self.apply_batch(rows, f"{stream_id(self.spark, checkpoint)}-{batch_id:012d}"))
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         return self.current()
 
+
 class RunCountStream:
     """Exact per-run row, id and late-row counts over a streamed feed, late rows included.
 
@@ -161,8 +110,7 @@ class RunCountStream:
         self.first_run = first_run
         self.last_run = last_run
 
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
+    def apply_batch(self, rows: DataFrame, version: str) -> None:
         if self.counts.has(self.spark, version):
             return
         pairs = assign_runs(rows.select("seq", "uid", "mdat", "received_at"),
@@ -186,7 +134,8 @@ class RunCountStream:
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         stream = reader.parquet(source_path)
-        query = (stream.writeStream.foreachBatch(self.apply_batch)
+        query = (stream.writeStream.foreachBatch(
+            lambda rows, batch_id: self.apply_batch(rows, f"{stream_id(self.spark, checkpoint)}-{batch_id:012d}"))
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()

@@ -2,36 +2,53 @@ import json
 
 import pytest
 
-from briskload.operators.envelope import BadResponse, envelope_entries, parse_entries, split_body
+from briskload.operators.envelope import envelope_entries, envelope_index, parse_entries
 
+# All responses here are made up for the tests.
 
-def test_split_keeps_duplicate_members_in_order():
+
+def _responses(spark, *bodies):
+    return spark.createDataFrame([("2024-03-02", i, None, b) for i, b in enumerate(bodies)],
+                                 "ds string, chunk_no long, fetched_at timestamp_ntz, body string")
+
+
+def test_repeated_members_stay_in_order(spark):
     body = ('{"header": {"v": 1}, "result": {"uids": ["9", "2", "9"], '
             '"9": {"uid": "9", "title": "a"}, "2": {"uid": "2"}, "9": {"uid": "9", "title": "b"}}}')
-    index, keys, values = split_body(body)
-    assert json.loads(index) == ["9", "2", "9"]
-    assert keys == ["9", "2", "9"]
-    assert [json.loads(v)["title"] if "title" in v else None for v in values] == ["a", None, "b"]
+    rows = envelope_entries(_responses(spark, body, body + " \n")).orderBy("chunk_no", "entry_pos").collect()
+    assert [r["entry_key"] for r in rows] == ["9", "2", "9"] * 2
+    assert [json.loads(r["entry_json"]).get("title") for r in rows] == ["a", None, "b"] * 2
+    index = envelope_index(_responses(spark, body, '{"result": {"1": {"uid": "01"}}}')).orderBy("chunk_no").collect()
+    assert [(r["listed_uids"], r["entry_uids"]) for r in index] == [(["9", "2", "9"], ["9", "2", "9"]), (None, ["01"])]
 
 
-def test_split_keeps_exact_value_text():
-    body = '{"result": {"1": {"uid": "1", "title": "Caf\\u00e9 \\"x\\""}, "uids": ["1"]}}'
-    _, keys, values = split_body(body)
-    assert keys == ["1"]
-    assert values == ['{"uid": "1", "title": "Caf\\u00e9 \\"x\\""}']
+def test_escaped_text_is_kept(spark):
+    body = '{"result": {"1": {"uid": "1", "title": "Caf\\u00e9 \\"x\\" \\\\"}, "uids": ["1"]}}'
+    record = parse_entries(envelope_entries(_responses(spark, body)), ["chunk_no"]).first()
+    assert record["title"] == 'Café "x" \\'
 
 
 @pytest.mark.parametrize("body", [
+    None,
+    "",
     "not json",
     '{"header": {}}',
     '{"result": []}',
+    '{"result": null}',
     '{"result": {"1": {"uid": "1"}}',
     '{"result": {"1": {"uid": "1"}}} trailing',
+    '{"result": {"1": {"uid": "1"}}} {"more": 1}',
+    '{"result": {"1": {"uid": "1"}}, "x": oops}',
     "[1, 2]",
 ])
-def test_bad_bodies_fail(body):
-    with pytest.raises(BadResponse):
-        split_body(body)
+def test_bad_bodies_fail_the_job(spark, body):
+    with pytest.raises(Exception, match="not a JSON object with a result object"):
+        envelope_entries(_responses(spark, body)).collect()
+
+
+def test_no_python_runs(spark):
+    plan = envelope_entries(_responses(spark, "{}"))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_entries_on_spark(spark):
@@ -52,10 +69,3 @@ def test_entries_on_spark(spark):
     assert recs[2]["uid"] == "007"
     assert recs[2]["references"] == ['{"a":1}']
     assert recs[2]["lang"] == ["eng"]
-
-
-def test_bad_body_fails_the_job(spark):
-    df = spark.createDataFrame([("2024-03-02", 0, '{"nothing": 1}')],
-                               "ds string, chunk_no long, body string")
-    with pytest.raises(Exception, match="no result object"):
-        envelope_entries(df).collect()

@@ -36,10 +36,10 @@ def test_small_batches_are_broadcast_into_the_upsert(spark, small):
     assert "BroadcastHashJoin" in p and "LeftAnti" in p
 
 
-def test_only_the_envelope_split_runs_python(spark, small):
+def test_archive_batches_run_no_python(spark, small):
     archive = read_table(spark, small, "lookup_archive")
     p = plan(archive_batches(archive))
-    assert p.count("ArrowEvalPython") == 1
+    assert "Python" not in p
 
 
 def test_day_sets_reach_the_scan(spark, small):
