@@ -1,39 +1,41 @@
 """Line dedup with a log-template tree, in plain DataFrame and SQL functions.
 
-A line goes down a tree: by its number of tokens, with numbers as a wildcard, and then by two
-neighbouring tokens and their place. It does so for several places, as the words of a variable field
-may stand at any of them. Within a leaf, tokens that few different lines have at a place give way to
-tokens that more lines have there; lines that agree in the latter belong to one template. So do
-lines that agree in their first two tokens and in every other one. Lines of a template that recurs
-in many documents are dropped everywhere but in the first of these documents.
+Every line takes one path through the tree: by its number of tokens, its first and its second token.
+Where few lines share a token, it stands for a variable field and the path leads through a wildcard;
+numbers are wildcards from the start. Within a leaf, tokens that few different lines have at a place
+give way to tokens that more lines have there; lines that agree in the latter belong to one template.
+Lines of a template that recurs in many documents are dropped everywhere but in the first of these.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from briskload.llm.tables import narrow, written
 
 MIN_DOCS = 5
-DEPTH = 2
-# Lines of up to this many tokens have no variable fields but numbers.
-SHORT = 3
-# Pairs of neighbours that lead a line to a leaf: all of a line of up to nine tokens, else spread evenly.
-PLACES = 8
+# Lines of fewer tokens recur only as a whole; others keep so many tokens at least in a template.
+SHORT, LEAST_KEPT = 3, 2
 
 _TOKENS = "array_remove(split(translate({}, '\\t\\r', '  '), ' '), '')"
 
 
 def _line_keys(line: str) -> str:
-    """SQL: a line's hash, its keys by fixed places and its leaves; numbers alone stand for themselves."""
-    tokens = _TOKENS.format(f"IF({line} RLIKE '[^0-9\\\\s\\\\p{{Punct}}]', regexp_replace({line}, '[0-9]+', '*'), {line})")
-    half = "concat_ws(' ', filter(t, (x, i) -> i % 2 = {}))"
-    keys = ", ".join(f"xxhash64({n}, size(t), concat_ws(' ', slice(t, 1, {DEPTH})), {half.format(n)})" for n in (0, 1))
-    places = f"sequence(0, size(t) - 2, greatest(1, CAST(ceil((size(t) - 1) / {PLACES}) AS int)))"
-    return f"""element_at(transform(array({tokens}), t -> named_struct('whole', xxhash64(size(t), t),
-        'keys', IF(size(t) <= {SHORT}, array(xxhash64(size(t), t)), array({keys})),
-        'leaves', IF(size(t) <= {SHORT}, array(), transform({places}, i -> xxhash64(size(t), i, t[i], t[i + 1]))))), 1)"""
+    """SQL: a line's hash and those of its first two steps in the tree; numbers alone stand for themselves."""
+    tokens = _TOKENS.format(f"IF({line} RLIKE '[^0-9\\s\\p{{Punct}}]', regexp_replace({line}, '[0-9]+', '*'), {line})")
+    return f"""element_at(transform(array({tokens}), t -> named_struct('whole', xxhash64(size(t), t), 'size', size(t),
+        'first', xxhash64(size(t), t[0]), 'second', xxhash64(try_element_at(t, 2)))), 1)"""
+
+
+def _step(lines: DataFrame, token: str, min_docs: int) -> DataFrame:
+    """Lines (path, `token`) one step further down: by the token, or by a wildcard if few lines share it."""
+    lines = lines.withColumn("next", F.xxhash64("path", token))
+    common = lines.groupBy("next").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("next", F.lit(True).alias("common"))
+    return (lines.join(narrow(written(common, "tree_nodes")), "next", "left")
+            .withColumn("path", F.when(F.col("common"), F.col("next")).otherwise(F.xxhash64("path", F.lit("*")))).drop("next", "common", token))
 
 
 def _variable_templates(lines: DataFrame, min_docs: int) -> DataFrame:
@@ -42,33 +44,33 @@ def _variable_templates(lines: DataFrame, min_docs: int) -> DataFrame:
     In a leaf, each number of lines that have a token at its place is a level. A line has a template
     for every level: its tokens of that level or above, the others and numbers being variable.
     """
-    placed = lines.select("whole", "words", F.explode("leaves").alias("leaf"))
-    # of leaves with the same lines, which have the same templates, one is enough
-    leaves = (placed.groupBy("leaf").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"),
-                                         F.expr("bit_xor(whole)").alias("all"), F.sum(F.shiftright("whole", 32)).alias("sum"))
-              .where((F.col("n") >= min_docs) & (F.col("low") < F.col("high")))
-              .groupBy("n", "low", "high", "all", "sum").agg(F.min("leaf").alias("leaf")).select("leaf"))
-    placed = (placed.join(narrow(written(leaves, "leaves")), "leaf").groupBy("leaf", "whole").agg(F.first("words").alias("words"))
-              .withColumn("t", F.expr(_TOKENS.format("regexp_replace(words, '[0-9]+', '*')"))))
+    different = (lines.where(F.col("size") >= SHORT).groupBy("whole")
+                 .agg(F.first("size").cast("bigint").alias("path"), F.first("first").alias("first"), F.first("second").alias("second")))
+    placed = written(_step(_step(written(different, "different_lines"), "first", min_docs), "second", min_docs), "leaf_lines")
+    crowded = placed.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("path")
+    placed = placed.join(narrow(written(crowded, "leaves")), "path", "left_semi").withColumnRenamed("path", "leaf")
+    texts = (lines.select("whole", "words").join(narrow(written(placed, "crowded_lines")), "whole")
+             .groupBy("leaf", "whole").agg(F.first("words").alias("words"))
+             .withColumn("t", F.expr(_TOKENS.format("regexp_replace(words, '[0-9]+', '*')"))))
     spots = "transform(t, (x, i) -> IF(x RLIKE '^[*\\\\p{Punct}]+$', NULL, xxhash64(leaf, i, x)))"
-    placed = written(placed.select("leaf", "whole", F.size("t").alias("size"), F.expr(f"array_compact({spots})").alias("spots")), "leaf_lines")
-    spots = placed.select("leaf", "whole", "size", F.explode("spots").alias("spot"))
+    texts = written(texts.select("leaf", "whole", F.size("t").alias("size"), F.expr(f"array_compact({spots})").alias("spots")), "leaf_tokens")
+    spots = texts.select("leaf", "whole", "size", F.explode("spots").alias("spot"))
     # levels are exact up to eight lines and then a fifth apart
     levels = (spots.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
               .select("spot", F.floor(4 * F.log2("n")).cast("int").alias("level")))
+    kept = f"size(same) >= {LEAST_KEPT} AND 2 * size(same) > size"
     agreed = (spots.join(narrow(written(levels, "levels")), "spot").groupBy("leaf", "whole", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("spot", "level"))).alias("same"))
-              .where(f"size(same) >= {SHORT} AND 2 * size(same) > size"))
-    kept = f"""filter(transform(array_distinct(same.level), l -> filter(same, x -> x.level >= l).spot),
-        x -> size(x) >= {SHORT} AND 2 * size(x) > size)"""
-    return agreed.select("whole", F.explode(F.expr(f"transform({kept}, x -> xxhash64(x))")).alias("template")).distinct()
+              .agg(F.sort_array(F.collect_list(F.struct("spot", "level"))).alias("same")).where(kept))
+    found = f"""filter(transform(array_distinct(same.level), l -> filter(same, x -> x.level >= l).spot),
+        x -> size(x) >= {LEAST_KEPT} AND 2 * size(x) > size)"""
+    return agreed.select("whole", F.explode(F.expr(f"transform({found}, x -> xxhash64(x))")).alias("template")).distinct()
 
 
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
     """The lines to drop: key and an array with their numbers, counted from 0.
 
     A template recurs if its lines are in `min_docs` documents or more; the document with the
-    smallest key keeps them. Lines of up to three tokens recur as a whole; blank lines are never
+    smallest key keeps them. Lines of one or two tokens recur as a whole; blank lines are never
     dropped. A document without such lines, or without text, has no row. Repeated rows of a document
     count as one document.
     """
@@ -77,7 +79,7 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
              .where(r"words RLIKE '[^ \\t\\r]'").withColumn("found", F.expr(_line_keys("words"))))
     lines = written(lines.select("doc", "line", "words", "found.*"), "lines")
     variable = narrow(written(_variable_templates(lines, min_docs), "variable_templates"))
-    found = (lines.select("doc", "line", F.explode("keys").alias("template"))
+    found = (lines.select("doc", "line", F.col("whole").alias("template"))
              .unionByName(lines.select("doc", "line", "whole").join(variable, "whole").drop("whole")))
     common = (found.select("template", "doc").distinct()
               .groupBy("template").agg(F.count("*").alias("n"), F.min("doc").alias("first"))
@@ -92,10 +94,11 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     Every column stays, and `n_dropped`, the number of dropped lines, is added (an input column of
     that name is replaced). Texts without such lines, NULL and empty ones are unchanged.
     """
+    doc, lines = (f"_{name}_{uuid4().hex}" for name in ("doc", "lines"))  # free whatever columns there are
     found = narrow(written(recurring_lines(docs, key, text, min_docs)
-                           .select(F.col(key).alias("_doc"), F.col("lines").alias("_lines")), "dropped_lines"))
-    kept = F.expr(f"array_join(filter(split(`{text}`, '\\n'), (l, i) -> NOT array_contains(_lines, i)), '\\n')")
-    return (docs.join(found, F.col(key) == F.col("_doc"), "left")
-            .withColumns({text: F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept),
-                          "n_dropped": F.coalesce(F.size("_lines"), F.lit(0)).cast("bigint")})
-            .drop("_doc", "_lines"))
+                           .select(F.col(key).alias(doc), F.col("lines").alias(lines)), "dropped_lines"))
+    kept = F.expr(f"array_join(filter(split(`{text}`, '\\n'), (l, i) -> NOT array_contains({lines}, i)), '\\n')")
+    return (docs.join(found, F.col(key) == F.col(doc), "left")
+            .withColumns({text: F.when(F.col(lines).isNull(), F.col(text)).otherwise(kept),
+                          "n_dropped": F.coalesce(F.size(lines), F.lit(0)).cast("bigint")})
+            .drop(doc, lines))
