@@ -106,9 +106,9 @@ def daily_load_from_archive(spark: SparkSession, root: str, ds=None,
 
 
 def backfill_from_archive(spark: SparkSession, root: str, start=None, end=None,
-                          target_path: str | None = None) -> DataFrame:
+                          target_path: str | None = None, table: str = ARCHIVE) -> DataFrame:
     """Replay every archived run (or those from ``start`` to ``end``) in one job."""
-    archive = _archive(spark, root)
+    archive = read_table(spark, root, table)
     bounds = archive.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi")).first()
     start = as_date(start) if start is not None else bounds["lo"]
     end = as_date(end) if end is not None else bounds["hi"]

@@ -10,12 +10,14 @@ window holds a feed row for a backfill.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briskload.functions.nested import list_to_json
+from briskload.functions.text import to_key
 from briskload.operators import checks as checks_op
 from briskload.operators import merge as merge_op
 from briskload.operators.merge import compare_columns
@@ -204,7 +206,7 @@ def daily_search_load(spark: SparkSession, root: str, ds=None, term: str = DEFAU
     ds = as_date(ds) if ds is not None else latest_run(feed)
     matches = matching_ids(feed, ds, ds, term).count()
     log.info("run %s: %d matches for %r%s", ds, matches, term,
-             f", truncated to {cap}" if matches > cap else "")
+             f", truncated to {cap}" if cap is not None and matches > cap else "")
     staging_root, store = target_folders(spark, "daily_search_load", target_path)
     report = load(spark, current_target(spark, root, store), search_batches(feed, ds, ds, term, cap),
                   read_table(spark, root, CHECKS), start=ds, end=ds,
@@ -213,9 +215,12 @@ def daily_search_load(spark: SparkSession, root: str, ds=None, term: str = DEFAU
 
 
 def search_backfill(spark: SparkSession, root: str, start=None, end=None,
-                    term: str = DEFAULT_TERM, cap: int = DEFAULT_CAP,
+                    term: str = DEFAULT_TERM, cap: int | None = DEFAULT_CAP,
                     target_path: str | None = None) -> DataFrame:
-    """Many days of the complete daily run caught up in one job, each with its own ids."""
+    """Many days of the complete daily run caught up in one job, each with its own ids.
+
+    With ``cap=None`` every matching id is loaded.
+    """
     feed = read_table(spark, root, FEED)
     lo, hi = feed_run_range(feed)
     start = as_date(start) if start is not None else lo
@@ -240,6 +245,50 @@ def create_target(spark: SparkSession, path: str) -> TargetTable:
     return table
 
 
+def prune_target_versions(spark: SparkSession, root: str, runs: int = 3, keep: int = 1) -> DataFrame:
+    """Load the latest ``runs`` runs one by one into a lasting target, deleting outdated versions.
+
+    After each load only the newest ``keep`` versions stay. Returns each version with the run that
+    wrote it, whether it was deleted, and how many uid ranges it rewrote or kept.
+    """
+    feed, checks = read_table(spark, root, FEED), read_table(spark, root, CHECKS)
+    last = latest_run(feed)
+    staging_root, store = run_folders(spark, "prune_target_versions")
+    rows, gone = [], set()
+    for back in range(runs - 1, -1, -1):
+        ds = last - dt.timedelta(days=back)
+        load(spark, current_target(spark, root, store), feed_batches(feed, ds, ds), checks, start=ds, end=ds,
+             staging_root=staging_root, target_store=store)
+        for version in store.versions(spark)[-1:]:
+            folders = store.folders(spark, version)
+            own = sum(f.split("/")[-2] == max(x.split("/")[-2] for x in folders.values()) for f in folders.values())
+            rows.append((version, ds, own, len(folders) - own))
+        gone |= set(store.prune(spark, keep))
+    return spark.createDataFrame([(*r, r[0] in gone) for r in dict.fromkeys(rows)],
+                                 "version string, ds date, ranges_written int, ranges_kept int, deleted boolean")
+
+
+def unloaded_articles(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """The uids that the last run to see them set aside, with the reason and since when.
+
+    A run sees a uid if its window holds a version of it. ``runs`` counts the set-asides since the last
+    run that staged the uid.
+    """
+    feed = read_table(spark, root, FEED)
+    report = backfill_report(spark, root, start, end, job="unloaded_articles")
+    lo, hi = feed_run_range(feed)
+    start, end = as_date(start) if start is not None else lo, as_date(end) if end is not None else hi
+    if report.failed_ds is not None:
+        end = report.failed_ds - dt.timedelta(days=1)
+    aside = feed_rejected(feed, start, end).select(to_key("uid").alias("uid"), "ds", "reason")
+    staged = report.staged.where(F.col("ds") <= F.lit(end)).groupBy("uid").agg(F.max("ds").alias("_staged"))
+    open_ = (aside.join(staged, "uid", "left").where("_staged IS NULL OR ds > _staged")
+             .groupBy("uid").agg(F.max_by("reason", "ds").alias("reason"), F.min("ds").alias("since"), F.count_distinct("ds").alias("runs")))
+    held = report.target.select("uid", F.col("loaded_ds").alias("held_ds"))
+    return open_.join(held, "uid", "left").select(
+        "uid", F.when(F.col("held_ds").isNull(), "missing").otherwise("outdated").alias("state"), "reason", "since", "runs", "held_ds")
+
+
 def target_quality(spark: SparkSession, root: str) -> DataFrame:
     """The column checks run against the current-state table itself.
 

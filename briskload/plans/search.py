@@ -22,6 +22,8 @@ DEFAULT_TERM = "covid"
 DEFAULT_CAP = 10_000
 # Ids per lookup request.
 BATCH_SIZE = 100
+# Ids of a run are numbered within ranges of so many possible ids.
+ID_RANGE = 10_000
 # Public E-utilities endpoint the search and lookup URLs are built on.
 DEFAULT_BASE = "https://eutils.ncbi.nlm.nih.gov/entrez/eutils/"
 DEFAULT_DB = "pubmed"
@@ -41,13 +43,30 @@ def matching_ids(feed: DataFrame, start, end, term: str = DEFAULT_TERM) -> DataF
     return hits.select("ds", to_key("uid").alias("uid")).distinct()
 
 
-def capped_ids(ids: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """The first ``cap`` ids of each run in uid order, with 0-based ``pos``.
+def numbered_ids(ids: DataFrame) -> DataFrame:
+    """All ids of each run in uid order, with 0-based ``pos``.
+
+    Ids are numbered within uid ranges, which hold a bounded number of distinct ids, and moved on by
+    the size of the ranges before; so no task sorts a whole run.
+    """
+    part = F.floor(F.col("uid") / ID_RANGE).alias("_part")
+    sizes = ids.groupBy("ds", part).agg(F.count("*").alias("_size"))
+    before = Window.partitionBy("ds").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("ds", "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    own = F.row_number().over(Window.partitionBy("ds", "_part").orderBy("uid"))
+    return (ids.select("ds", "uid", part).withColumn("_n", own).join(starts, ["ds", "_part"])
+            .select("ds", (F.col("_start") + F.col("_n") - 1).cast("int").alias("pos"), "uid"))
+
+
+def capped_ids(ids: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
+    """The first ``cap`` ids of each run in uid order, with 0-based ``pos``; all of them if it is None.
 
     The row-number filter lets Spark keep only ``cap`` rows per run and input partition
     before the shuffle (WindowGroupLimit), so a run with many matches never lands whole in one
     task. Spark applies that limit only up to a threshold, which is raised to the cap here.
     """
+    if cap is None:
+        return numbered_ids(ids)
     session = ids.sparkSession
     key = "spark.sql.optimizer.windowGroupLimitThreshold"
     if int(session.conf.get(key, "1000")) < cap:
@@ -87,11 +106,11 @@ def lookup(feed: DataFrame, capped: DataFrame, bounded_rows: int | None = None)
 
 
 def search_batches(feed: DataFrame, start, end, term: str = DEFAULT_TERM,
-                   cap: int = DEFAULT_CAP) -> DataFrame:
+                   cap: int | None = DEFAULT_CAP) -> DataFrame:
     """The full search route per run: capped matches, their records, cleaned and typed."""
     capped = capped_ids(matching_ids(feed, start, end, term), cap)
     days = (as_date(end) - as_date(start)).days + 1
-    return stage_layout(lookup(feed, capped, bounded_rows=cap * days))
+    return stage_layout(lookup(feed, capped, bounded_rows=cap and cap * days))
 
 
 def match_count(spark: SparkSession, root: str, start=None, end=None, term: str = DEFAULT_TERM,

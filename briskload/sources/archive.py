@@ -58,16 +58,28 @@ class DayStore:
         folder and markers.
         """
         days = sorted({as_date(d) for d in days})
-        version = version or new_version()
-        attempt = uuid.uuid4().hex[:8]
-        folder = f"{self.root}/_data/{version}/{attempt}"
-        chosen = rows.where(F.col("ds").isin(days)) if days else rows.limit(0)
-        (chosen.select("ds", *self.schema.fieldNames()).write.partitionBy("ds")
+        folder = self.stage(rows.where(F.col("ds").isin(days)) if days else rows.limit(0), version)
+        self.publish(spark, folder, days)
+        return folder.split("/")[-2]
+
+    def stage(self, rows: DataFrame, version: str | None = None, extra: list[str] = ()) -> str:
+        """Write rows of many days without making them anyone's content yet; returns their folder."""
+        folder = f"{self.root}/_data/{version or new_version()}/{uuid.uuid4().hex[:8]}"
+        (rows.select("ds", *self.schema.fieldNames(), *extra).write.partitionBy("ds")
          .options(**self.options).format(self.fmt).mode("errorifexists").save(folder))
+        return folder
+
+    def staged(self, spark: SparkSession, folder: str, extra: list[str] = ()) -> DataFrame:
+        """The ``ds`` and extra text columns of staged rows."""
+        schema = StructType([StructField(c, StringType()) for c in extra] + [StructField("ds", DateType())])
+        return spark.read.schema(schema).options(**self.options).format(self.fmt).load(folder)
+
+    def publish(self, spark: SparkSession, folder: str, days: list) -> None:
+        """Make staged rows the content of ``days``."""
+        version, attempt = folder.split("/")[-2:]
         for d in days:
             marker = {"ds": d.isoformat(), "version": version, "path": f"{folder}/ds={d}"}
             write_text(spark, f"{self.markers}/{d}_{version}_{attempt}.json", json.dumps(marker) + "\n")
-        return version
 
     def current(self, spark: SparkSession) -> dict:
         """The folder holding each day's current content."""

@@ -9,6 +9,8 @@ ARCHIVE = "lookup_archive"
 SNAPSHOT = "summary_snapshot"
 EXPORTS = "flat_exports"
 CHECKS = "column_checks"
+FAULTY = "faulty_archive"  # responses of later runs, some of which can't be loaded
+RERUNS = "archive_reruns"  # responses of runs that were fetched again
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

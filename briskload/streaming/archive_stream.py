@@ -10,6 +10,9 @@ and a restart stops there again until the archive holds new content for that day
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from briskload.operators.checks import GateFailed
@@ -18,6 +21,8 @@ from briskload.sources.archive import MARKER, RawArchive, read_day_folders
 from briskload.sources.store import exists
 from briskload.streaming.run_ledger import RunLedger
 
+log = logging.getLogger("briskload")
+
 
 class ArchiveStreamLoad:
     """Keeps a versioned target current from a raw archive's published days."""
@@ -59,3 +64,15 @@ class ArchiveStreamLoad:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         return self.current()
+
+    def run_or_stop(self, checkpoint: str, days_per_trigger: int | None = None) -> DataFrame:
+        """As ``run``, but a day that fails its gate is logged and ends the run with the target before it."""
+        try:
+            return self.run(checkpoint, days_per_trigger)
+        except StreamingQueryException:
+            broken = self.ledger.failure()
+            if not broken:
+                raise
+            log.error("archived run %s failed %s of %s; it and later ones aren't applied",
+                      broken[0]["ds"], broken[0]["check_name"], broken[0]["column_name"])
+            return self.current()

@@ -97,6 +97,6 @@ def test_fetch_batches_calls_once_per_batch(spark):
 
     batches = spark.createDataFrame([(dt.date(2024, 3, 2), i, f"{i},{i + 1}") for i in range(5)],
                                     "ds date, batch_no int, ids string")
-    out = fetch_batches(batches, lambda ids: json.dumps({"result": {"uids": ids.split(",")}}), 3)
+    out = fetch_batches(batches, lambda ids, ds: json.dumps({"result": {"uids": ids.split(",")}}), 3)
     got = {r["chunk_no"]: json.loads(r["body"])["result"]["uids"] for r in out.collect()}
     assert got == {i: [str(i), str(i + 1)] for i in range(5)}

@@ -4,7 +4,6 @@ import datetime as dt
 
 import duckdb
 
-from _checks.streaming import jobs
 from briskload.plans import archive, loads
 from briskload.plans.archive import archive_days
 from briskload.plans.loads import read_target
@@ -12,6 +11,7 @@ from briskload.schema import TARGET_COLUMNS
 from briskload.sources.archive import RawArchive
 from briskload.sources.store import new_folder
 from briskload.sources.tables import ARCHIVE, CHECKS, read_table
+from briskload.streaming import jobs
 from briskload.streaming.archive_stream import ArchiveStreamLoad
 
 
@@ -19,35 +19,35 @@ def rows(df):
     return sorted(map(repr, df.select(*TARGET_COLUMNS).collect()))
 
 
-def test_feed_stream_equals_backfill(spark, sf_dir):
-    assert rows(jobs.feed_stream_load(spark, sf_dir)) == rows(loads.backfill(spark, sf_dir))
+def test_feed_stream_equals_backfill(spark, small):
+    assert rows(jobs.feed_stream_load(spark, small)) == rows(loads.backfill(spark, small))
 
 
-def test_archive_stream_equals_replay(spark, sf_dir):
-    assert rows(jobs.incremental_load(spark, sf_dir)) == rows(
-        archive.backfill_from_archive(spark, sf_dir))
+def test_archive_stream_equals_replay(spark, small):
+    assert rows(jobs.incremental_load(spark, small)) == rows(
+        archive.backfill_from_archive(spark, small))
 
 
-def test_archive_stream_resumes_out_of_order(spark, sf_dir):
-    raw = read_table(spark, sf_dir, ARCHIVE)
+def test_archive_stream_resumes_out_of_order(spark, small):
+    raw = read_table(spark, small, ARCHIVE)
     days = archive_days(raw)
     late, early = days[: len(days) // 2], days[len(days) // 2:]
     work = new_folder(spark, "restart-test")
     store = RawArchive(f"{work}/archive")
-    job = ArchiveStreamLoad(spark, store.root, f"{work}/load", read_target(spark, sf_dir),
-                            read_table(spark, sf_dir, CHECKS))
+    job = ArchiveStreamLoad(spark, store.root, f"{work}/load", read_target(spark, small),
+                            read_table(spark, small, CHECKS))
     store.write(spark, raw, early)
     job.run(f"{work}/checkpoint", days_per_trigger=3)
     store.write(spark, raw, late)
     first = rows(job.run(f"{work}/checkpoint", days_per_trigger=3))
     again = rows(job.run(f"{work}/checkpoint", days_per_trigger=3))
-    assert first == again == rows(archive.backfill_from_archive(spark, sf_dir))
+    assert first == again == rows(archive.backfill_from_archive(spark, small))
 
 
-def test_stream_run_counts_are_exact(spark, sf_dir):
-    got = sorted(tuple(r) for r in jobs.stream_run_counts(spark, sf_dir).collect())
+def test_stream_run_counts_are_exact(spark, small):
+    got = sorted(tuple(r) for r in jobs.stream_run_counts(spark, small).collect())
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW record_feed AS SELECT * FROM read_parquet('{sf_dir}/record_feed.parquet')")
+    con.execute(f"CREATE VIEW record_feed AS SELECT * FROM read_parquet('{small}/record_feed.parquet')")
     expected = con.execute("""
         WITH r AS (SELECT CAST(unnest(range(min(mdat) + 1, max(mdat) + 3, INTERVAL 1 DAY)) AS DATE) AS ds
                    FROM record_feed)
@@ -59,22 +59,22 @@ def test_stream_run_counts_are_exact(spark, sf_dir):
     assert got[0][0] == dt.date.fromisoformat(str(expected[0][0]))
 
 
-def test_feed_stream_resumes_with_late_files(spark, sf_dir):
+def test_feed_stream_resumes_with_late_files(spark, small):
     from pyspark.sql import functions as F
 
     from briskload.operators.window import feed_run_range
     from briskload.sources.tables import FEED
     from briskload.streaming.feed_stream import FeedStreamLoad
 
-    feed = read_table(spark, sf_dir, FEED)
+    feed = read_table(spark, small, FEED)
     first_run, _ = feed_run_range(feed)
     work = new_folder(spark, "feed-restart-test")
     arrivals = feed.withColumn("arrival_day", F.to_date("received_at"))
     days = sorted(r[0] for r in arrivals.select("arrival_day").distinct().collect())
     cut = days[len(days) // 2]
     schema = arrivals.schema
-    job = FeedStreamLoad(spark, feed.schema, f"{work}/load", read_target(spark, sf_dir),
-                         read_table(spark, sf_dir, CHECKS), first_run=first_run)
+    job = FeedStreamLoad(spark, feed.schema, f"{work}/load", read_target(spark, small),
+                         read_table(spark, small, CHECKS), first_run=first_run)
     arrivals.where(F.col("arrival_day") >= cut).write.partitionBy("arrival_day").parquet(
         f"{work}/arrivals")
     job.run(f"{work}/arrivals", f"{work}/checkpoint", files_per_trigger=5, source_schema=schema)
@@ -82,4 +82,4 @@ def test_feed_stream_resumes_with_late_files(spark, sf_dir):
         "arrival_day").parquet(f"{work}/arrivals")
     out = job.run(f"{work}/arrivals", f"{work}/checkpoint", files_per_trigger=5,
                   source_schema=schema)
-    assert rows(out) == rows(loads.backfill(spark, sf_dir))
+    assert rows(out) == rows(loads.backfill(spark, small))
