@@ -2,7 +2,8 @@
 
 Every line takes one path through the tree: by its number of tokens, its first and its second token.
 Where few lines share a token, it stands for a variable field and the path leads through a wildcard;
-numbers are wildcards from the start. Within a leaf, tokens that few different lines have at a place
+numbers are wildcards from the start. Only lines go there that share enough neighbouring tokens, at the
+same places, with other lines of their length; prose hardly ever does. Within a leaf, tokens that few different lines have at a place
 give way to tokens that more lines have there; lines that agree in the latter belong to one template.
 Lines of a template that recurs in many documents are dropped everywhere but in the first of these.
 """
@@ -17,17 +18,22 @@ from pyspark.sql import functions as F
 from briskload.llm.tables import narrow, written
 
 MIN_DOCS = 5
-# Lines of fewer tokens recur only as a whole; others keep so many tokens at least in a template.
-SHORT, LEAST_KEPT = 3, 2
+# Lines of fewer tokens recur only as a whole.
+SHORT = 3
+# A template keeps at least five eighths of a line's tokens. Then a quarter of its pairs are kept whole.
+KEPT = "8 * size({}) >= 5 * size"
 
 _TOKENS = "array_remove(split(translate({}, '\\t\\r', '  '), ' '), '')"
 
 
 def _line_keys(line: str) -> str:
-    """SQL: a line's hash and those of its first two steps in the tree; numbers alone stand for themselves."""
+    """SQL: a line's hash, its number of tokens and those of its pairs of tokens; numbers alone stand for themselves."""
     tokens = _TOKENS.format(f"IF({line} RLIKE '[^0-9\\s\\p{{Punct}}]', regexp_replace({line}, '[0-9]+', '*'), {line})")
-    return f"""element_at(transform(array({tokens}), t -> named_struct('whole', xxhash64(size(t), t), 'size', size(t),
-        'first', xxhash64(size(t), t[0]), 'second', xxhash64(try_element_at(t, 2)))), 1)"""
+    # in a line of odd length the last two tokens are a pair too, and all tokens at even places another
+    odd = "array(xxhash64(size(t), -1, t[size(t) - 2], t[size(t) - 1]), xxhash64(size(t), -2, filter(t, (x, i) -> i % 2 = 0)))"
+    return f"""element_at(transform(array({tokens}), t -> named_struct('whole', xxhash64(size(t), t), 'size', size(t), 'pairs',
+        IF(size(t) < {SHORT}, array(), concat(transform(sequence(0, size(t) - 2, 2), i -> xxhash64(size(t), i, t[i], t[i + 1])),
+            IF(size(t) % 2 = 1, {odd}, array()))))), 1)"""
 
 
 def _step(lines: DataFrame, token: str, min_docs: int) -> DataFrame:
@@ -38,31 +44,35 @@ def _step(lines: DataFrame, token: str, min_docs: int) -> DataFrame:
             .withColumn("path", F.when(F.col("common"), F.col("next")).otherwise(F.xxhash64("path", F.lit("*")))).drop("next", "common", token))
 
 
-def _variable_templates(lines: DataFrame, min_docs: int) -> DataFrame:
-    """The templates (whole, template) of different lines that agree in more than half of their tokens.
+def _variable_templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
+    """The templates (whole, template) of different lines that agree in most of their tokens.
 
     In a leaf, each number of lines that have a token at its place is a level. A line has a template
     for every level: its tokens of that level or above, the others and numbers being variable.
     """
-    different = (lines.where(F.col("size") >= SHORT).groupBy("whole")
-                 .agg(F.first("size").cast("bigint").alias("path"), F.first("first").alias("first"), F.first("second").alias("second")))
-    placed = written(_step(_step(written(different, "different_lines"), "first", min_docs), "second", min_docs), "leaf_lines")
-    crowded = placed.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("path")
-    placed = placed.join(narrow(written(crowded, "leaves")), "path", "left_semi").withColumnRenamed("path", "leaf")
-    texts = (lines.select("whole", "words").join(narrow(written(placed, "crowded_lines")), "whole")
-             .groupBy("leaf", "whole").agg(F.first("words").alias("words"))
+    pairs = lines.select("whole", "size", F.explode("pairs").alias("pair"))
+    common = pairs.groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("pair")
+    shared = (pairs.join(narrow(written(common, "common_pairs")), "pair").distinct()
+              .groupBy("whole", "size").agg(F.count("*").alias("n")).where("8 * n >= size").select("whole"))
+    shared = narrow(written(shared, "lines_with_common_pairs"))
+    readable = docs.join(narrow(written(lines.join(shared, "whole", "left_semi").groupBy("whole").agg(F.min("doc").alias("doc"))
+                                        .select("doc").distinct(), "documents_with_common_pairs")), "doc", "left_semi")
+    texts = (readable.select(F.explode(F.split("text", "\n")).alias("words")).withColumn("whole", F.expr(_line_keys("words") + ".whole"))
+             .join(shared, "whole").groupBy("whole").agg(F.first("words").alias("words"))
              .withColumn("t", F.expr(_TOKENS.format("regexp_replace(words, '[0-9]+', '*')"))))
+    texts = written(texts.select("whole", "t", F.expr("CAST(size(t) AS bigint)").alias("path"), F.col("t")[0].alias("first"), F.col("t")[1].alias("second")),
+                    "different_lines")
+    placed = _step(_step(texts, "first", min_docs), "second", min_docs).withColumnRenamed("path", "leaf")
     spots = "transform(t, (x, i) -> IF(x RLIKE '^[*\\\\p{Punct}]+$', NULL, xxhash64(leaf, i, x)))"
-    texts = written(texts.select("leaf", "whole", F.size("t").alias("size"), F.expr(f"array_compact({spots})").alias("spots")), "leaf_tokens")
+    texts = written(placed.select("leaf", "whole", F.size("t").alias("size"), F.expr(f"array_compact({spots})").alias("spots")), "leaf_tokens")
     spots = texts.select("leaf", "whole", "size", F.explode("spots").alias("spot"))
     # levels are exact up to eight lines and then a fifth apart
     levels = (spots.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
               .select("spot", F.floor(4 * F.log2("n")).cast("int").alias("level")))
-    kept = f"size(same) >= {LEAST_KEPT} AND 2 * size(same) > size"
     agreed = (spots.join(narrow(written(levels, "levels")), "spot").groupBy("leaf", "whole", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("spot", "level"))).alias("same")).where(kept))
+              .agg(F.sort_array(F.collect_list(F.struct("spot", "level"))).alias("same")).where(KEPT.format("same")))
     found = f"""filter(transform(array_distinct(same.level), l -> filter(same, x -> x.level >= l).spot),
-        x -> size(x) >= {LEAST_KEPT} AND 2 * size(x) > size)"""
+        x -> {KEPT.format("x")})"""
     return agreed.select("whole", F.explode(F.expr(f"transform({found}, x -> xxhash64(x))")).alias("template")).distinct()
 
 
@@ -74,11 +84,11 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     dropped. A document without such lines, or without text, has no row. Repeated rows of a document
     count as one document.
     """
-    lines = (docs.where(F.col(key).isNotNull())
-             .select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "words"))
+    docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    lines = (docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words"))
              .where(r"words RLIKE '[^ \\t\\r]'").withColumn("found", F.expr(_line_keys("words"))))
-    lines = written(lines.select("doc", "line", "words", "found.*"), "lines")
-    variable = narrow(written(_variable_templates(lines, min_docs), "variable_templates"))
+    lines = written(lines.select("doc", "line", "found.*"), "lines")
+    variable = narrow(written(_variable_templates(docs, lines, min_docs), "variable_templates"))
     found = (lines.select("doc", "line", F.col("whole").alias("template"))
              .unionByName(lines.select("doc", "line", "whole").join(variable, "whole").drop("whole")))
     common = (found.select("template", "doc").distinct()
