@@ -26,12 +26,16 @@ KEPT = "8 * size({}) >= 5 * size"
 _TOKENS = "array_remove(split(translate({}, '\\t\\r', '  '), ' '), '')"
 
 
+def _line_tokens(line: str) -> str:
+    """SQL: the tokens of a line with wildcards for numbers; numbers alone stand for themselves."""
+    return _TOKENS.format(f"IF({line} RLIKE '[^0-9\\s\\p{{Punct}}]', regexp_replace({line}, '[0-9]+', '*'), {line})")
+
+
 def _line_keys(line: str) -> str:
-    """SQL: a line's hash, its number of tokens and those of its pairs of tokens; numbers alone stand for themselves."""
-    tokens = _TOKENS.format(f"IF({line} RLIKE '[^0-9\\s\\p{{Punct}}]', regexp_replace({line}, '[0-9]+', '*'), {line})")
+    """SQL: a line's hash, its number of tokens and the hashes of its pairs of tokens."""
     # in a line of odd length the last two tokens are a pair too, and all tokens at even places another
     odd = "array(xxhash64(size(t), -1, t[size(t) - 2], t[size(t) - 1]), xxhash64(size(t), -2, filter(t, (x, i) -> i % 2 = 0)))"
-    return f"""element_at(transform(array({tokens}), t -> named_struct('whole', xxhash64(size(t), t), 'size', size(t), 'pairs',
+    return f"""element_at(transform(array({_line_tokens(line)}), t -> named_struct('whole', xxhash64(size(t), t), 'size', size(t), 'pairs',
         IF(size(t) < {SHORT}, array(), concat(transform(sequence(0, size(t) - 2, 2), i -> xxhash64(size(t), i, t[i], t[i + 1])),
             IF(size(t) % 2 = 1, {odd}, array()))))), 1)"""
 
@@ -57,7 +61,7 @@ def _variable_templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> Dat
     shared = narrow(written(shared, "lines_with_common_pairs"))
     readable = docs.join(narrow(written(lines.join(shared, "whole", "left_semi").groupBy("whole").agg(F.min("doc").alias("doc"))
                                         .select("doc").distinct(), "documents_with_common_pairs")), "doc", "left_semi")
-    texts = (readable.select(F.explode(F.split("text", "\n")).alias("words")).withColumn("whole", F.expr(_line_keys("words") + ".whole"))
+    texts = (readable.select(F.explode(F.split("text", "\n")).alias("words")).withColumn("t", F.expr(_line_tokens("words"))).select("words", F.xxhash64(F.size("t"), "t").alias("whole"))
              .join(shared, "whole").groupBy("whole").agg(F.first("words").alias("words"))
              .withColumn("t", F.expr(_TOKENS.format("regexp_replace(words, '[0-9]+', '*')"))))
     texts = written(texts.select("whole", "t", F.expr("CAST(size(t) AS bigint)").alias("path"), F.col("t")[0].alias("first"), F.col("t")[1].alias("second")),
