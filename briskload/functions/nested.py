@@ -41,5 +41,10 @@ def literal_to_list(c: Column | str, name: str) -> Column:
     looks_like_list = text.startswith("[") & text.endswith("]")
     # JSON has no \xNN; an even number of backslashes before it stands for themselves
     text = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
-    parsed = F.from_json(text, ARRAY_TYPES[name].simpleString(), _LITERAL_IN)
-    return F.when(looks_like_list, parsed)
+    # \UNNNNNNNN stands for one character; what follows it in its part of the text stays
+    parts = F.split(text, r"(?<=(?<!\\)(?:\\\\){0,9})\\U(?=[0-9a-fA-F]{8})")
+    char = lambda part: F.concat(F.decode(F.unhex(F.substr(part, F.lit(1), F.lit(8))), "UTF-32"), F.substr(part, F.lit(9)))
+    text = F.when(text.contains("\\U"), F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), char), ""))).otherwise(text)
+    # within brackets, anything beside the literal is a syntax error or a second element
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ARRAY_TYPES[name].simpleString()}>", _LITERAL_IN)
+    return F.when(looks_like_list & (F.size(parsed) == 1), F.try_element_at(parsed, F.lit(1)))

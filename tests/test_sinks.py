@@ -100,3 +100,13 @@ def test_fetch_batches_calls_once_per_batch(spark):
     out = fetch_batches(batches, lambda ids, ds: json.dumps({"result": {"uids": ids.split(",")}}), 3)
     got = {r["chunk_no"]: json.loads(r["body"])["result"]["uids"] for r in out.collect()}
     assert got == {i: [str(i), str(i + 1)] for i in range(5)}
+
+
+def test_text_beside_a_literal_or_wide_escapes(spark):
+    from briskload.functions.nested import literal_to_list
+
+    # made-up literals
+    texts = ["['a'] junk ['b']", "['a'], ['b']", r"['x\U0001f600y', '\\U0001f600']", "['a']", " [] ", "['a'", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(literal_to_list("t", "lang")).collect()] == [
+        None, None, ["x\U0001f600y", r"\U0001f600"], ["a"], [], None, None]

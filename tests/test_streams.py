@@ -83,3 +83,15 @@ def test_feed_stream_resumes_with_late_files(spark, small):
     out = job.run(f"{work}/arrivals", f"{work}/checkpoint", files_per_trigger=5,
                   source_schema=schema)
     assert rows(out) == rows(loads.backfill(spark, small))
+
+
+def test_stream_stops_at_a_faulty_day_like_a_replay(spark, small):
+    assert rows(jobs.incremental_load_failure(spark, small)) == rows(archive.backfill_from_archive(spark, small, table="faulty_archive"))
+
+
+def test_stream_resumed_after_a_rerun_never_saw_the_replaced_day(spark, small, tmp_path):
+    faulty, reruns = (read_table(spark, small, name) for name in ("faulty_archive", "archive_reruns"))
+    mended = faulty.join(reruns.select("ds").distinct(), "ds", "left_anti").unionByName(reruns)
+    for name, table in {"faulty_archive": mended, **{n: read_table(spark, small, n) for n in ("summary_snapshot", CHECKS)}}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows(jobs.resume_after_rerun(spark, small)) == rows(archive.backfill_from_archive(spark, str(tmp_path), table="faulty_archive"))
