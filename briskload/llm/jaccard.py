@@ -4,7 +4,9 @@ All shingles have one order, common ones last. If two texts are similar enough,
 shingles, in a number that follows from the set's size, share one at least; each further shingle
 raises what they must share by one. A text whose prefix would draw many candidates takes more
 shingles and so asks for more matches. What lies behind the prefixes can't make up for any number of
-misses either, so close pairs must share still more. Only pairs that reach the number are verified.
+misses either, so close pairs must share still more. Pairs that reach the number are compared by
+sketches of two to four bits a shingle, which tell a least number of shingles that only one text has. Few
+pairs but similar ones pass, and only their whole sets are read and compared.
 
 Copies count once. Texts that share a prefix shingle are first compared with one of them; what that
 joins into one component is never paired again, so a large group of near copies costs no more than
@@ -15,7 +17,7 @@ shingles of their own ahead of the common ones that they never meet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,20 +75,42 @@ def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values[at].view(np.int64)))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _sketches(of: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per text the size of its set and a bitmap: whether an odd number of its shingles fall on each bit."""
+    bits = np.left_shift(64, np.ceil(np.log2(np.maximum(2 * sizes, 64) / 64)).astype(np.int64))
+    starts = np.concatenate([[0], np.cumsum(bits)])
+    at = starts[of] + (mix(keys) & (bits[of] - 1).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=starts[-1]) & 1).astype(np.uint8)
+    words = np.insert(np.packbits(odd, bitorder="little").view(np.uint64), starts[:-1] // 64, sizes.astype(np.uint64))
+    ends = (8 * (starts // 64 + np.arange(len(starts)))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(words)])
+
+
+def _may_be_similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """False only if the sketches show that the sets differ too much."""
+    size, x, y = int(x[0] + y[0]), x[1:], y[1:]
+    if len(x) < len(y):
+        x, y = y, x
+    x = np.bitwise_xor.reduce(x.reshape(-1, len(y)))  # a bitmap folds onto a shorter one
+    return (100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * size
+
+
+def _are_similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate([x, y]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _passing(pairs: DataFrame, values: DataFrame, test: Callable[[np.ndarray, np.ndarray, int], bool], percent: int) -> DataFrame:
+    """The pairs (a, b) whose values, from (doc, value), pass the test."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (left, right))
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            keep = [test(*(np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in both), percent)
+                    for both in zip(batch.column("value_a"), batch.column("value_b"), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
 
-    first, second = (sets.select(F.col("doc").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
+    first, second = (values.select(F.col("doc").alias(x), F.col("value").alias(f"value_{x}")) for x in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "value_a", "value_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
@@ -116,8 +140,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(np.diff(bounds)),
                      pa.array(sums(mix(keys), bounds).view(np.int64)), pa.array(sums(mix(keys ^ _SALT), bounds).view(np.int64)),
-                     pa.array(level), _lists(keys, bounds[:-1], length)],
-                    names=["doc", "n", "sum_1", "sum_2", "level", "prefix"])
+                     pa.array(level), _lists(keys, bounds[:-1], length), _sketches(of, keys, np.diff(bounds))],
+                    names=["doc", "n", "sum_1", "sum_2", "level", "prefix", "sketch"])
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, frequent, _ = shared.value
@@ -128,10 +152,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)),
                      pa.array([keys[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], type=pa.binary())],
-                    names=["doc", "shingles"])
+                    names=["doc", "value"])
 
     same = ["n", "sum_1", "sum_2"]
-    found = written(docs.mapInArrow(describe, "doc bigint, n bigint, sum_1 bigint, sum_2 bigint, level bigint, prefix array<bigint>"), "prefixes")
+    found = written(docs.mapInArrow(describe, "doc bigint, n bigint, sum_1 bigint, sum_2 bigint, level bigint, prefix array<bigint>, sketch binary"), "prefixes")
     firsts = narrow(written(found.where("n > 0 AND doc IS NOT NULL").groupBy(*same).agg(F.min("doc").alias("copy_of")), "copies"))
     found = found.join(firsts, same, "left")
 
@@ -159,10 +183,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                 .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), "hits"))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        def members(rows: DataFrame) -> DataFrame:
+            wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "compared")
+            return rows.join(narrow(wanted), "doc", "left_semi")
+
         pairs = written(pairs.select("a", "b"), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        sets = docs.join(narrow(written(wanted, "compared")), "doc", "left_semi")
-        return written(_verified(pairs, written(sets.mapInArrow(whole_sets, "doc bigint, shingles binary"), "sets"), percent), "links")
+        sketches = members(found.where("doc = copy_of").select("doc", F.col("sketch").alias("value")))
+        pairs = written(_passing(pairs, sketches, _may_be_similar, percent), "likely_pairs")
+        sets = written(members(docs).mapInArrow(whole_sets, "doc bigint, value binary"), "sets")
+        return written(_passing(pairs, sets, _are_similar, percent), "links")
 
     stars = close(tokens.where("text.doc > pivot.doc").select(F.col("pivot").alias("x"), F.col("text").alias("y")), in_prefixes)
     links = verified(stars.groupBy("b").agg(F.max_by("a", F.struct("hits", -F.col("a"))).alias("a")))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -59,22 +60,42 @@ def test_repetition_counts(docs, empty, rows):
     assert repetition.repetition_report(empty).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, empty, rows):
+def _components(rows: list[tuple]) -> dict:
+    """Per key the size of its shingle set and its component, from all pairs."""
     sets = {}
     for key, text, *_ in rows:
         words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
         sets[key] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     root = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    for a, b in combinations(sets, 2):
+        if root[a] != root[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = max(root[a], root[b]), min(root[a], root[b])
+            root = {k: new if r == old else r for k, r in root.items()}
+    return {k: (len(sets[k]), root[k]) for k in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs, empty, rows):
     found = _by_key(jaccard.near_duplicates(docs))
-    assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == {k: (len(sets[k]), root[k]) for k in sets}
+    assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == _components(rows)
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_around_the_threshold(spark):
+    """Families of texts that differ in a few words, so that many pairs just reach 80 % or just miss it."""
+    rng, rows = random.Random(5), []
+    for _ in range(40):
+        words = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([8, 30, 33, 60, 120, 300]))]
+        for _ in range(10):
+            copy = list(words)
+            for _ in range(rng.randrange(1 + len(words) // 30)):
+                copy[rng.randrange(len(copy))] = f"x{rng.randrange(50)}"
+            rows.append((len(rows), " ".join(copy[: len(copy) - rng.randrange(1 + len(copy) // 8)])))
+    expected = _components(rows)
+    assert 40 < len({component for _, component in expected.values()}) < 300
+    found = _by_key(jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == expected
+
+
 def test_passages_of_earlier_documents_go(docs, empty, rows):
     seen, expected = {}, {}
     for key, text, *_ in sorted(rows, key=lambda r: r[0]):
