@@ -130,6 +130,20 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     return LanguageFilter.build(langs, code, found["gram"].to_numpy(dtype=np.int64))
 
 
+def _judged(model: LanguageFilter, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per block of texts: the first text's number, and each one's best language and score."""
+    letters = pc.match_substring_regex(column, r"\p{L}").to_numpy(zero_copy_only=False)
+    for first, grams, bounds in _grams(column):
+        n = len(bounds) - 1
+        some = letters[first : first + n] & (len(model.langs) > 0)
+        best, score = np.full(n, len(model.langs)), np.zeros(n)
+        if model.langs:
+            shares = model.shares(grams, bounds)
+            best = np.where(some, shares.argmax(axis=1), best)
+            score = np.where(some, shares.max(axis=1), score)
+        yield first, best, score
+
+
 def identify_languages(docs: DataFrame, known: LanguageFilter, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The language of every whole text: key, lang_pred and score (0 to 1).
 
@@ -140,21 +154,11 @@ def identify_languages(docs: DataFrame, known: LanguageFilter, key: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.langs, UNKNOWN], dtype=object)
+        names = np.array([*shared.value.langs, UNKNOWN], dtype=object)
         for batch in batches:
-            column = text_column(batch)
-            letters = pc.match_substring_regex(column, r"\p{L}").to_numpy(zero_copy_only=False)
-            for first, grams, bounds in _grams(column):
-                n = len(bounds) - 1
-                some = letters[first : first + n] & (len(model.langs) > 0)
-                best, score = np.full(n, len(model.langs)), np.zeros(n)
-                if model.langs:
-                    shares = model.shares(grams, bounds)
-                    best = np.where(some, shares.argmax(axis=1), best)
-                    score = np.where(some, shares.max(axis=1), score)
+            for first, best, score in _judged(shared.value, text_column(batch)):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, n), pa.array(names[best], type=pa.string()), pa.array(score)],
+                    [batch.column(0).slice(first, len(best)), pa.array(names[best], type=pa.string()), pa.array(score)],
                     names=[batch.schema.names[0], "lang_pred", "score"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -162,6 +166,23 @@ def identify_languages(docs: DataFrame, known: LanguageFilter, key: str = "doc_i
             .mapInArrow(predict, f"`{key}` {kind}, lang_pred string, score double"))
 
 
+def in_known_languages(docs: DataFrame, known: LanguageFilter, least_score: float, text: str = "text") -> DataFrame:
+    """The rows of docs, with all their columns, whose text scores `least_score` or more in some language.
+
+    Each row is judged by its own text, so keys may be NULL or repeat. Texts that are NULL or have no
+    letter go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, best, score in _judged(shared.value, text_column(batch, text)):
+                good = (best < len(shared.value.langs)) & (score >= least_score)
+                yield batch.slice(first, len(best)).filter(pa.array(good))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(key: str = "doc_id"):
     """True for the quarter of the rows, by checksum of the key, that learning never sees."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from briskload.llm.tables import narrow, word_count, written
+from briskload.llm.tables import BROADCAST_ROWS, narrow, word_count, written
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
@@ -91,11 +91,12 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     Returns key, size (words; 0 for a NULL or empty text), source_size, target (words to take from
     the source), taken (words taken, repeats counted) and copies. A source's taken words miss its
     target by less than one of its last undecided documents. Documents without words have 0 copies.
-    The choice depends on keys and sizes alone, so reruns agree; repeated rows with equal keys are
-    sampled as rows of their own. NULL is a source like others. Columns to `carry` follow the others.
+    The choice depends on keys and texts alone, so reruns agree; rows with equal keys or without one
+    are sampled as rows of their own. NULL is a source like others. Sources are few enough for the
+    driver to hold a row of each. Columns to `carry` follow the others.
     """
     sized = written(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                                word_count(F.col(text)).alias("size"), *carry), "sizes")
+                                word_count(F.col(text)).alias("size"), F.xxhash64(key, text).alias("spread"), *carry), "sizes")
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     sizes = {r["source"]: r["size"] for r in found}
     targets = source_targets(sizes, weights, max_repeats)
@@ -103,16 +104,16 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
         [(i, r["source"], r["size"], targets[r["source"]], targets[r["source"]] / r["size"] if r["size"] else 0.0,
           -(-r["rows"] // GROUP_ROWS)) for i, r in enumerate(sorted(found, key=lambda r: (r["source"] is None, r["source"] or "")))],
         "no int, name string, source_size bigint, target double, rate double, groups bigint")
-    planned = (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
+    planned = (sized.join(F.broadcast(plan) if len(found) <= BROADCAST_ROWS else plan, F.col("source").eqNullSafe(F.col("name")))
                .withColumn("whole", F.floor(F.col("rate") + _NEAR))
                .withColumn("chance", F.when(F.col("size") > 0, F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
                            .otherwise(0.0))
-               .withColumn("part", F.pmod(F.xxhash64("key"), "groups"))
-               .select("key", "size", "source_size", "target", "whole", "chance", "no", "part", *carry))
+               .withColumn("part", F.pmod("spread", "groups"))
+               .select("key", "size", "spread", "source_size", "target", "whole", "chance", "no", "part", *carry))
 
     def settle(last: bool):
         def run(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["key", "size"], kind="stable", na_position="first")
+            rows = rows.sort_values(["key", "size", "spread"], kind="stable", na_position="first")
             size = [int(x) for x in rows["size"]]
             rng = random.Random(f"{rows['no'].iloc[0]} {rows['part'].iloc[0]}")
             chance = balance(rows["chance"].tolist(), size, rng, LANDING if last else 2)

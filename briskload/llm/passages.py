@@ -6,6 +6,10 @@ are compared, and each shard holds all stretches of its anchors. A shard's
 distinct stretches are indexed in blocks of ten words. Backward search over the index then gives, for every
 place of the stretches streamed past it, how many blocks match and the first document that has them;
 places that reach the length of a window are reported.
+
+A text that many documents quote has other words around it in each, and so many different stretches at
+its ends. Where an anchor has too many, its stretches are first cut down to the windows that occur in
+other documents too, which leaves few different ones.
 """
 
 from __future__ import annotations
@@ -27,7 +31,9 @@ BLOCKS = 5  # blocks of a window
 WINDOW = STEP * BLOCKS
 ANCHOR = 8
 SHARD_WORDS = 600_000
+CROWDED = 2_000  # different stretches of an anchor from which on they are cut down
 FILTER_BITS = 27  # the filter of repeated anchors has 2 ** 27 bits at any size of the corpus
+_STRETCH = "doc bigint, start bigint, anchor bigint, words binary"
 
 
 def _anchors(block: Block, common: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,6 +70,50 @@ def _repeated_anchors(anchors: DataFrame) -> np.ndarray:
     return out
 
 
+def _marked(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Which anchors have a bit among the repeated ones."""
+    slot = anchors & np.uint64((1 << FILTER_BITS) - 1)
+    return bits[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype(np.uint32) & 1 == 1
+
+
+def _windows(stretches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of the stretches, each of which ends with an empty word: stretch, place and hash."""
+    size = np.array([len(s) for s in stretches], dtype=np.int64)
+    of = np.repeat(np.arange(len(size)), size)
+    at = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size)
+    keys = ngram_hashes(mix(np.concatenate(stretches).astype(np.uint64) + np.uint64(1)), WINDOW) if stretches else np.zeros(0, dtype=np.uint64)
+    whole = np.flatnonzero(at < size[of] - WINDOW)
+    return of[whole], at[whole], keys[whole]
+
+
+def _cut_down(crowded: DataFrame) -> DataFrame:
+    """The parts of stretches (doc, start, anchor, words) whose windows occur in more than one document."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of, _, keys = _windows([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in batch.column("words")])
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(of)), pa.array(keys.view(np.int64))], names=["doc", "anchor"])
+
+    repeated = crowded.sparkSession.sparkContext.broadcast(_repeated_anchors(crowded.mapInArrow(windows, "doc bigint, anchor bigint")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stretches = [np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in batch.column("words")]
+            of, at, keys = _windows(stretches)
+            some = _marked(repeated.value, keys)
+            of, at = of[some], at[some]
+            new = np.ones(len(of), dtype=bool)
+            new[1:] = (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1)
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(of))[: len(first)] - 1
+            own = pa.array(of[first])
+            words = [stretches[i][a : b + WINDOW].tobytes() + bytes(4) for i, a, b in zip(of[first], at[first], at[last], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").take(own), pa.array(batch.column("start").to_numpy()[of[first]] + at[first]),
+                 batch.column("anchor").take(own), pa.array(words, type=pa.binary())], names=["doc", "start", "anchor", "words"])
+
+    return crowded.mapInArrow(cut, _STRETCH).withColumn("content", F.xxhash64("words"))
+
+
 def _first_holders(stretches: list[np.ndarray], owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per run of windows: its stretch, first and last window, and the first document that has them."""
     size = np.array([len(s) for s in stretches])  # each ends with an empty word
@@ -160,8 +210,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             for block in blocks(text_column(batch)):
                 words = word_hashes(block)
                 starts, count, anchor = _anchors(block, common.value, words)
-                bit = repeated.value[(anchor & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(5)] >> (anchor & np.uint64(31)).astype(np.uint32)
-                some = (bit & 1).astype(bool)
+                some = _marked(repeated.value, anchor)
                 starts, ends, anchor = starts[some], (starts + count)[some] + WINDOW - 1, anchor[some]
                 small, text = (words >> np.uint64(32)).astype(np.uint32), block.text_of_word()[starts]
                 yield pa.RecordBatch.from_arrays(
@@ -170,8 +219,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                      pa.array([small[a:b].tobytes() + bytes(4) for a, b in zip(starts, ends, strict=True)], type=pa.binary())],
                     names=["doc", "start", "anchor", "words"])
 
-    found = written(docs.mapInArrow(stretches, "doc bigint, start bigint, anchor bigint, words binary")
-                    .withColumn("content", F.xxhash64("words")), "stretches")
+    found = written(docs.mapInArrow(stretches, _STRETCH).withColumn("content", F.xxhash64("words")), "stretches")
+    often = written(found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("anchor"), "frequent_anchors")
+    crowded = written(found.select("anchor", "content").join(narrow(often), "anchor", "left_semi").distinct()
+                      .groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("anchor"), "crowded_anchors")
+    if not crowded.isEmpty():
+        crowded = narrow(crowded)
+        few = _cut_down(found.join(crowded, "anchor", "left_semi"))
+        found = found.join(crowded, "anchor", "left_anti").unionByName(written(few, "shorter_stretches"))
     runs = (found.groupBy("anchor", "content").agg(F.min("doc").alias("owner"), F.first("words").alias("words"))
             .repartition("anchor").sortWithinPartitions(F.expr("anchor"))
             .mapInArrow(_search, "content bigint, from bigint, to bigint, first bigint"))

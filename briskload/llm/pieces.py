@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from briskload.llm.words import blocks, span_hashes, text_column
 
 SPACE = "▁"  # stands for a space in pieces
-LONGEST = 16  # characters of a piece
 BLOCK = 2_000_000
 AT_ONCE = 250_000  # characters of new parts that share a suffix array; their edges take many times the space
 KNOWN_PARTS = 400_000
@@ -66,6 +65,7 @@ class Vocabulary:
     order: np.ndarray = field(init=False)  # rank of the merge that makes a piece; -1 for a character
     left: np.ndarray = field(init=False)
     right: np.ndarray = field(init=False)
+    longest: int = field(init=False)  # characters of the longest piece, as a multiple of four
 
     def __post_init__(self) -> None:
         n = len(self.names)
@@ -86,7 +86,7 @@ class Vocabulary:
                 if piece[:cut] in number and piece[cut:] in number:
                     pairs[number[piece[:cut]] * (n + 1) + number[piece[cut:]]] = self.rank[piece]
             parts, last = merge(piece, self.rank)
-            if parts == [piece] and SPACE * 2 not in piece and len(piece) <= LONGEST:
+            if parts == [piece] and SPACE * 2 not in piece:
                 self.order[i], self.left[i], self.right[i] = self.rank[piece], number.get(last[0], n), number.get(last[1], n)
                 found.append(i)
         self.pair_keys = np.array(sorted(pairs), dtype=np.int64)
@@ -95,11 +95,12 @@ class Vocabulary:
         self.maybe[self._slot(self.pair_keys)] = True
         self.found = np.array(found, dtype=np.int64)
         self.sizes = np.array([len(self.names[i]) for i in found], dtype=np.int64)
-        padded = np.zeros((len(found), LONGEST), dtype=np.uint16)
+        longest = self.longest = -(-max([4, *self.sizes.tolist()]) // 4) * 4
+        padded = np.zeros((len(found), longest), dtype=np.uint16)
         for row, i in enumerate(found):
             padded[row, : self.sizes[row]] = self.symbol[[ord(c) for c in self.names[i]]]
-        beyond = np.where(np.arange(LONGEST) < self.sizes[:, None], padded, 0xFFFF).astype(np.uint16)
-        self.low, self.high = ([_packed(x.ravel(), 16, 4)[4 * k :: LONGEST] for k in range(LONGEST // 4)] for x in (padded, beyond))
+        beyond = np.where(np.arange(longest) < self.sizes[:, None], padded, 0xFFFF).astype(np.uint16)
+        self.low, self.high = ([_packed(x.ravel(), 16, 4)[4 * k :: longest] for k in range(longest // 4)] for x in (padded, beyond))
         # ASCII characters that no longer piece holds are parts of their own
         self.alone = np.array([b < 128 and chr(b) not in together and b != 0x20 for b in range(256)])
 
@@ -163,17 +164,17 @@ def _packed(symbols: np.ndarray, bits: int, count: int) -> np.ndarray:
     return out
 
 
-def _suffixes(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array, by as many symbols as a piece can have; their sorted length doubles."""
+def _suffixes(symbols: np.ndarray, longest: int) -> np.ndarray:
+    """The suffix array, by as many symbols as the longest piece has; their sorted length doubles."""
     used = np.bincount(symbols, minlength=1) > 0
     dense = (np.cumsum(used) - 1)[symbols]
     bits = max(1, int(used.sum() - 1).bit_length())
-    span = min(64 // bits, LONGEST)
+    span = min(64 // bits, longest)
     keys = _packed(dense, bits, span)
-    while span < LONGEST:
+    while span < longest:
         rank = np.unique(keys, return_inverse=True)[1].astype(np.uint64)
         keys = rank << np.uint64(32)
-        keys[: len(rank) - span] |= rank[span:] + np.uint64(1)
+        keys[: max(len(rank) - span, 0)] |= rank[span:] + np.uint64(1)
         span *= 2
     return np.argsort(keys)
 
@@ -204,7 +205,7 @@ def _encode_parts(vocabulary: Vocabulary, text: str, sizes: np.ndarray) -> tuple
     where = np.repeat(starts, sizes) + offset
     symbols = np.zeros(len(codes) + len(sizes), dtype=np.uint16)
     symbols[where] = vocabulary.symbol[codes]
-    order, four = _suffixes(symbols), _packed(symbols, 16, 4)
+    order, four = _suffixes(symbols, vocabulary.longest), _packed(symbols, 16, 4)
     low, high = _search(order, four, vocabulary.low, False), _search(order, four, vocabulary.high, True)
     times = high - low
     ends = np.cumsum(times)

@@ -96,20 +96,40 @@ def test_near_copies_around_the_threshold(spark):
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == expected
 
 
-def test_passages_of_earlier_documents_go(docs, empty, rows):
-    seen, expected = {}, {}
+def _without_earlier_passages(rows):
+    """Per key its text without windows of 50 words that a smaller key has."""
+    seen, left = {}, {}
     for key, text, *_ in sorted(rows, key=lambda r: r[0]):
         words, gone = WORD.findall(text or ""), set()
         for i in range(len(words) - 49):
             window = tuple(words[i : i + 50])
             if seen.setdefault(window, key) < key:
                 gone.update(range(i, i + 50))
-        expected[key] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
-    found = _by_key(passages.drop_passages(docs))
-    assert {k: (r.n_words, r.n_removed, r.text) for k, r in found.items()} == expected
+        left[key] = " ".join(w for i, w in enumerate(words) if i not in gone)
+    return left
+
+
+def test_passages_of_earlier_documents_go(docs, empty, rows):
+    found, words = _by_key(passages.drop_passages(docs)), {key: len(WORD.findall(text or "")) for key, text, *_ in rows}
+    assert {k: r.text for k, r in found.items()} == _without_earlier_passages(rows)
+    assert all((r.n_words, r.n_removed) == (words[k], words[k] - len(r.text.split())) for k, r in found.items())
     assert passages.drop_passages(empty).count() == 0
 
 
+def test_passages_that_many_documents_quote(spark, monkeypatch):
+    """A quoted text with other words around it in each document, and now and then a changed word."""
+    monkeypatch.setattr(passages, "CROWDED", 5)
+    rng, quoted = random.Random(8), _words(90, 7)
+    texts = []
+    for i in range(60):
+        own = list(quoted)
+        if i % 3 == 0:
+            own[rng.randrange(len(own))] = f"changed{i}"
+        texts.append((i, " ".join(_words(40, 100 + i) + own + _words(40, 200 + i))))
+    found = _by_key(passages.drop_passages(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {k: r.text for k, r in found.items()} == _without_earlier_passages(texts)
+
+
 def test_secret_spans(spark, empty):
     # Made-up credentials.
     texts = ['x password = "hunter2hunter2" y', "token=secret=abcdefghijklmnop", "token=short: abcdefghijklmnop",
@@ -227,6 +247,31 @@ def test_languages_of_unseen_texts(spark, docs, empty):
     assert languages.identify_languages(docs, languages.learn_languages(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rows_in_known_languages_stay(spark):
+    """Rows are judged one by one, whatever their keys; all their columns stay."""
+    made = [(i, "lorem dolor amet sit " * 3, "aa") for i in range(40)]
+    odd = [(None, "lorem dolor amet", None), (None, "漢字", None), (7, "12 - !", None), (7, None, "aa"), (7, "sit amet", "x")]
+    known = languages.learn_languages(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    table = spark.createDataFrame([(*r, i) for i, r in enumerate(odd)], "doc_id long, text string, lang string, lang_pred int")
+    found = languages.in_known_languages(table, known, 0.3)
+    assert found.schema == table.schema and sorted(r.lang_pred for r in found.collect()) == [0, 4]
+
+
+def test_pieces_of_any_length():
+    """A made-up vocabulary with a piece of 40 characters."""
+    parts = ["ab" * 20]
+    while len(parts[-1]) > 1:
+        parts.append(parts[-1][: (len(parts[-1]) + 1) // 2])
+        parts.append(parts[-2][len(parts[-1]) :])
+    names = sorted({p[i : i + n] for p in ["ab" * 20] for n in (1, 2, 4, 8, 16, 20, 40) for i in range(0, 41 - n, n)} | {"▁"}, key=lambda p: (len(p), p))
+    names = [n for n in names if len(n) in (1, 2, 4, 8, 16, 32, 40) or n == "▁"] + ["ab" * 16]
+    vocabulary = pieces.Vocabulary(names, {n: i for i, n in enumerate(names)}, np.zeros(256, dtype=np.int64))
+    text = "▁" + "ab" * 35
+    sizes = np.array([len(text)])
+    found, _ = pieces._encode_parts(vocabulary, text, sizes)
+    assert [names[i] for i in found] == pieces.merge(text, vocabulary.rank)[0]
+
+
 def test_grades_order_unseen_texts(spark, docs, empty):
     made = [(i, " ".join([*_words(20, i), *[["bad", "fair", "good"][i % 3]] * 2]), i % 3) for i in range(600)]
     table = spark.createDataFrame([*made, (600, None, 2)], "doc_id long, text string, grade int")
