@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briskload.llm import jaccard, languages, mixing, pieces, templates
-from briskload.llm.tables import narrow, written
+from briskload.llm.tables import written
 from briskload.sources.tables import read_table
 
 # A text in a known language has at least this share of n-grams that the language uses.
@@ -19,10 +19,7 @@ LEAST_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones teach."""
-    found = languages.identify_languages(docs, languages.learn_languages(docs.where(~languages.held_out())))
-    unknown = found.where((F.col("lang_pred") == languages.UNKNOWN) | (F.col("score") < LEAST_SCORE))
-    rejected = narrow(written(unknown.select(F.col("doc_id").alias("_rejected")), "unknown_languages"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return languages.in_known_languages(docs, languages.learn_languages(docs.where(~languages.held_out())), LEAST_SCORE)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
