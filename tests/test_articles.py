@@ -1,11 +1,12 @@
 """Histories and restored targets against plain versions and their laws."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from briskload.operators.clean import conform_schema, drop_incomplete
-from briskload.plans import articles, exports, repair
+from briskload.plans import articles, exports, repair, standing
 from briskload.schema import RECORD_FIELDS, TARGET_COLUMNS
 from briskload.sources.tables import FEED, read_table
 
@@ -43,3 +44,29 @@ def test_restored_target_holds_every_exported_uid(spark, small):
     found = repair.restore_target(spark, small)
     missing = exports.union_keys(spark, small).join(found, "uid", "left_anti")
     assert missing.isEmpty() and found.groupBy("uid").count().where(F.col("count") > 1).isEmpty()
+
+
+def _standing(lists):
+    """Articles and score per author, by following the reader many steps."""
+    lists = [sorted({n for n in names or [] if n}) for names in lists]
+    own = Counter(n for names in lists for n in names)
+    score = dict.fromkeys(own, 1 / max(len(own), 1))
+    for _ in range(200):
+        moved = dict.fromkeys(own, 0.15 / max(len(own), 1))
+        for names in lists:
+            for n in names:
+                moved[n] += 0.85 * sum(score[m] / own[m] for m in names) / len(names)
+        score = moved
+    return {n: (own[n], score[n]) for n in own}
+
+
+def test_standing_equals_the_long_run(spark):
+    rng = random.Random(3)
+    lists = [[f"a{int(rng.paretovariate(0.6)) % 400}" for _ in range(rng.randrange(1, 9))] for _ in range(300)]
+    lists += [["alone"], ["alone"], [], None, ["", None, " a1"], ["a1", "a1", "a2"]]
+    table = spark.createDataFrame([([{"name": n} for n in names] if names is not None else None,) for names in lists], "authors array<struct<name:string>>")
+    found, want = {r["name"]: r for r in standing.rank_authors(table).collect()}, _standing(lists)
+    assert {n: r["articles"] for n, r in found.items()} == {n: own for n, (own, _) in want.items()}
+    assert all(abs(found[n]["score"] / score - 1) < 0.001 for n, (_, score) in want.items())
+    assert abs(sum(r["score"] for r in found.values()) - 1) < 1e-9
+    assert standing.rank_authors(table.limit(0)).isEmpty()
