@@ -24,7 +24,8 @@ ROWS_PER_LANGUAGE = 2_000
 MIN_RATE = 2e-5  # an n-gram belongs to a language if it makes up this share of its n-grams
 MIN_RATIO = 0.1  # and at least this part of its share in the language that uses it most
 UNKNOWN = "und"
-BLOCK = 1_000_000
+BLOCK = 250_000
+ROWS = 250  # texts whose lower-case copy is held at a time
 
 # ASCII bytes other than letters all count as a space.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -34,13 +35,14 @@ _BLANK = np.uint32(0x20202020)
 
 def _grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per block of texts: the first text's number, n-grams, and where each text's begin."""
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(column), "  ", "")
-    for block in blocks(padded, size=BLOCK):
-        data = np.concatenate([_FOLD[block.data], np.full(GRAM, 0x20, dtype=np.uint8)])
-        grams = np.ndarray(len(block.data), dtype="<u4", buffer=data, strides=(1,)).copy()
-        last = (block.bounds[1:, None] - np.arange(1, GRAM)).ravel()  # these reach into the next text
-        grams[last] = _BLANK
-        yield block.first, grams, block.bounds
+    for row in range(0, len(column), ROWS):
+        padded = pc.binary_join_element_wise(" ", pc.utf8_lower(column.slice(row, ROWS)), "  ", "")
+        for block in blocks(padded, size=BLOCK):
+            data = np.concatenate([_FOLD[block.data], np.full(GRAM, 0x20, dtype=np.uint8)])
+            grams = np.ndarray(len(block.data), dtype="<u4", buffer=data, strides=(1,)).copy()
+            last = (block.bounds[1:, None] - np.arange(1, GRAM)).ravel()  # these reach into the next text
+            grams[last] = _BLANK
+            yield row + block.first, grams, block.bounds
 
 
 @dataclass
