@@ -204,6 +204,20 @@ def test_top_matches_with_one_shuffle_partition(spark):
     assert sorted((r["rank"], r.vec_id) for r in found) == [(i, 80 - i) for i in range(1, 11)]
 
 
+def test_copies_of_queries_are_never_broadcast(spark, capsys):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(80)], "vec_id long, embedding array<double>")
+    search.top_matches(table.where("vec_id = 1"), table).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_top_matches_of_large_components(spark):
+    table = spark.createDataFrame([(i, [100.0 * i, 1.0]) for i in range(5)], "vec_id long, embedding array<double>")
+    found = search.top_matches(table.where("vec_id = 2"), table, k=2).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [
+        (1, 4, 1024**2 * 80_001), (2, 3, 1024**2 * 60_001)]
+
+
 def test_recurring_template_lines_go(spark, empty):
     texts = [f"{' '.join(_words(12, i))}\nPosted by user{i} on day {i}\nok" for i in range(8)] + [None, ""]
     found = _by_key(templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
