@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from briskload.llm import clusters, phrases, toxicity
 
@@ -137,5 +138,16 @@ def test_collocations_equal_plain_counts(spark, sample):
     assert sorted(tuple(r) for r in found) == _plain_collocations(rows, 8, 25)
 
 
+def test_each_frequent_phrase_is_named_once(spark):
+    docs = spark.createDataFrame([("en", "one two three four")] * 64, "lang string, text string").repartition(8)
+    counted = phrases.written(phrases._counts(docs, 2, None, None), "counted")
+    frequent = phrases._filter(counted)
+    assert phrases._names(docs, 2, frequent, phrases._filter(phrases._turns(counted)), own=True).where("key IS NOT NULL").count() == 7
+    expected = {("en", "", 256)} | {("en", p, 64) for p in ["one", "two", "three", "four", "one two", "two three", "three four"]}
+    # also if other tasks get the rows than when they were counted
+    for rows in (counted, counted.withColumn("turn", F.lit(1 << 20))):
+        assert {tuple(r) for r in phrases._named(docs, 2, rows, frequent).collect()} == expected
+
+
 def test_collocations_of_nothing(spark):
     assert phrases.collocations(spark.createDataFrame([], "doc_id bigint, text string, lang string")).collect() == []
