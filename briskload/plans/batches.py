@@ -38,13 +38,17 @@ def _with_unparsed(df: DataFrame) -> DataFrame:
     return with_dates(df, {}, unparsed={f"{c}_unparsed": c for c in OPTIONAL_DATES})
 
 
-def stage_layout(last: DataFrame) -> DataFrame:
-    """Last versions (ds + raw columns) to the staged layout, dropping invalid dates.
+def typed_rows(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Raw rows with typed record columns, after the ``keep`` columns and the unparsed date texts.
 
     A uid that is no id becomes NULL, so that it fails its run's gate and not the whole job.
     """
-    typed = conform_schema(_with_unparsed(last), keep=["ds"] + UNPARSED, strict=False)
-    return drop_incomplete(typed).select(*STAGED.fieldNames())
+    return conform_schema(_with_unparsed(rows), keep=[*keep, *UNPARSED], strict=False)
+
+
+def stage_layout(last: DataFrame) -> DataFrame:
+    """Last versions (ds + raw columns) to the staged layout, dropping invalid dates."""
+    return drop_incomplete(typed_rows(last, ["ds"])).select(*STAGED.fieldNames())
 
 
 def feed_last_versions(feed: DataFrame, start, end) -> DataFrame:

@@ -20,6 +20,9 @@ from briskload.sources.tables import ARCHIVE, CHECKS, FAULTY, FEED, RERUNS, read
 from briskload.streaming.archive_stream import ArchiveStreamLoad
 from briskload.streaming.feed_stream import FeedStreamLoad, RunCountStream
 
+# Most feed rows in one file of a day's arrivals: some 100 MB.
+ARRIVAL_ROWS = 1_000_000
+
 
 def archive_all_days(spark: SparkSession, root: str, folder: str, table: str = ARCHIVE) -> RawArchive:
     """Every run of a table of responses, published in a raw archive."""
@@ -30,10 +33,20 @@ def archive_all_days(spark: SparkSession, root: str, folder: str, table: str = A
 
 
 def feed_arrivals(spark: SparkSession, root: str, folder: str) -> StructType:
-    """The feed's rows in files per day of arrival; returns their schema."""
+    """The feed's rows in files per day of arrival; returns their schema.
+
+    A day has one file, and a large one a file per ``ARRIVAL_ROWS``, however many files the table has:
+    streams take some files at a time, so scattered days would mean many more micro-batches.
+    """
     feed = read_table(spark, root, FEED)
-    (feed.withColumn("arrival_day", F.to_date("received_at"))
-     .write.partitionBy("arrival_day").parquet(folder))
+    dated = feed.withColumn("arrival_day", F.to_date("received_at"))
+    sizes = dated.groupBy("arrival_day").agg(F.ceil(F.count("*") / ARRIVAL_ROWS).alias("_files")).collect()  # one row per day
+    days = spark.createDataFrame(sizes, "arrival_day date, _files bigint")
+    file = F.when(F.col("_files") > 1, F.pmod(F.xxhash64("seq"), "_files")).otherwise(0)
+    (dated.join(F.broadcast(days), "arrival_day", "left")
+     # twice as many parts as files, so that few parts get several
+     .repartition(2 * sum(r["_files"] for r in sizes) or 1, "arrival_day", file)
+     .select(*dated.columns).write.partitionBy("arrival_day").parquet(folder))
     return StructType(feed.schema.fields + [StructField("arrival_day", DateType())])
 
 

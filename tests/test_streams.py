@@ -3,6 +3,7 @@
 import datetime as dt
 
 import duckdb
+from pyspark.sql import functions as F
 
 from briskload.plans import archive, loads
 from briskload.plans.archive import archive_days
@@ -13,6 +14,7 @@ from briskload.sources.store import new_folder
 from briskload.sources.tables import ARCHIVE, CHECKS, read_table
 from briskload.streaming import jobs
 from briskload.streaming.archive_stream import ArchiveStreamLoad
+from briskload.streaming.feed_stream import FeedStreamLoad
 
 
 def rows(df):
@@ -60,11 +62,8 @@ def test_stream_run_counts_are_exact(spark, small):
 
 
 def test_feed_stream_resumes_with_late_files(spark, small):
-    from pyspark.sql import functions as F
-
     from briskload.operators.window import feed_run_range
     from briskload.sources.tables import FEED
-    from briskload.streaming.feed_stream import FeedStreamLoad
 
     feed = read_table(spark, small, FEED)
     first_run, _ = feed_run_range(feed)
@@ -85,6 +84,33 @@ def test_feed_stream_resumes_with_late_files(spark, small):
     assert rows(out) == rows(loads.backfill(spark, small))
 
 
+def test_arrivals_have_one_file_a_day_however_scattered_the_feed_is(spark, small, tmp_path):
+    feed = read_table(spark, small, "record_feed")
+    feed.repartition(7).write.parquet(f"{tmp_path}/record_feed.parquet")
+    schema = jobs.feed_arrivals(spark, str(tmp_path), f"{tmp_path}/arrivals")
+    days = [d for d in (tmp_path / "arrivals").iterdir() if d.is_dir()]
+    assert days and all(len(list(d.glob("*.parquet"))) == 1 for d in days)
+    assert spark.read.schema(schema).parquet(f"{tmp_path}/arrivals").drop("arrival_day").exceptAll(feed).isEmpty()
+
+
+def test_feed_stream_stores_rows_once_and_goes_on_after_a_mended_run(spark, small, tmp_path):
+    feed = read_table(spark, small, "record_feed")
+    last = feed.agg(F.max("seq"), F.max("mdat")).first()
+    model = feed.where("mdat = date_sub(DATE'%s', 9)" % last[1]).join(loads.backfill(spark, small).select("uid"), "uid", "left_semi").limit(1)
+    # made up for the test: a record whose uid is no id, and a later version of it without a date
+    faulty = model.withColumns({"uid": F.lit("no id"), "seq": F.lit(last[0] + 1), "pubdate": F.lit("2024")})
+    mend = faulty.withColumns({"seq": F.lit(last[0] + 2), "pubdate": F.lit("unknown")})
+    job = FeedStreamLoad(spark, feed.schema, f"{tmp_path}/load", read_target(spark, small), read_table(spark, small, CHECKS))
+    feed.unionByName(faulty).write.parquet(f"{tmp_path}/arrivals")
+    held = job.run(f"{tmp_path}/arrivals", f"{tmp_path}/checkpoint")
+    failed = last[1] - dt.timedelta(days=8)
+    assert job.verdicts.failure(spark)[0]["ds"] == failed
+    assert rows(held) == rows(loads.backfill(spark, small, end=failed - dt.timedelta(days=1)))
+    mend.write.mode("append").parquet(f"{tmp_path}/arrivals")
+    assert rows(job.run(f"{tmp_path}/arrivals", f"{tmp_path}/checkpoint")) == rows(loads.backfill(spark, small))
+    assert job.store.read(spark).count() == feed.count() + 2
+
+
 def test_stream_stops_at_a_faulty_day_like_a_replay(spark, small):
     assert rows(jobs.incremental_load_failure(spark, small)) == rows(archive.backfill_from_archive(spark, small, table="faulty_archive"))
 
